@@ -14,11 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audience_engine import settings as S
+from audience_engine.functions.draws import draw_sql as _draw
 from audience_engine.operators import ranking, sampling
+from audience_engine.plans import analysis, audiences, measurement
 from audience_engine.plans import features as feat
 from audience_engine.plans import lists
 from audience_engine.plans import population as pop
 from audience_engine.plans import tags
+from audience_engine.plans.population import BOOKINGS_CTE as _BK
 from audience_engine.sources.tables import Tables
 
 AS_OF = S.AS_OF
@@ -237,3 +240,305 @@ def sample_about(spark, root) -> DataFrame:
 
 def sample_exact(spark, root) -> DataFrame:
     return sampling.sample_exact(tag_high_assets(spark, root), 1_000)
+
+
+# --------------------------------------------------------------------------- audiences
+
+
+
+def _round2(spark, root):
+    t = _t(spark, root)
+    return t, contact_list_round2(spark, root), tag_catalog(spark, root)
+
+
+def _treatments(spark, root):
+    t, contacts, catalog = _round2(spark, root)
+    any_tag = audiences.treatment_any_tag(contacts, catalog, t.sms_sends)
+    all_tags = audiences.treatment_all_tags(contacts, catalog, t.sms_sends)
+    return t, catalog, any_tag, all_tags
+
+
+def treatment_any_tag(spark, root) -> DataFrame:
+    return _treatments(spark, root)[2]
+
+
+def treatment_all_tags(spark, root) -> DataFrame:
+    return _treatments(spark, root)[3]
+
+
+def _round2_arms(spark, root):
+    t, catalog, any_tag, all_tags = _treatments(spark, root)
+    pool = lists.spender_control_pool(eligible_population(spark, root), t.order_lines, t.traffic, AS_OF)
+    controls = audiences.control_arms(catalog, pool, any_tag, all_tags)
+    return any_tag, all_tags, controls
+
+
+def control_arms(spark, root) -> DataFrame:
+    return _round2_arms(spark, root)[2]
+
+
+def campaign_audience(spark, root) -> DataFrame:
+    any_tag, all_tags, controls = _round2_arms(spark, root)
+    return audiences.campaign_audience(any_tag, all_tags, controls)
+
+
+def tiered_audience(spark, root) -> DataFrame:
+    return audiences.tiered_audience(contact_list_round3(spark, root), tag_catalog(spark, root))
+
+
+def packed_shards(spark, root) -> DataFrame:
+    return audiences.packed_shards(tiered_audience(spark, root), k=2)
+
+
+# --------------------------------------------------------------------------- measurement
+
+def bucket_response(spark, root) -> DataFrame:
+    return measurement.bucket_response(ranked_list(spark, root))
+
+
+def recall_at_k(spark, root) -> DataFrame:
+    truth = holdout_truth(spark, root)
+    stages = {"ranked": ranked_list(spark, root).select("acct", "rn"),
+              "contact": contact_list_round3(spark, root).select("acct", "idx")}
+    return measurement.recall_at_k(truth, stages, k=300_000)
+
+
+def tag_backtest(spark, root) -> DataFrame:
+    return measurement.tag_backtest(contact_list_round3(spark, root), tag_catalog(spark, root),
+                                    holdout_truth(spark, root), tags.TAG_NAMES)
+
+
+def threshold_backtest(spark, root) -> DataFrame:
+    return measurement.threshold_backtest(contact_list_round3(spark, root), peak_daily_total(spark, root),
+                                          holdout_truth(spark, root), (100_000, 400_000, 500_000))
+
+
+def audience_backtest(spark, root) -> DataFrame:
+    any_tag, all_tags, controls = _round2_arms(spark, root)
+    arms = {"treatment_any": any_tag, "treatment_all": all_tags}
+    for i in range(1, 5):
+        arms[f"control_{i}"] = controls.where(F.col("arm") == i)
+    arms["audience"] = audiences.campaign_audience(any_tag, all_tags, controls)
+    return measurement.audience_backtest(arms, holdout_truth(spark, root))
+
+
+def audience_overlap(spark, root) -> DataFrame:
+    _, _, any_tag, all_tags = _treatments(spark, root)
+    return measurement.audience_overlap(any_tag, all_tags)
+
+
+def campaign_conversions(spark, root) -> DataFrame:
+    t = _t(spark, root)
+    return measurement.campaign_conversions(t.sms_sends, t.bookings)
+
+
+def segment_conversions(spark, root) -> DataFrame:
+    t = _t(spark, root)
+    return measurement.segment_conversions(t.sms_sends, t.bookings, t.finance_events)
+
+
+def repeat_conversions(spark, root) -> DataFrame:
+    t = _t(spark, root)
+    return measurement.repeat_conversions(t.sms_sends, t.bookings, 40562, 41093)
+
+
+def window_conversions(spark, root) -> DataFrame:
+    t = _t(spark, root)
+    return measurement.window_conversions(t.sms_sends, t.bookings)
+
+
+def campaign_funnel(spark, root) -> DataFrame:
+    t = _t(spark, root)
+    return measurement.campaign_funnel(t.sms_sends, t.sms_clicks, t.bookings)
+
+
+# --------------------------------------------------------------------------- analyses
+
+def spend_distribution(spark, root) -> DataFrame:
+    return analysis.spend_distribution(order_totals(spark, root))
+
+
+def category_share(spark, root) -> DataFrame:
+    return analysis.category_share(profile_features(spark, root))
+
+
+def tag_precision_recall(spark, root) -> DataFrame:
+    t = _t(spark, root)
+    return analysis.tag_precision_recall(t.finance_events, t.bookings, _dt.date(2026, 6, 1), _dt.date(2026, 7, 31))
+
+
+def repeat_and_new_rate(spark, root) -> DataFrame:
+    return analysis.repeat_and_new_rate(_t(spark, root).finance_events, AS_OF)
+
+
+def active_weeks(spark, root) -> DataFrame:
+    return analysis.active_weeks(_t(spark, root).finance_events, AS_OF)
+
+
+def tag_combinations(spark, root) -> DataFrame:
+    return analysis.tag_combinations(tag_catalog(spark, root), holdout_truth(spark, root), tags.TAG_NAMES)
+
+
+def feature_response(spark, root) -> DataFrame:
+    t = _t(spark, root)
+    values = {"peak_holding": tags.peak_daily_total(t.holdings, AS_OF).select("acct", "peak"),
+              "inst1_1825_amt": feat.installment_features(t.payments, AS_OF).select("acct", "inst1_1825_amt")}
+    return analysis.feature_response(values, t.bookings, AS_OF)
+
+
+def expand_contact_links(spark, root) -> DataFrame:
+    t = _t(spark, root)
+    return analysis.expand_links(t.bookings, t.profiles, t.order_lines, AS_OF)
+
+
+def key_spelling_audit(spark, root) -> DataFrame:
+    t = _t(spark, root)
+    return analysis.key_spelling_audit({name: t.get(name) for name in analysis.AUDITED_TABLES})
+
+
+def load_bookings_upload(spark, root) -> DataFrame:
+    from audience_engine.sources.bookings import validate_bookings
+    return validate_bookings(_t(spark, root).bookings)[0]
+
+
+# --------------------------------------------------------------------------- oracle SQL
+# DuckDB statements over the same tables that state what the composed jobs
+# return at the default settings; the tests compare each job with its query.
+
+
+_SCORING = pop.SCORING_POPULATION_SQL
+RANKED_LIST_SQL = lists.ranked_list_sql(_SCORING, S.ROUND3.score_cutoff)
+CONTACT_LIST_ROUND1_SQL = lists.contact_list_sql(lists.ranked_list_sql(_SCORING, S.ROUND1.score_cutoff), S.ROUND1)
+CONTACT_LIST_ROUND2_SQL = lists.contact_list_sql(lists.ranked_list_sql(_SCORING, S.ROUND2.score_cutoff), S.ROUND2)
+CONTACT_LIST_ROUND3_SQL = lists.contact_list_sql(RANKED_LIST_SQL, S.ROUND3)
+
+
+GLOBAL_RANK_SQL = f"""
+WITH pop AS ({_SCORING}), s AS (SELECT acct, {_draw('score')} AS prob1 FROM pop)
+SELECT acct, prob1, CAST(row_number() OVER (ORDER BY prob1 DESC, acct) AS BIGINT) AS rn FROM s
+"""
+
+RANK_BUCKETS_SQL = f"""
+WITH g AS ({GLOBAL_RANK_SQL}), n AS (SELECT count(*) n FROM g)
+SELECT acct, rn, CAST(floor((rn * 10 + n.n - 1) / n.n) AS INT) AS bucket FROM g CROSS JOIN n
+"""
+
+DELIVERY_LIST_SQL = f"""
+WITH c AS ({CONTACT_LIST_ROUND3_SQL}),
+k AS (SELECT acct FROM c WHERE acct NOT IN (SELECT lower(trim(raw_acct, ' ')) FROM bookings WHERE raw_acct IS NOT NULL)),
+sp AS ({lists.RESTORE_ORIGINAL_KEY_SQL})
+SELECT sp.raw_acct FROM k JOIN sp ON k.acct = sp.acct
+"""
+
+_CATALOG = f"cat AS ({tags.TAG_CATALOG_SQL})"
+_SENT1 = (f"sent AS (SELECT DISTINCT lower(trim(raw_acct, ' ')) AS acct FROM sms_sends "
+          f"WHERE task_id = {S.FIRST_CAMPAIGN_TASK})")
+
+TREATMENT_ANY_TAG_SQL = f"""
+WITH c AS ({CONTACT_LIST_ROUND2_SQL}), {_CATALOG}, {_SENT1}
+SELECT acct, idx FROM c
+WHERE acct IN (SELECT acct FROM cat WHERE tag IN ('tag_fund_buyer', 'tag_fund_plan', 'tag_stock_click',
+                                                  'tag_page_view', 'tag_peak_holding'))
+  AND acct NOT IN (SELECT acct FROM sent WHERE acct IS NOT NULL)
+"""
+
+TREATMENT_ALL_TAGS_SQL = f"""
+WITH c AS ({CONTACT_LIST_ROUND2_SQL}), {_CATALOG}, {_SENT1}
+SELECT acct, idx FROM c
+WHERE acct IN (SELECT acct FROM cat WHERE tag = 'tag_app_active')
+  AND acct IN (SELECT acct FROM cat WHERE tag = 'tag_high_assets')
+  AND acct NOT IN (SELECT acct FROM sent WHERE acct IS NOT NULL)
+ORDER BY idx LIMIT 20000
+"""
+
+AUDIENCE_OVERLAP_SQL = f"""
+WITH a AS ({TREATMENT_ANY_TAG_SQL}), b AS ({TREATMENT_ALL_TAGS_SQL}),
+s AS (SELECT count(DISTINCT acct) AS size_a, count(DISTINCT acct) FILTER (WHERE acct IN (SELECT acct FROM b)) AS in_b FROM a)
+SELECT CAST(size_a AS BIGINT) size_a, CAST(in_b AS BIGINT) in_b, CASE WHEN size_a > 0 THEN in_b / size_a END AS share FROM s
+"""
+
+BUCKET_RESPONSE_SQL = f"""
+WITH r AS ({RANKED_LIST_SQL})
+SELECT CAST(group_no AS INT) group_no, CAST(count(*) AS BIGINT) accounts,
+  CAST(count(*) FILTER (WHERE is_visitor = 1) AS BIGINT) visitors
+FROM r GROUP BY ROLLUP (group_no)
+"""
+
+RECALL_AT_K_SQL = f"""
+WITH {_BK}, t AS ({pop.HOLDOUT_TRUTH_SQL}), r AS ({RANKED_LIST_SQL}), c AS ({CONTACT_LIST_ROUND3_SQL})
+SELECT 'ranked' AS stage, t.booked_day, CAST(count(*) AS BIGINT) bookers,
+  CAST(count(*) FILTER (WHERE r.rn <= 300000) AS BIGINT) hits
+FROM t LEFT JOIN r ON t.acct = r.acct GROUP BY t.booked_day
+UNION ALL
+SELECT 'contact', t.booked_day, CAST(count(*) AS BIGINT), CAST(count(*) FILTER (WHERE c.idx <= 300000) AS BIGINT)
+FROM t LEFT JOIN c ON t.acct = c.acct GROUP BY t.booked_day
+"""
+
+_TAG_VALUES = ", ".join(f"('{n}')" for n in tags.TAG_NAMES)
+
+TAG_BACKTEST_SQL = f"""
+WITH {_BK}, c AS ({CONTACT_LIST_ROUND3_SQL}), {_CATALOG}, t AS ({pop.HOLDOUT_TRUTH_SQL}),
+names(tag) AS (VALUES {_TAG_VALUES}),
+m AS (SELECT DISTINCT cat.acct, cat.tag FROM cat JOIN c ON cat.acct = c.acct)
+SELECT names.tag, CAST(count(m.acct) AS BIGINT) AS size,
+  CAST(count(m.acct) FILTER (WHERE m.acct IN (SELECT acct FROM t)) AS BIGINT) AS bookers
+FROM names LEFT JOIN m ON names.tag = m.tag GROUP BY names.tag
+"""
+
+THRESHOLD_BACKTEST_SQL = f"""
+WITH {_BK}, c AS ({CONTACT_LIST_ROUND3_SQL}), p AS ({tags.PEAK_DAILY_TOTAL_SQL}), t AS ({pop.HOLDOUT_TRUTH_SQL}),
+th(threshold) AS (VALUES (100000.0), (400000.0), (500000.0)),
+l AS (SELECT DISTINCT c.acct, p.peak, c.acct IN (SELECT acct FROM t) AS booked FROM c JOIN p ON c.acct = p.acct)
+SELECT CAST(th.threshold AS DOUBLE) threshold, CAST(count(l.acct) AS BIGINT) size,
+  CAST(count(l.acct) FILTER (WHERE l.booked) AS BIGINT) bookers
+FROM th LEFT JOIN l ON l.peak > th.threshold GROUP BY th.threshold
+"""
+
+TAG_COMBINATIONS_SQL = f"""
+WITH {_BK}, {_CATALOG}, t AS ({pop.HOLDOUT_TRUTH_SQL}),
+k AS (SELECT acct, string_agg(DISTINCT tag, ',' ORDER BY tag) AS combination FROM cat
+      WHERE tag IN ({', '.join(repr(n) for n in tags.TAG_NAMES)}) GROUP BY acct)
+SELECT combination, CAST(count(*) AS BIGINT) accounts,
+  CAST(count(*) FILTER (WHERE acct IN (SELECT acct FROM t)) AS BIGINT) bookers,
+  count(*) FILTER (WHERE acct IN (SELECT acct FROM t)) / count(*) AS booking_rate
+FROM k GROUP BY combination
+"""
+
+SPEND_DISTRIBUTION_SQL = f"""
+WITH o AS ({feat.ORDER_TOTALS_SQL}),
+b AS (SELECT CASE WHEN order_amt >= 200000 THEN 200000.0 WHEN order_amt >= 50000 THEN 50000.0
+                  WHEN order_amt >= 20000 THEN 20000.0 WHEN order_amt >= 5000 THEN 5000.0
+                  WHEN order_amt >= 1000 THEN 1000.0 WHEN order_amt >= 0 THEN 0.0 END AS band_lo FROM o)
+SELECT CAST(band_lo AS DOUBLE) band_lo, CAST(count(*) AS BIGINT) accounts FROM b GROUP BY band_lo
+"""
+
+CATEGORY_SHARE_SQL = f"""
+WITH p AS ({feat.PROFILE_FEATURES_SQL}), n AS (SELECT count(*) AS n FROM p),
+l AS (SELECT 'reg_user_type_cd' AS dimension, reg_user_type_cd AS code FROM p
+      UNION ALL SELECT 'user_lv_cd', user_lv_cd FROM p)
+SELECT dimension, CAST(code AS INT) code, CAST(count(*) AS BIGINT) accounts, count(*) / any_value(n.n) AS share
+FROM l CROSS JOIN n GROUP BY dimension, code
+"""
+
+FEATURE_RESPONSE_SQL = f"""
+WITH {_BK}, p AS ({tags.PEAK_DAILY_TOTAL_SQL}), i AS ({feat.INSTALLMENT_FEATURES_SQL}),
+bk2 AS (SELECT DISTINCT acct FROM b WHERE booked_day BETWEEN DATE '2026-07-01' AND DATE '2026-07-01' + 59),
+v AS (SELECT acct, 'peak_holding' AS feature, peak AS x FROM p
+      UNION ALL SELECT acct, 'inst1_1825_amt', inst1_1825_amt FROM i),
+bd AS (SELECT acct, feature, CASE WHEN x >= 500000 THEN 500000.0 WHEN x >= 400000 THEN 400000.0
+                WHEN x >= 100000 THEN 100000.0 WHEN x >= 50000 THEN 50000.0 WHEN x >= 10000 THEN 10000.0
+                WHEN x >= 0 THEN 0.0 END AS band_lo FROM v)
+SELECT feature, CAST(band_lo AS DOUBLE) band_lo, CAST(count(*) AS BIGINT) accounts,
+  CAST(count(*) FILTER (WHERE acct IN (SELECT acct FROM bk2)) AS BIGINT) bookers,
+  count(*) FILTER (WHERE acct IN (SELECT acct FROM bk2)) / count(*) AS rate
+FROM bd GROUP BY feature, band_lo
+"""
+
+LOAD_BOOKINGS_UPLOAD_SQL = """
+SELECT lower(trim(raw_acct, ' ')) AS acct, channel,
+  CAST(try_strptime(substr(booked_ts, 1, 10), '%Y-%m-%d') AS DATE) AS booked_day,
+  try_strptime(booked_ts, '%Y-%m-%d %H:%M:%S') AS booked_at
+FROM bookings
+WHERE length(lower(trim(raw_acct, ' '))) > 0 AND try_strptime(substr(booked_ts, 1, 10), '%Y-%m-%d') IS NOT NULL
+"""
+
