@@ -401,6 +401,115 @@ def load_bookings_upload(spark, root) -> DataFrame:
     return validate_bookings(_t(spark, root).bookings)[0]
 
 
+# --------------------------------------------------------------------------- model
+
+import hashlib as _hashlib
+import logging as _logging
+import os as _os
+
+from audience_engine.plans import history as _history
+from audience_engine.plans import model as _model
+from audience_engine.session import checkpoint_dir as _checkpoint_dir
+from audience_engine.session import work_path as _work_path
+from audience_engine.sources.text import export_tsv as _export_tsv
+from audience_engine.sources.text import save_table as _save_table
+from audience_engine.streaming.funnel import run_streaming_funnel as _run_streaming_funnel
+
+_log = _logging.getLogger("audience_engine")
+MODEL = S.ModelSettings()
+
+
+def labelled_table(spark, root) -> DataFrame:
+    """Training labels with every feature column, stored and exported as TSV with a header."""
+    labelled = training_set(spark, root).join(feature_matrix(spark, root), "acct", "inner")
+    path = _work_path(spark, "training-table")
+    stored = _save_table(labelled, path)
+    _export_tsv(stored, path + "-tsv", header=True)
+    return stored
+
+
+def _model_path(spark, root) -> str:
+    key = _hashlib.md5(f"{_os.path.abspath(root)}|{AS_OF}|{MODEL}".encode()).hexdigest()[:12]
+    return _os.path.join(_checkpoint_dir(spark), "models", f"propensity-{key}")
+
+
+def _fit_and_save(spark, root):
+    labelled = labelled_table(spark, root)
+    names = _model.feature_names(labelled)
+    split = _model.split_train_test(labelled, MODEL.test_fraction, MODEL.seed).persist()
+    model = _model.train_propensity(split.where(F.col("split") == "train"), names, MODEL)
+    test = split.where(F.col("split") == "test")
+    scored = _model.score_accounts(model, test).join(test.select("acct", "label"), "acct")
+    _log.info("test split: %s", _model.evaluate(scored))
+    _model.save_model(model, _model_path(spark, root))
+    split.unpersist()
+    return model, names, labelled
+
+
+def _saved_model(spark, root):
+    try:
+        return _model.load_model(_model_path(spark, root))
+    except Exception:
+        return _fit_and_save(spark, root)[0]
+
+
+def train_propensity_model(spark, root) -> DataFrame:
+    model, names, _ = _fit_and_save(spark, root)
+    return _model.feature_importance(model, names)
+
+
+def score_population(spark, root) -> DataFrame:
+    model = _saved_model(spark, root)
+    labelled = labelled_table(spark, root)
+    _log.info("in-sample check: %s", _model.check_model(model, labelled).first().asDict())
+    population = feature_matrix(spark, root).join(scoring_population(spark, root), "acct", "left_semi")
+    return _save_table(_model.score_accounts(model, population), _work_path(spark, "scores"))
+
+
+def model_self_check(spark, root) -> DataFrame:
+    return _model.check_model(_saved_model(spark, root), labelled_table(spark, root))
+
+
+def cross_validated_auc(spark, root) -> DataFrame:
+    labelled = labelled_table(spark, root).persist()
+    return _model.cross_validate(labelled, _model.feature_names(labelled), 5, MODEL)
+
+
+def split_train_test(spark, root) -> DataFrame:
+    return _model.split_train_test(training_set(spark, root), MODEL.test_fraction, MODEL.seed).select(
+        "acct", "label", "split")
+
+
+def minmax_scale(spark, root) -> DataFrame:
+    return _model.minmax_scale(feature_matrix(spark, root))
+
+
+def _stand_in_labelled(spark, root) -> DataFrame:
+    scores = lists.stand_in_scores(scoring_population(spark, root))
+    truth = holdout_truth(spark, root).select("acct").distinct().withColumn("label", F.lit(1))
+    return scores.join(truth, "acct", "left").fillna(0, ["label"])
+
+
+def roc_auc(spark, root) -> DataFrame:
+    return _model.roc_auc(_stand_in_labelled(spark, root))
+
+
+def precision_recall(spark, root) -> DataFrame:
+    labelled = _stand_in_labelled(spark, root).withColumn(
+        "prediction", F.when(F.col("prob1") > 0.5, 1).otherwise(0))
+    return _model.precision_recall(labelled)
+
+
+# --------------------------------------------------------------------------- history and streams
+
+def sent_history_merge(spark, root) -> DataFrame:
+    return _history.merge_all(spark, _work_path(spark, "send-history"), _t(spark, root).sms_sends)
+
+
+def streaming_campaign_funnel(spark, root) -> DataFrame:
+    return _run_streaming_funnel(spark, root, _work_path(spark, "streaming-funnel"))
+
+
 # --------------------------------------------------------------------------- oracle SQL
 # DuckDB statements over the same tables that state what the composed jobs
 # return at the default settings; the tests compare each job with its query.
