@@ -62,21 +62,28 @@ class SegmentSpec:
     paid_thresholds: tuple = ()  # extra distinct-order counts with paid above each value
 
 
-def _test(t) -> Column:
+def sql_literal(value) -> str:
+    """A value as a Spark SQL literal."""
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return repr(value)
+
+
+def _test_sql(t) -> str:
     if len(t) == 3 and t[1] == "~":
-        return F.coalesce(_c(t[0]).rlike(t[2]), F.lit(False))
+        return f"coalesce(`{t[0]}` RLIKE {sql_literal(t[2])}, false)"
     if len(t) == 3 and t[1] == ">":
-        return F.coalesce(_c(t[0]) > F.lit(t[2]), F.lit(False))
+        return f"coalesce(`{t[0]}` > {sql_literal(t[2])}, false)"
     column, values = t
-    return F.coalesce(_c(column).isin(list(values)), F.lit(False))
+    return f"coalesce(`{column}` IN ({', '.join(sql_literal(v) for v in values)}), false)"
+
+
+def segment_sql(spec: SegmentSpec) -> str:
+    """The segment test as a SQL expression that is never NULL."""
+    groups = ["(" + " AND ".join(_test_sql(t) for t in group) + ")" for group in spec.any_of]
+    return "(" + " OR ".join(groups) + ")"
 
 
 def segment_predicate(spec: SegmentSpec) -> Column:
     """Boolean column, never NULL, true where a line belongs to the segment."""
-    out = None
-    for group in spec.any_of:
-        conj = None
-        for t in group:
-            conj = _test(t) if conj is None else conj & _test(t)
-        out = conj if out is None else out | conj
-    return out
+    return F.expr(segment_sql(spec))

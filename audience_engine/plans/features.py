@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from audience_engine.functions.dates import day, days_before, days_since, in_last_days, in_range
 from audience_engine.functions.keys import with_account
 from audience_engine.functions.predicates import (
-    SegmentSpec, binary_flag, enterprise_order, guard_range, recode_domain, segment_predicate,
+    SegmentSpec, binary_flag, enterprise_order, guard_range, recode_domain, segment_predicate, segment_sql,
 )
 from audience_engine.operators.joins import lookup_flag
 from audience_engine.operators.lineage import checked_broadcast
@@ -161,11 +161,11 @@ WHERE l.order_date BETWEEN DATE '2026-07-01' - 1825 AND DATE '2026-06-30'
 """
 
 
-def _in_horizon(as_of, h: int, longest: int) -> Column:
+def _in_horizon_sql(as_of, h: int, longest: int) -> str:
     if h >= longest:
-        return F.lit(True)
-    lo = F.lit(days_before(as_of, h))
-    return (F.col("order_date") >= lo) & (F.col("dt_") >= lo)
+        return "true"
+    lo = days_before(as_of, h).isoformat()
+    return f"(order_date >= DATE'{lo}' AND dt_ >= DATE'{lo}')"
 
 
 def order_features(prepared: DataFrame, as_of, horizons=HORIZONS, segments=SEGMENTS) -> DataFrame:
@@ -174,65 +174,82 @@ def order_features(prepared: DataFrame, as_of, horizons=HORIZONS, segments=SEGME
     ``prepared`` comes from :func:`prepare_order_lines` over the longest horizon
     with ``extra=("dt", "item_name", "unit_price", "discount")``. Output columns
     are ``<measure>_<h>`` and ``<segment>_<measure>_<h>``, plus ``lines_<h>``.
+
+    Each line's segment memberships are evaluated once, into a bitmask. The
+    per-order level keeps its buffers narrow: money is summed as exact long
+    cents, and every "this order counts for segment s" flag of a horizon is
+    one bit of a single ``bit_or`` mask. The aggregate expressions are
+    generated as SQL text, which Spark parses in one call each.
     """
     longest = max(horizons)
-    lines = prepared.withColumnRenamed("dt", "dt_")
-    valid = F.col("is_valid") == 1
-    level1 = []
-    level2 = []
+    bits: list[tuple[str, str, bool]] = []  # (output count name, line test, counts invalid lines)
+    for seg in segments:
+        bits.append((f"{seg.name}_cnt", segment_sql(seg), seg.count_invalid))
+        for t in seg.paid_thresholds:
+            bits.append((f"{seg.name}_{t}_cnt", f"({segment_sql(seg)} AND coalesce(paid > {t}, false))", False))
+    seg_bit = {seg.name: i for i, (name, _, _) in enumerate(bits) for seg in segments if name == f"{seg.name}_cnt"}
+    mask_terms = " + ".join(f"CASE WHEN {test} THEN {1 << i} ELSE 0 END" for i, (_, test, _) in enumerate(bits))
+    invalid_ok = sum(1 << i for i, (_, _, inv) in enumerate(bits) if inv)
+    lines = prepared.withColumnRenamed("dt", "dt_").selectExpr(
+        "acct", "parent_order_id", "order_date", "dt_", "is_valid", "is_cancel", "is_enterprise", "paid",
+        "CAST(paid * 100 AS BIGINT) AS paid_c", "CAST(discount * 100 AS BIGINT) AS disc_c",
+        "CAST(unit_price * 100 AS BIGINT) AS price_c",
+        f"CAST({mask_terms or '0'} AS BIGINT) AS seg_mask")
+    level1, level2 = [], []
     for h in horizons:
-        hz = _in_horizon(as_of, h, longest)
-        good = F.when(valid, F.col("paid")).otherwise(F.lit(0).cast("decimal(18,2)"))
+        hz = _in_horizon_sql(as_of, h, longest)
+        v = f"{hz} AND is_valid = 1"
+        good = "CASE WHEN is_valid = 1 THEN paid_c ELSE 0 END"
         level1 += [
-            F.sum(F.when(hz & valid, F.col("paid"))).alias(f"amt_{h}"),
-            F.sum(F.when(hz & valid, F.col("discount"))).alias(f"offer_{h}"),
-            F.sum(F.when(hz, good)).alias(f"gsum_{h}"),
-            F.count(F.when(hz, good)).alias(f"gcnt_{h}"),
-            F.max(F.when(hz, good)).alias(f"gmax_{h}"),
-            F.count(F.when(hz, 1)).alias(f"lines_{h}"),
-            F.count(F.when(hz & valid, 1)).alias(f"valid_{h}"),
-            F.count(F.when(hz & ~valid, 1)).alias(f"invalid_{h}"),
-            F.count(F.when(hz & (F.col("is_cancel") == 1), 1)).alias(f"cancel_{h}"),
-            F.count(F.when(hz & (F.col("is_enterprise") == 1), 1)).alias(f"ent_{h}"),
+            f"sum(CASE WHEN {v} THEN paid_c END) AS amt_{h}",
+            f"sum(CASE WHEN {v} THEN disc_c END) AS offer_{h}",
+            f"sum(CASE WHEN {hz} THEN {good} END) AS gsum_{h}",
+            f"count(CASE WHEN {hz} THEN {good} END) AS gcnt_{h}",
+            f"max(CASE WHEN {hz} THEN {good} END) AS gmax_{h}",
+            f"count(CASE WHEN {hz} THEN 1 END) AS lines_{h}",
+            f"count(CASE WHEN {v} THEN 1 END) AS valid_{h}",
+            f"count(CASE WHEN {hz} AND is_valid <> 1 THEN 1 END) AS invalid_{h}",
+            f"count(CASE WHEN {hz} AND is_cancel = 1 THEN 1 END) AS cancel_{h}",
+            f"count(CASE WHEN {hz} AND is_enterprise = 1 THEN 1 END) AS ent_{h}",
         ]
-        has_order = F.col("parent_order_id").isNotNull()
+        order = "parent_order_id IS NOT NULL"
         level2 += [
-            F.coalesce(F.sum(f"amt_{h}"), F.lit(0)).cast("double").alias(f"order_amt_{h}"),
-            F.coalesce(F.sum(f"offer_{h}"), F.lit(0)).cast("double").alias(f"offer_amt_{h}"),
-            F.count(F.when(has_order & (F.col(f"lines_{h}") > 0), 1)).alias(f"order_cnt_{h}"),
-            (F.sum(f"gsum_{h}").cast("double") / F.sum(f"gcnt_{h}")).alias(f"goods_mean_{h}"),
-            F.max(f"gmax_{h}").cast("double").alias(f"goods_max_{h}"),
-            F.sum(f"valid_{h}").alias(f"valid_cnt_{h}"),
-            F.sum(f"invalid_{h}").alias(f"invalid_cnt_{h}"),
-            F.sum(f"cancel_{h}").alias(f"cancel_cnt_{h}"),
-            F.sum(f"ent_{h}").alias(f"ent_cnt_{h}"),
-            F.sum(f"lines_{h}").alias(f"lines_{h}"),
+            f"CAST(coalesce(sum(amt_{h}), 0) / 100.0 AS DOUBLE) AS order_amt_{h}",
+            f"CAST(coalesce(sum(offer_{h}), 0) / 100.0 AS DOUBLE) AS offer_amt_{h}",
+            f"count(CASE WHEN {order} AND lines_{h} > 0 THEN 1 END) AS order_cnt_{h}",
+            f"CAST(sum(gsum_{h}) / 100.0 / sum(gcnt_{h}) AS DOUBLE) AS goods_mean_{h}",
+            f"CAST(max(gmax_{h}) / 100.0 AS DOUBLE) AS goods_max_{h}",
+            f"sum(valid_{h}) AS valid_cnt_{h}", f"sum(invalid_{h}) AS invalid_cnt_{h}",
+            f"sum(cancel_{h}) AS cancel_cnt_{h}", f"sum(ent_{h}) AS ent_cnt_{h}", f"sum(lines_{h}) AS lines_{h}",
         ]
+        if bits:
+            level1.append(f"bit_or(CASE WHEN {hz} THEN CASE WHEN is_valid = 1 THEN seg_mask "
+                          f"ELSE seg_mask & {invalid_ok} END END) AS mask_{h}")
+        for seg in segments:
+            s, b = seg.name, 1 << seg_bit[seg.name]
+            in_seg = f"{v} AND (seg_mask & {b}) <> 0"
+            level1.append(f"sum(CASE WHEN {in_seg} THEN paid_c END) AS {s}_amt_{h}")
+            level2.append(f"CAST(coalesce(sum({s}_amt_{h}), 0) / 100.0 AS DOUBLE) AS {s}_amt_{h}")
+            if "max_price" in seg.measures:
+                level1 += [f"max(CASE WHEN {in_seg} THEN price_c END) AS {s}_pmax_{h}",
+                           f"sum(CASE WHEN {in_seg} THEN price_c END) AS {s}_psum_{h}",
+                           f"count(CASE WHEN {in_seg} THEN price_c END) AS {s}_pcnt_{h}"]
+                level2 += [f"CAST(max({s}_pmax_{h}) / 100.0 AS DOUBLE) AS {s}_max_price_{h}",
+                           f"CAST(sum({s}_psum_{h}) / 100.0 / sum({s}_pcnt_{h}) AS DOUBLE) AS {s}_mean_price_{h}"]
+        for i, (name, _, _) in enumerate(bits):
+            level2.append(f"count(CASE WHEN {order} AND (mask_{h} & {1 << i}) <> 0 THEN 1 END) AS {name}_{h}")
+    per_order = lines.groupBy("acct", "parent_order_id").agg(*[F.expr(e) for e in level1])
+    out = per_order.groupBy("acct").agg(*[F.expr(e) for e in level2])
+    ordered = ["acct"]
+    for h in horizons:
+        ordered += [f"{m}_{h}" for m in ("order_amt", "offer_amt", "order_cnt", "goods_mean", "goods_max",
+                                         "valid_cnt", "invalid_cnt", "cancel_cnt", "ent_cnt", "lines")]
         for seg in segments:
-            s = seg.name
-            pred = hz & segment_predicate(seg)
-            counted = pred if seg.count_invalid else pred & valid
-            level1 += [
-                F.sum(F.when(pred & valid, F.col("paid"))).alias(f"{s}_amt_{h}"),
-                F.max(F.when(counted, 1)).alias(f"{s}_has_{h}"),
-            ]
-            level2 += [
-                F.coalesce(F.sum(f"{s}_amt_{h}"), F.lit(0)).cast("double").alias(f"{s}_amt_{h}"),
-                F.count(F.when(has_order & (F.col(f"{s}_has_{h}") == 1), 1)).alias(f"{s}_cnt_{h}"),
-            ]
-            for t in seg.paid_thresholds:
-                level1.append(F.max(F.when(pred & valid & (F.col("paid") > t), 1)).alias(f"{s}_has{t}_{h}"))
-                level2.append(F.count(F.when(has_order & (F.col(f"{s}_has{t}_{h}") == 1), 1))
-                              .alias(f"{s}_{t}_cnt_{h}"))
+            ordered += [f"{seg.name}_amt_{h}", f"{seg.name}_cnt_{h}"]
+            ordered += [f"{seg.name}_{t}_cnt_{h}" for t in seg.paid_thresholds]
             if "max_price" in seg.measures:
-                price = F.when(pred & valid, F.col("unit_price"))
-                level1 += [F.max(price).alias(f"{s}_pmax_{h}"), F.sum(price).alias(f"{s}_psum_{h}"),
-                           F.count(price).alias(f"{s}_pcnt_{h}")]
-                level2 += [F.max(f"{s}_pmax_{h}").cast("double").alias(f"{s}_max_price_{h}"),
-                           (F.sum(f"{s}_psum_{h}").cast("double") / F.sum(f"{s}_pcnt_{h}"))
-                           .alias(f"{s}_mean_price_{h}")]
-    per_order = lines.groupBy("acct", "parent_order_id").agg(*level1)
-    return per_order.groupBy("acct").agg(*level2)
+                ordered += [f"{seg.name}_max_price_{h}", f"{seg.name}_mean_price_{h}"]
+    return out.select(*ordered)
 
 
 def order_totals(lines: DataFrame, luxury: DataFrame, as_of, h: int = SHORT_HORIZON) -> DataFrame:

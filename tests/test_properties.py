@@ -83,3 +83,17 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "4")
     assert before == after
+
+
+def test_wide_segment_features_agree_with_long_price_stats(spark, data_dir):
+    root = os.path.join(data_dir, "odd")
+    wide = {r.acct: r for r in jobs.segment_features(spark, root).collect()}
+    checked = 0
+    for r in jobs.segment_price_stats(spark, root).collect():
+        w = wide[r.acct]
+        assert abs(getattr(w, f"{r.segment}_amt_365") - r.amt) < 1e-6
+        assert getattr(w, f"{r.segment}_cnt_365") == r.cnt
+        assert abs(getattr(w, f"{r.segment}_max_price_365") - r.max_price) < 1e-6
+        assert abs(getattr(w, f"{r.segment}_mean_price_365") - r.mean_price) < 1e-6
+        checked += 1
+    assert checked > 0
