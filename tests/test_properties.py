@@ -93,7 +93,8 @@ def test_wide_segment_features_agree_with_long_price_stats(spark, data_dir):
         w = wide[r.acct]
         assert abs(getattr(w, f"{r.segment}_amt_365") - r.amt) < 1e-6
         assert getattr(w, f"{r.segment}_cnt_365") == r.cnt
-        assert abs(getattr(w, f"{r.segment}_max_price_365") - r.max_price) < 1e-6
-        assert abs(getattr(w, f"{r.segment}_mean_price_365") - r.mean_price) < 1e-6
+        for wide_col, value in (("max_price", r.max_price), ("mean_price", r.mean_price)):
+            got = getattr(w, f"{r.segment}_{wide_col}_365")
+            assert (got is None and value is None) or abs(got - value) < 1e-6
         checked += 1
     assert checked > 0
