@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from audience_engine import settings as S
 from audience_engine.functions.draws import draw_sql as _draw
 from audience_engine.operators import ranking, sampling
+from audience_engine.operators.lineage import freeze
 from audience_engine.plans import analysis, audiences, measurement
 from audience_engine.plans import features as feat
 from audience_engine.plans import lists
@@ -248,7 +249,7 @@ def sample_exact(spark, root) -> DataFrame:
 
 def _round2(spark, root):
     t = _t(spark, root)
-    return t, contact_list_round2(spark, root), tag_catalog(spark, root)
+    return t, contact_list_round2(spark, root), freeze(tag_catalog(spark, root))
 
 
 def _treatments(spark, root):
@@ -268,6 +269,7 @@ def treatment_all_tags(spark, root) -> DataFrame:
 
 def _round2_arms(spark, root):
     t, catalog, any_tag, all_tags = _treatments(spark, root)
+    any_tag, all_tags = freeze(any_tag), freeze(all_tags)
     pool = lists.spender_control_pool(eligible_population(spark, root), t.order_lines, t.traffic, AS_OF)
     controls = audiences.control_arms(catalog, pool, any_tag, all_tags)
     return any_tag, all_tags, controls
@@ -419,9 +421,15 @@ _log = _logging.getLogger("audience_engine")
 MODEL = S.ModelSettings()
 
 
-def labelled_table(spark, root) -> DataFrame:
+def stored_feature_matrix(spark, root) -> DataFrame:
+    """The feature matrix written once to the work folder, for jobs that read it several times."""
+    return _save_table(feature_matrix(spark, root), _work_path(spark, "feature-matrix"))
+
+
+def labelled_table(spark, root, matrix: DataFrame | None = None) -> DataFrame:
     """Training labels with every feature column, stored and exported as TSV with a header."""
-    labelled = training_set(spark, root).join(feature_matrix(spark, root), "acct", "inner")
+    matrix = matrix if matrix is not None else feature_matrix(spark, root)
+    labelled = training_set(spark, root).join(matrix, "acct", "inner")
     path = _work_path(spark, "training-table")
     stored = _save_table(labelled, path)
     _export_tsv(stored, path + "-tsv", header=True)
@@ -460,9 +468,10 @@ def train_propensity_model(spark, root) -> DataFrame:
 
 def score_population(spark, root) -> DataFrame:
     model = _saved_model(spark, root)
-    labelled = labelled_table(spark, root)
+    matrix = stored_feature_matrix(spark, root)
+    labelled = labelled_table(spark, root, matrix)
     _log.info("in-sample check: %s", _model.check_model(model, labelled).first().asDict())
-    population = feature_matrix(spark, root).join(scoring_population(spark, root), "acct", "left_semi")
+    population = matrix.join(scoring_population(spark, root), "acct", "left_semi")
     return _save_table(_model.score_accounts(model, population), _work_path(spark, "scores"))
 
 

@@ -67,7 +67,9 @@ def control_arms(catalog: DataFrame, spender_pool: DataFrame, *treatments: DataF
         (3, active.withColumn("_o", uniform_draw(f"arm3:{seed}"))),
         (4, spender_pool.select("acct", F.col("rand_rank").cast("double").alias("_o"))),
     ]
-    excluded = [t.select("acct") for t in treatments]
+    excluded = [freeze(reduce(lambda a, b: a.unionByName(b), [t.select("acct") for t in treatments]).distinct())
+                if treatments else None]
+    excluded = [e for e in excluded if e is not None]
     arms = []
     for arm, pool in pools:
         cand = pool

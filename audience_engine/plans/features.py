@@ -355,12 +355,12 @@ def installment_features(payments: DataFrame, as_of, horizons=HORIZONS, levels=I
                                               states=PAYMENT_STATES))
     aggs = []
     for h in horizons:
-        lo = F.lit(days_before(as_of, h))
-        hz = F.lit(True) if h >= longest else ((F.to_date("pay_ts") >= lo) & (F.col("dt") >= lo))
+        lo = days_before(as_of, h).isoformat()
+        hz = "true" if h >= longest else f"(to_date(pay_ts) >= DATE'{lo}' AND dt >= DATE'{lo}')"
         for k in levels:
-            cond = hz & (F.col("installments") >= k)
-            aggs += [F.coalesce(F.sum(F.when(cond, F.col("amount"))), F.lit(0)).cast("double").alias(f"inst{k}_{h}_amt"),
-                     F.count(F.when(cond, 1)).alias(f"inst{k}_{h}_cnt")]
+            cond = f"{hz} AND installments >= {k}"
+            aggs += [F.expr(f"CAST(coalesce(sum(CASE WHEN {cond} THEN amount END), 0) AS DOUBLE) AS inst{k}_{h}_amt"),
+                     F.expr(f"count(CASE WHEN {cond} THEN 1 END) AS inst{k}_{h}_cnt")]
     return rows.groupBy("acct").agg(*aggs)
 
 
@@ -395,8 +395,8 @@ def horizon_sums(df: DataFrame, as_of, metrics=TRAFFIC_METRICS, windows=TRAFFIC_
     out = []
     for m in metrics:
         for w in windows:
-            cond = F.col("dt") >= F.lit(days_before(as_of, w))
-            out.append(F.coalesce(F.sum(F.when(cond, F.col(m))), F.lit(0)).cast("bigint").alias(f"{m}_{w}"))
+            lo = days_before(as_of, w).isoformat()
+            out.append(F.expr(f"CAST(coalesce(sum(CASE WHEN dt >= DATE'{lo}' THEN `{m}` END), 0) AS BIGINT) AS {m}_{w}"))
     return out
 
 
