@@ -17,6 +17,7 @@ from audience_engine.functions.draws import uniform_draw
 from audience_engine.functions.keys import with_account
 from audience_engine.operators.lineage import freeze
 from audience_engine.operators.sampling import random_shards, sample_about, top_k
+from audience_engine.operators.shaping import rank_cutoff
 from audience_engine.plans.tags import tags_of
 from audience_engine.settings import FIRST_CAMPAIGN_TASK
 
@@ -114,7 +115,7 @@ def tiered_audience(contacts: DataFrame, catalog: DataFrame, tiers=TIERS, explor
     """Rank tiers crossed with tags, plus a random sample of app-active top accounts (C17)."""
     listed = contacts.select("acct", "idx")
     tiered = listed.join(catalog, "acct").where(_tier_condition(tiers)).select("acct")
-    top_active = (listed.where(F.col("idx") <= explore_rank)
+    top_active = (rank_cutoff(listed, explore_rank)
                   .join(tags_of(catalog, "tag_app_active"), "acct", "left_semi").select("acct"))
     explored = sample_about(top_active, explore, seed=f"explore:{seed}")
     return tiered.unionByName(explored).distinct()

@@ -21,6 +21,7 @@ from audience_engine.functions.predicates import (
 )
 from audience_engine.operators.joins import lookup_flag
 from audience_engine.operators.lineage import checked_broadcast
+from audience_engine.operators.shaping import fill_defaults
 from audience_engine.sources.snapshots import read_by_business_date, read_lookback, read_snapshot
 
 SHORT_HORIZON = 365
@@ -459,6 +460,4 @@ def feature_matrix(profiles: DataFrame, lines: DataFrame, luxury: DataFrame, pay
     numeric = [c for c in matrix.columns if c != "acct"]
     defaults = {c: 0 for c in numeric}
     defaults["last_visit_days"] = 365
-    filled = matrix.fillna(defaults)
-    return filled.select("acct", *[F.col(c).cast("double") if c.startswith(("goods_mean", "age"))
-                                   or "_mean_price_" in c else F.col(c) for c in numeric])
+    return fill_defaults(matrix, defaults)

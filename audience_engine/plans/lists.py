@@ -16,6 +16,7 @@ from audience_engine.functions.draws import uniform_draw
 from audience_engine.functions.keys import with_account
 from audience_engine.operators.joins import restore_original_key as _restore
 from audience_engine.operators.ranking import bucket_of, global_rank, random_rank, rerank
+from audience_engine.operators.shaping import rank_cutoff, score_cutoff
 from audience_engine.plans.tags import EventTag
 from audience_engine.settings import BARRED_REGION, HOLDOUT_DAYS, PRODUCT_SITE_PATTERN, SuppressionPolicy
 from audience_engine.sources.bookings import readable_bookings
@@ -44,7 +45,7 @@ def ranked_list(scores: DataFrame, visitors: DataFrame, threshold: float, featur
 
     ``group_no`` uses the list's own size, so no row falls outside 1..k.
     """
-    kept = scores.where(F.col("prob1") > F.lit(float(threshold)))
+    kept = score_cutoff(scores, threshold)
     ranked = global_rank(kept)
     total = ranked.count()
     out = (ranked.join(visitors.select("acct").distinct().withColumn("is_visitor", F.lit(1)), "acct", "left")
@@ -80,7 +81,7 @@ def contact_list(ranked: DataFrame, bookings: DataFrame, traffic: DataFrame, as_
                  holdout_days=HOLDOUT_DAYS) -> DataFrame:
     """Cap the rank, drop bookers and barred-region or stale accounts, rerank (C11, W2)."""
     activity = region_activity(traffic, as_of, policy.barred_region, policy.region_days)
-    cand = (ranked.where(F.col("rn") <= policy.rank_cap).select("acct", "prob1", "rn")
+    cand = (rank_cutoff(ranked, policy.rank_cap, "rn").select("acct", "prob1", "rn")
             .join(_bookers_to_drop(bookings, as_of, policy.drop_bookers, holdout_days), "acct", "left_anti")
             .join(activity, "acct", "left")
             .where(F.coalesce(F.col("barred_rows"), F.lit(0)) == 0))

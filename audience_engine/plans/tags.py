@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from audience_engine.functions.dates import days_before, in_last_days, in_range
 from audience_engine.functions.keys import with_account
 from audience_engine.operators.lineage import checked_broadcast
+from audience_engine.operators.shaping import total_above
 from audience_engine.settings import BARRED_REGION, PRODUCT_SITE_PATTERN
 from audience_engine.sources.snapshots import read_lookback, read_snapshot
 
@@ -121,7 +122,7 @@ def tag_protection_spend(events: DataFrame, as_of, days: int = PROTECTION_DAYS,
                          total: float = PROTECTION_TOTAL) -> DataFrame:
     """Protection premiums over the last 7 daily partitions sum above 40 (T10)."""
     rows = with_account(read_lookback(events, as_of, days).where(F.col("kind") == "protection_order"))
-    return rows.groupBy("acct").agg(F.sum("amount").alias("s")).where(F.col("s") > total).select("acct")
+    return total_above(rows, "amount", total)
 
 
 def trade_snapshot(trades: DataFrame, as_of) -> DataFrame:
