@@ -165,6 +165,15 @@ def tag_insurance_count_total(spark, root) -> DataFrame:
     return tags.tag_insurance_count_total(_t(spark, root).fin_trades, AS_OF)
 
 
+def tag_login_high_assets(spark, root) -> DataFrame:
+    return tags.tag_login_high_assets(_t(spark, root).finance_events, AS_OF)
+
+
+def tag_cash_contributor(spark, root) -> DataFrame:
+    t = _t(spark, root)
+    return tags.tag_cash_contributor(t.fin_trades, t.finance_events, AS_OF)
+
+
 def tag_ip_region(spark, root) -> DataFrame:
     t = _t(spark, root)
     return tags.tag_ip_region(t.finance_events, t.ip_ranges, AS_OF)

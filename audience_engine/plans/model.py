@@ -174,17 +174,18 @@ def minmax_scale(matrix: DataFrame, names: list[str] | None = None) -> DataFrame
     A constant column becomes 0.5, as MLlib's ``MinMaxScaler`` does.
     """
     names = names or feature_names(matrix)
-    bounds = matrix.agg(*[x for n in names for x in (F.min(n).alias(f"lo_{n}"), F.max(n).alias(f"hi_{n}"))]).first()
-    cols = []
+    bounds = matrix.selectExpr(*[f"min(`{n}`) AS `lo_{n}`" for n in names] +
+                               [f"max(`{n}`) AS `hi_{n}`" for n in names]).first()
+    exprs = []
     for n in names:
         lo, hi = bounds[f"lo_{n}"], bounds[f"hi_{n}"]
         if lo is None or hi is None:
-            cols.append(F.lit(None).cast("double").alias(n))
+            exprs.append(f"CAST(NULL AS DOUBLE) AS `{n}`")
         elif hi == lo:
-            cols.append(F.lit(0.5).alias(n))
+            exprs.append(f"0.5D AS `{n}`")
         else:
-            cols.append(((F.col(n).cast("double") - float(lo)) / float(hi - lo)).alias(n))
-    return matrix.select("acct", *cols)
+            exprs.append(f"(CAST(`{n}` AS DOUBLE) - {float(lo)!r}D) / {float(hi - lo)!r}D AS `{n}`")
+    return matrix.selectExpr("acct", *exprs)
 
 
 def model_exists(path: str) -> bool:

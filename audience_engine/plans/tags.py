@@ -186,6 +186,37 @@ def tag_insurance_count_total(trades: DataFrame, as_of, min_orders: int = 5, min
             .where((F.col("orders") >= min_orders) & (F.col("total") > min_total)))
 
 
+# --------------------------------------------------------------------------- compound tags
+
+LOGIN_DAYS = 15
+HIGH_ASSET_LEVEL = 500_000
+CASH_CONTRIBUTION = 250
+
+
+def tag_login_high_assets(events: DataFrame, as_of, login_days: int = LOGIN_DAYS,
+                          assets: float = HIGH_ASSET_LEVEL, asset_days: int = 30) -> DataFrame:
+    """Logged in within ``login_days`` days and had an asset estimate of at least ``assets``
+    within ``asset_days`` days; one aggregation over one scan of the events."""
+    longest = max(login_days, asset_days)
+    rows = with_account(read_lookback(events, as_of, longest).where(F.col("kind").isin("login", "asset_estimate")))
+    login = (F.col("kind") == "login") & in_last_days("dt", as_of, login_days)
+    rich = ((F.col("kind") == "asset_estimate") & in_last_days("dt", as_of, asset_days)
+            & (F.col("amount") >= F.lit(assets)))
+    flags = rows.groupBy("acct").agg(F.max(F.coalesce(login, F.lit(False)).cast("int")).alias("l"),
+                                     F.max(F.coalesce(rich, F.lit(False)).cast("int")).alias("r"))
+    return flags.where((F.col("l") == 1) & (F.col("r") == 1)).select("acct")
+
+
+def tag_cash_contributor(trades: DataFrame, events: DataFrame, as_of, days: int = 30,
+                         total: float = CASH_CONTRIBUTION, login_days: int = 7) -> DataFrame:
+    """Cash-account purchases in the snapshot totalling at least ``total`` over the last
+    ``days`` days, by accounts that logged in within ``login_days`` days."""
+    cash = trade_snapshot(trades, as_of).where(_trade_cond(as_of, "cash", days))
+    contributors = total_above(cash, "amount", total, strict=False)
+    logins = event_tag(events, as_of, EventTag("login", "login", login_days))
+    return contributors.join(logins, "acct", "left_semi")
+
+
 # --------------------------------------------------------------------------- IP ranges
 
 IPV4 = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})$"
@@ -340,6 +371,18 @@ _EXTRA_SQL = {
 TAG_CATALOG_SQL = "\nUNION ALL\n".join(
     f"SELECT acct, '{name}' AS tag FROM ({sql})" for name, sql in {**TAG_SQL, **_EXTRA_SQL}.items())
 
+TAG_LOGIN_HIGH_ASSETS_SQL = (
+    f"SELECT acct FROM ({_event_sql('login', 15, 1)}) INTERSECT "
+    f"SELECT acct FROM ({_event_sql('asset_estimate', 30, 1, 'AND amount >= 500000')})")
+
+TAG_CASH_CONTRIBUTOR_SQL = f"""
+SELECT acct FROM (
+  SELECT {_EV} AS acct FROM fin_trades WHERE dt = DATE '2026-06-30' AND tx_type = 'purch' AND product_line = 'cash'
+    AND CAST(trade_ts AS DATE) BETWEEN DATE '2026-07-01' - 30 AND DATE '2026-06-30' AND length({_EV}) > 0
+  GROUP BY 1 HAVING sum(amount) >= 250)
+INTERSECT SELECT acct FROM ({_event_sql('login', 7, 1)})
+"""
+
 TAG_INSURANCE_COUNT_TOTAL_SQL = f"""
 SELECT {_EV} AS acct, CAST(count(*) AS BIGINT) AS orders, CAST(sum(amount) AS DOUBLE) AS total
 FROM fin_trades WHERE dt = DATE '2026-06-30' AND tx_type = 'purch' AND product_line = 'insurance'

@@ -24,6 +24,8 @@ CASES = {
     "peak_daily_total": (jobs.peak_daily_total, tags.PEAK_DAILY_TOTAL_SQL),
     "tag_insurance_count_total": (jobs.tag_insurance_count_total, tags.TAG_INSURANCE_COUNT_TOTAL_SQL),
     "tag_ip_region": (jobs.tag_ip_region, tags.TAG_IP_REGION_SQL),
+    "tag_login_high_assets": (jobs.tag_login_high_assets, tags.TAG_LOGIN_HIGH_ASSETS_SQL),
+    "tag_cash_contributor": (jobs.tag_cash_contributor, tags.TAG_CASH_CONTRIBUTOR_SQL),
     "region_activity": (jobs.region_activity, lists.REGION_ACTIVITY_SQL),
     "restore_original_key": (jobs.restore_original_key, lists.RESTORE_ORIGINAL_KEY_SQL),
     "global_rank": (jobs.global_rank, jobs.GLOBAL_RANK_SQL),
