@@ -203,3 +203,23 @@ def test_ip_region_bounds(spark):
         [("a", "10.0.255.255"), ("b", "10.1.0.0"), ("c", "10.0.0.256"), ("d", "unknown"), ("e", ""),
          ("f", "10.0.3.4 ")]])
     assert [r.acct for r in tags.tag_ip_region(events, ranges, AS_OF).collect()] == ["a"]
+
+
+def test_compound_tags(spark):
+    events = table(spark, "finance_events", [
+        dict(raw_acct="a", kind="login", ts=ts(15), dt=d(15)),
+        dict(raw_acct="a", kind="asset_estimate", amount=money(500000), ts=ts(30), dt=d(30)),
+        dict(raw_acct="b", kind="login", ts=ts(16), dt=d(16)),
+        dict(raw_acct="b", kind="asset_estimate", amount=money(900000), ts=ts(2), dt=d(2)),
+        dict(raw_acct="c", kind="login", ts=ts(3), dt=d(3)),
+        dict(raw_acct="c", kind="asset_estimate", amount=money(499999.99), ts=ts(2), dt=d(2)),
+    ])
+    assert [r.acct for r in tags.tag_login_high_assets(events, AS_OF).collect()] == ["a"]
+    trades = table(spark, "fin_trades", [
+        dict(raw_acct="c", product_line="cash", tx_type="purch", trade_ts=ts(5), amount=money(200), dt=d(1)),
+        dict(raw_acct="c", product_line="cash", tx_type="purch", trade_ts=ts(30), amount=money(50), dt=d(1)),
+        dict(raw_acct="c", product_line="cash", tx_type="purch", trade_ts=ts(31), amount=money(900), dt=d(1)),
+        dict(raw_acct="a", product_line="cash", tx_type="purch", trade_ts=ts(5), amount=money(300), dt=d(1)),
+        dict(raw_acct="b", product_line="cash", tx_type="PURCH", trade_ts=ts(5), amount=money(300), dt=d(1)),
+    ])
+    assert [r.acct for r in tags.tag_cash_contributor(trades, events, AS_OF).collect()] == ["c"]
