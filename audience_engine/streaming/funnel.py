@@ -72,26 +72,59 @@ def funnel_from_flags(flags: DataFrame) -> DataFrame:
 
 
 def _stream(spark: SparkSession, root: str, name: str) -> DataFrame:
-    schema = spark.read.parquet(os.path.join(root, f"{name}.parquet")).schema
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """Stream the table's files in ``root``: ``<name>.parquet`` and any ``<name>.part*.parquet``
+    that arrive later, one file per trigger."""
+    files = [f for f in os.listdir(root) if f == f"{name}.parquet" or
+             (f.startswith(f"{name}.part") and f.endswith(".parquet"))] if os.path.isdir(root) else []
+    sample = os.path.join(root, sorted(files)[0]) if files else os.path.join(root, f"{name}.parquet")
+    schema = spark.read.parquet(sample).schema
+    return (spark.readStream.schema(schema)
+            .option("pathGlobFilter", f"{{{name}.parquet,{name}.part*.parquet}}")
             .option("maxFilesPerTrigger", 1).parquet(root))
 
 
+COMPACT_EVERY = 20
+
+
+def _current_flags(spark: SparkSession, flags_path: str, compact_path: str, upto: int) -> DataFrame:
+    """Merged flags: the latest compaction at or below ``upto`` plus the deltas after it."""
+    latest = None
+    if os.path.exists(compact_path) or "://" in compact_path:
+        try:
+            row = spark.read.parquet(compact_path).where(F.col("v") <= upto).agg(F.max("v").alias("v")).first()
+            latest = row["v"] if row else None
+        except Exception:
+            latest = None
+    deltas = spark.read.parquet(flags_path).where(F.col("batch") <= upto)
+    if latest is None:
+        return merge_flags(deltas.drop("batch"))
+    base = spark.read.parquet(compact_path).where(F.col("v") == latest).drop("v")
+    return merge_flags(base.unionByName(deltas.where(F.col("batch") > latest).drop("batch")))
+
+
 def run_streaming_funnel(spark: SparkSession, root: str, base: str, campaigns=CAMPAIGNS,
-                         available_now: bool = True) -> DataFrame:
+                         available_now: bool = True, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Run (or resume) the streaming funnel; returns the funnel table when the input is drained.
 
-    ``base`` holds the checkpoint, the stored flag deltas and the funnel table;
-    running again with the same ``base`` resumes from the checkpoint.
+    ``base`` holds the checkpoint, the stored flag deltas, their periodic
+    compactions and the funnel table; running again with the same ``base``
+    resumes from the checkpoint. Every ``compact_every`` batches the flags are
+    merged into a new compaction version, so each batch reads one compaction
+    and at most ``compact_every`` deltas. Older files are left in place.
     """
     flags_path = os.path.join(base, "flags")
+    compact_path = os.path.join(base, "compacted")
     funnel_path = os.path.join(base, "funnel")
     events = funnel_events(_stream(spark, root, "sms_sends"), _stream(spark, root, "sms_clicks"),
                            _stream(spark, root, "bookings"), campaigns)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
         batch.write.mode("overwrite").parquet(os.path.join(flags_path, f"batch={batch_id}"))
-        flags = batch.sparkSession.read.parquet(flags_path).drop("batch")
+        flags = _current_flags(session, flags_path, compact_path, batch_id)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            flags.write.mode("overwrite").parquet(os.path.join(compact_path, f"v={batch_id}"))
+            flags = session.read.parquet(os.path.join(compact_path, f"v={batch_id}"))
         funnel_from_flags(flags).write.mode("overwrite").parquet(funnel_path)
 
     writer = (merge_flags(events).writeStream.outputMode("update").foreachBatch(write_batch)

@@ -75,8 +75,33 @@ def test_history_merge_is_idempotent(spark, data_dir, scratch):
 def test_streaming_funnel_restart_matches_batch(spark, data_dir, scratch):
     root = os.path.join(data_dir, "odd")
     base = os.path.join(scratch, "stream")
-    first = sorted(tuple(r) for r in run_streaming_funnel(spark, root, base).collect())
-    again = sorted(tuple(r) for r in run_streaming_funnel(spark, root, base).collect())
+    first = sorted(tuple(r) for r in run_streaming_funnel(spark, root, base, compact_every=1).collect())
+    again = sorted(tuple(r) for r in run_streaming_funnel(spark, root, base, compact_every=1).collect())
     t = Tables(spark, root)
     batch = sorted(tuple(r) for r in measurement.campaign_funnel(t.sms_sends, t.sms_clicks, t.bookings).collect())
     assert first == batch and again == batch
+
+
+def test_streaming_funnel_resumes_on_new_files(spark, data_dir, scratch):
+    import shutil
+
+    import pyarrow.parquet as pq
+
+    src = os.path.join(data_dir, "odd")
+    root = os.path.join(scratch, "arriving")
+    os.makedirs(root)
+    for name in ("sms_clicks", "bookings"):
+        shutil.copy(os.path.join(src, f"{name}.parquet"), os.path.join(root, f"{name}.parquet"))
+    sends = pq.read_table(os.path.join(src, "sms_sends.parquet"))
+    third = sends.num_rows // 3
+    parts = [sends.slice(0, third), sends.slice(third, third), sends.slice(2 * third)]
+    pq.write_table(parts[0], os.path.join(root, "sms_sends.parquet"))
+    pq.write_table(parts[1], os.path.join(root, "sms_sends.part1.parquet"))
+    base = os.path.join(scratch, "stream")
+    run_streaming_funnel(spark, root, base, compact_every=1)
+    pq.write_table(parts[2], os.path.join(root, "sms_sends.part2.parquet"))
+    resumed = sorted(tuple(r) for r in run_streaming_funnel(spark, root, base, compact_every=1).collect())
+    t = Tables(spark, src)
+    batch = sorted(tuple(r) for r in measurement.campaign_funnel(t.sms_sends, t.sms_clicks, t.bookings).collect())
+    assert resumed == batch
+    assert os.path.isdir(os.path.join(base, "compacted"))
