@@ -18,7 +18,7 @@ def normalize_account(col: Column | str) -> Column:
 
 
 def with_account(df: DataFrame, raw: str = "raw_acct", out: str = "acct") -> DataFrame:
-    """Add the normalised key and drop rows whose key is NULL or empty (P1)."""
+    """Add the normalised key and drop rows whose key is NULL or empty."""
     return df.withColumn(out, normalize_account(raw)).where(F.length(F.col(out)) > 0)
 
 

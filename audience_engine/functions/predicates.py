@@ -14,23 +14,23 @@ def _c(col):
 
 
 def binary_flag(col) -> Column:
-    """1 if the value is 1; anything else, NULL included, is 0 (P3)."""
+    """1 if the value is 1; anything else, NULL included, is 0."""
     return F.when(_c(col) == 1, F.lit(1)).otherwise(F.lit(0))
 
 
 def recode_domain(col, allowed: Iterable, other) -> Column:
-    """Keep codes in ``allowed``; replace everything else, NULL included (P4)."""
+    """Keep codes in ``allowed``; replace everything else, NULL included."""
     return F.when(_c(col).isin(list(allowed)), _c(col)).otherwise(F.lit(other))
 
 
 def guard_range(col, lo, hi, other) -> Column:
-    """Keep values strictly inside ``(lo, hi)``, else a sentinel (P5)."""
+    """Keep values strictly inside ``(lo, hi)``, else a sentinel."""
     c = _c(col)
     return F.when((c > lo) & (c < hi), c).otherwise(F.lit(other))
 
 
 def positional_flag(col, pos: int, codes: Sequence[str]) -> Column:
-    """1 if character ``pos`` (1-based) of a flag string is one of ``codes`` (P7).
+    """1 if character ``pos`` (1-based) of a flag string is one of ``codes``.
 
     A NULL or shorter string gives 0.
     """
@@ -48,7 +48,7 @@ def enterprise_order(col="order_flags") -> Column:
 
 @dataclass(frozen=True)
 class SegmentSpec:
-    """A product segment: any-of tests on the category levels, brand and item name (P8).
+    """A product segment: any-of tests on the category levels, brand and item name.
 
     Tests inside ``all_of`` are AND-ed; the groups in ``any_of`` are OR-ed.
     Each test is ``(column, values)`` for membership, ``(column, "~", pattern)``

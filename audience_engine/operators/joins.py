@@ -1,4 +1,4 @@
-"""Joins on the account key (J1-J8).
+"""Joins on the account key.
 
 Every job normalises keys once, on read, so the joins below compare plain
 ``acct`` columns and Spark can reuse the hash partitioning of an earlier
@@ -14,18 +14,18 @@ from pyspark.sql import functions as F
 
 
 def join_on_account(a: DataFrame, b: DataFrame, key: str = "acct") -> DataFrame:
-    """Inner join (J1)."""
+    """Inner join."""
     return a.join(b, key, "inner")
 
 
 def enrich(base: DataFrame, *blocks: DataFrame, key: str = "acct", defaults: dict | None = None) -> DataFrame:
-    """Chain of left joins adding optional feature blocks, then NULL defaults (J2, P6)."""
+    """Chain of left joins adding optional feature blocks, then NULL defaults."""
     out = reduce(lambda acc, b: acc.join(b, key, "left"), blocks, base)
     return out.fillna(defaults) if defaults else out
 
 
 def lookup_flag(facts: DataFrame, dim: DataFrame, key: str, attr: str, out: str) -> DataFrame:
-    """0/1 flag: does a dimension row with this key carry a non-NULL ``attr`` (J3).
+    """0/1 flag: does a dimension row with this key carry a non-NULL ``attr``.
 
     The dimension is reduced to distinct keys first, so a repeated key never
     multiplies fact rows.
@@ -35,18 +35,18 @@ def lookup_flag(facts: DataFrame, dim: DataFrame, key: str, attr: str, out: str)
 
 
 def membership_flag(df: DataFrame, members: DataFrame, name: str, key: str = "acct") -> DataFrame:
-    """Adds ``name`` = 1 for keys present in ``members`` (J4)."""
+    """Adds ``name`` = 1 for keys present in ``members``."""
     m = members.select(key).distinct().withColumn(name, F.lit(1))
     return df.join(m, key, "left").withColumn(name, F.coalesce(F.col(name), F.lit(0)))
 
 
 def keep_members(df: DataFrame, members: DataFrame, key: str = "acct") -> DataFrame:
-    """Semi join (J5)."""
+    """Semi join."""
     return df.join(members.select(key), key, "left_semi")
 
 
 def exclude_members(df: DataFrame, *lists: DataFrame, key: str = "acct") -> DataFrame:
-    """Anti join against the union of one or more lists (J6)."""
+    """Anti join against the union of one or more lists."""
     if not lists:
         return df
     union = reduce(lambda a, b: a.unionByName(b), [l.select(key) for l in lists])
@@ -54,13 +54,13 @@ def exclude_members(df: DataFrame, *lists: DataFrame, key: str = "acct") -> Data
 
 
 def repeat_recipients(sends: DataFrame, a, b, task_col: str = "task_id", key: str = "acct") -> DataFrame:
-    """Accounts messaged in both campaign ``a`` and campaign ``b`` (J7)."""
+    """Accounts messaged in both campaign ``a`` and campaign ``b``."""
     first = sends.where(F.col(task_col) == a).select(key)
     second = sends.where(F.col(task_col) == b).select(key)
     return first.join(second, key, "left_semi").distinct()
 
 
 def restore_original_key(df: DataFrame, spellings: DataFrame, key: str = "acct", raw: str = "raw_acct") -> DataFrame:
-    """Map each key to its smallest raw spelling; keys without one drop out (J8)."""
+    """Map each key to its smallest raw spelling; keys without one drop out."""
     smallest = spellings.where(F.col(raw).isNotNull()).groupBy(key).agg(F.min(raw).alias(raw))
     return df.join(smallest, key, "inner")

@@ -1,4 +1,4 @@
-"""Global ranks without a single-partition window (W1-W4).
+"""Global ranks without a single-partition window.
 
 ``row_number()`` over an unpartitioned window moves every row into one task.
 Instead the rows are range-partitioned on the sort key and sorted inside each
@@ -45,17 +45,17 @@ def rank_rows(df: DataFrame, order: list[Column], out: str = "rn", num_partition
 
 def global_rank(scores: DataFrame, score: str = "prob1", key: str = "acct", out: str = "rn",
                 num_partitions: int | None = None) -> DataFrame:
-    """``rn`` = 1..N by descending score, ties by key ascending (W1)."""
+    """``rn`` = 1..N by descending score, ties by key ascending."""
     return rank_rows(scores, [F.col(score).desc(), F.col(key).asc()], out, num_partitions)
 
 
 def rerank(survivors: DataFrame, by: str = "rn", key: str = "acct", out: str = "idx") -> DataFrame:
-    """Gap-free numbering of the rows left after suppression, in ``by`` order (W2)."""
+    """Gap-free numbering of the rows left after suppression, in ``by`` order."""
     return rank_rows(survivors, [F.col(by).asc(), F.col(key).asc()], out)
 
 
 def bucket_of(rank: Column | str, total: Column | int, k: int) -> Column:
-    """``floor((rn * k + N - 1) / N)``: 1..k for ranks 1..N (W3).
+    """``floor((rn * k + N - 1) / N)``: 1..k for ranks 1..N.
 
     Differs from ``ntile``: for N = 7, k = 5 it gives 1, 2, 3, 3, 4, 5, 5.
     """
@@ -73,6 +73,6 @@ def rank_buckets(ranked: DataFrame, k: int = 5, rank: str = "rn", out: str = "bu
 
 
 def random_rank(df: DataFrame, seed: int | str = 0, key: str = "acct", out: str = "rand_rank") -> DataFrame:
-    """A uniformly random permutation 1..N of the rows (W4)."""
+    """A uniformly random permutation 1..N of the rows."""
     drawn = df.withColumn("_u", uniform_draw(f"random-rank:{seed}", key))
     return rank_rows(drawn, [F.col("_u").asc(), F.col(key).asc()], out).drop("_u")

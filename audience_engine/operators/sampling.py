@@ -1,4 +1,4 @@
-"""Top-k, samples and random shards (O1-O6).
+"""Top-k, samples and random shards.
 
 Samples use the hash draw of :mod:`audience_engine.functions.draws`, so they
 are reproducible and survive recomputation.
@@ -18,24 +18,24 @@ TAKE_ORDERED_LIMIT = 100_000
 
 
 def order_by_rank(audience: DataFrame, ranked: DataFrame, rank: str = "idx", key: str = "acct") -> DataFrame:
-    """Attach the model rank to an audience (O1); sort only at the sink."""
+    """Attach the model rank to an audience; sort only at the sink."""
     return audience.join(ranked.select(key, rank), key, "inner")
 
 
 def top_k(df: DataFrame, k: int, by: str = "idx", key: str = "acct") -> DataFrame:
-    """The ``k`` rows with the smallest ``by`` (O2)."""
+    """The ``k`` rows with the smallest ``by``."""
     if k <= TAKE_ORDERED_LIMIT:
         return df.orderBy(F.col(by).asc(), F.col(key).asc()).limit(k)
     return rank_rows(df, [F.col(by).asc(), F.col(key).asc()], "_k").where(F.col("_k") <= k).drop("_k")
 
 
 def sample_fraction(df: DataFrame, p: float, seed: int | str = 0, key: str = "acct") -> DataFrame:
-    """Bernoulli sample at rate ``p`` (O3)."""
+    """Bernoulli sample at rate ``p``."""
     return df.where(uniform_draw(f"sample:{seed}", key) < F.lit(float(p)))
 
 
 def sample_about(df: DataFrame, n: int, seed: int | str = 0, key: str = "acct") -> DataFrame:
-    """Bernoulli sample of expected size ``min(n, N)`` (O4)."""
+    """Bernoulli sample of expected size ``min(n, N)``."""
     total = df.count()
     if total <= n:
         return df
@@ -43,11 +43,11 @@ def sample_about(df: DataFrame, n: int, seed: int | str = 0, key: str = "acct")
 
 
 def sample_exact(df: DataFrame, n: int, seed: int | str = 0, key: str = "acct") -> DataFrame:
-    """Exactly ``min(n, N)`` rows, every subset of that size equally likely (O5)."""
+    """Exactly ``min(n, N)`` rows, every subset of that size equally likely."""
     drawn = df.withColumn("_u", uniform_draw(f"exact:{seed}", key))
     return top_k(drawn, n, by="_u", key=key).drop("_u")
 
 
 def random_shards(df: DataFrame, k: int, seed: int | str = 0, key: str = "acct", out: str = "shard") -> DataFrame:
-    """Disjoint, exhaustive shards 1..k of roughly equal size (O6)."""
+    """Disjoint, exhaustive shards 1..k of roughly equal size."""
     return df.withColumn(out, (F.floor(uniform_draw(f"shard:{seed}", key) * k) + 1).cast("int"))

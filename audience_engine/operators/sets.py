@@ -1,4 +1,4 @@
-"""Set operations on account sets (U1-U4)."""
+"""Set operations on account sets."""
 
 from __future__ import annotations
 
@@ -8,17 +8,17 @@ from pyspark.sql import DataFrame
 
 
 def union_all(*dfs: DataFrame) -> DataFrame:
-    """Bag union by column name (U1)."""
+    """Bag union by column name."""
     return reduce(lambda a, b: a.unionByName(b), dfs)
 
 
 def any_of(*audiences: DataFrame, key: str = "acct") -> DataFrame:
-    """Set union (U2)."""
+    """Set union."""
     return union_all(*[a.select(key) for a in audiences]).distinct()
 
 
 def all_of(*audiences: DataFrame, key: str = "acct") -> DataFrame:
-    """Intersection as chained semi joins (U3)."""
+    """Intersection as chained semi joins."""
     first, *rest = audiences
     out = first.select(key).distinct()
     for other in rest:
@@ -27,5 +27,5 @@ def all_of(*audiences: DataFrame, key: str = "acct") -> DataFrame:
 
 
 def difference(a: DataFrame, b: DataFrame, key: str = "acct") -> DataFrame:
-    """Distinct keys of ``a`` not in ``b`` (U4)."""
+    """Distinct keys of ``a`` not in ``b``."""
     return a.select(key).distinct().join(b.select(key), key, "left_anti")

@@ -1,5 +1,4 @@
-"""Projections, defaults, cutoffs and small aggregates shared by the jobs
-(P2, P6, P9, P10, A1, A13, A15)."""
+"""Projections, defaults, cutoffs and small aggregates shared by the jobs."""
 
 from __future__ import annotations
 
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 
 def project_columns(df: DataFrame, keep: Iterable[str] | None = None, drop: Iterable[str] = (),
                     constants: dict | None = None, rename: dict | None = None) -> DataFrame:
-    """Keep, rename and drop columns and add constant columns in one projection (P2)."""
+    """Keep, rename and drop columns and add constant columns in one projection."""
     rename = rename or {}
     cols = [c for c in (keep if keep is not None else df.columns) if c not in set(drop)]
     out = [F.col(c).alias(rename.get(c, c)) for c in cols]
@@ -20,7 +19,7 @@ def project_columns(df: DataFrame, keep: Iterable[str] | None = None, drop: Iter
 
 
 def fill_defaults(df: DataFrame, defaults: dict, casts: dict | None = None) -> DataFrame:
-    """Per-column NULL defaults and casts as one ``select`` of ``coalesce`` (P6)."""
+    """Per-column NULL defaults and casts as one ``select`` of ``coalesce``."""
     casts = casts or {}
     out = []
     for c in df.columns:
@@ -32,29 +31,29 @@ def fill_defaults(df: DataFrame, defaults: dict, casts: dict | None = None) -> D
 
 
 def score_cutoff(scores: DataFrame, threshold: float, score: str = "prob1") -> DataFrame:
-    """Rows scoring strictly above the threshold (P9)."""
+    """Rows scoring strictly above the threshold."""
     return scores.where(F.col(score) > F.lit(float(threshold)))
 
 
 def rank_cutoff(ranked: DataFrame, n: int, rank: str = "idx") -> DataFrame:
-    """Rows ranked within the first ``n``; nested cutoffs give nested tiers (P10)."""
+    """Rows ranked within the first ``n``; nested cutoffs give nested tiers."""
     return ranked.where(F.col(rank) <= F.lit(n))
 
 
 def distinct_accounts(df: DataFrame, key: str = "acct") -> DataFrame:
-    """Distinct keys (A1)."""
+    """Distinct keys."""
     return df.select(key).distinct()
 
 
 def total_above(df: DataFrame, value: str, threshold: float, key: str = "acct", strict: bool = True) -> DataFrame:
-    """Keys whose summed ``value`` exceeds the threshold; NULL values are skipped (A13)."""
+    """Keys whose summed ``value`` exceeds the threshold; NULL values are skipped."""
     total = F.sum(value)
     cond = total > F.lit(threshold) if strict else total >= F.lit(threshold)
     return df.groupBy(key).agg(cond.alias("_keep")).where("_keep").select(key)
 
 
 def pack_keys(df: DataFrame, group: str, sep: str = "&,", key: str = "acct") -> DataFrame:
-    """One row per group with its distinct keys sorted by code point and joined by ``sep`` (A15).
+    """One row per group with its distinct keys sorted by code point and joined by ``sep``.
 
     A group's string holds all of its keys, so callers choose groups whose size
     is bounded (see :func:`audience_engine.plans.audiences.packed_shards`).

@@ -1,4 +1,4 @@
-"""Exploratory analyses behind the targeting rules (D3-D10) and the key audit.
+"""Exploratory analyses behind the targeting rules and the key audit.
 
 Each analysis is one or two grouped aggregates over the source tables; none
 collects accounts to the driver.
@@ -31,13 +31,13 @@ def band_of(col: Column | str, edges) -> Column:
 
 
 def spend_distribution(totals: DataFrame, edges=SPEND_EDGES, value: str = "order_amt") -> DataFrame:
-    """Accounts per band of one-year spend (D3)."""
+    """Accounts per band of one-year spend."""
     return (totals.select(band_of(value, edges).alias("band_lo"))
             .groupBy("band_lo").agg(F.count(F.lit(1)).alias("accounts")))
 
 
 def category_share(profile: DataFrame, dims=("reg_user_type_cd", "user_lv_cd")) -> DataFrame:
-    """Share of each code among profiled accounts, per dimension (D4)."""
+    """Share of each code among profiled accounts, per dimension."""
     long = profile.select(F.explode(F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).cast("int").alias("code"))
                                               for d in dims])).alias("x")).select("x.*")
     counts = long.groupBy("dimension", "code").agg(F.count(F.lit(1)).alias("accounts"))
@@ -47,7 +47,7 @@ def category_share(profile: DataFrame, dims=("reg_user_type_cd", "user_lv_cd"))
 
 
 def tag_precision_recall(events: DataFrame, bookings: DataFrame, start, end, kind: str = "app_open") -> DataFrame:
-    """Daily precision and recall of an activity signal against same-day bookers (D5)."""
+    """Daily precision and recall of an activity signal against same-day bookers."""
     tagged = (with_account(events.where((F.col("kind") == kind) & in_range("dt", start, end)))
               .select("acct", F.col("dt").alias("day")).distinct())
     booked = (readable_bookings(bookings).where(in_range("booked_day", start, end))
@@ -67,7 +67,7 @@ def tag_precision_recall(events: DataFrame, bookings: DataFrame, start, end, kin
 
 
 def repeat_and_new_rate(events: DataFrame, as_of, windows=(7, 14, 30), kind: str = "app_open") -> DataFrame:
-    """Per window length: active accounts, and the share also active in the window before (D6)."""
+    """Per window length: active accounts, and the share also active in the window before."""
     longest = 2 * max(windows)
     rows = with_account(read_lookback(events, as_of, longest).where(F.col("kind") == kind))
     flags = rows.groupBy("acct").agg(*[x for w in windows for x in (
@@ -86,14 +86,14 @@ def repeat_and_new_rate(events: DataFrame, as_of, windows=(7, 14, 30), kind: str
 
 
 def active_weeks(events: DataFrame, as_of, days: int = 91, kind: str = "app_open") -> DataFrame:
-    """Distinct Monday-started weeks with activity, per account (D7)."""
+    """Distinct Monday-started weeks with activity, per account."""
     rows = with_account(read_lookback(events, as_of, days).where(F.col("kind") == kind))
     weeks = rows.select("acct", F.date_trunc("week", F.col("dt")).alias("wk")).distinct()
     return weeks.groupBy("acct").agg(F.count(F.lit(1)).cast("int").alias("active_weeks"))
 
 
 def tag_combinations(catalog: DataFrame, truth: DataFrame, names) -> DataFrame:
-    """Size and holdout booking rate of each observed set of tags (D8).
+    """Size and holdout booking rate of each observed set of tags.
 
     Each account holds at most ``len(names)`` tags, so collecting them per
     account is bounded.
@@ -108,7 +108,7 @@ def tag_combinations(catalog: DataFrame, truth: DataFrame, names) -> DataFrame:
 
 def feature_response(values: dict[str, DataFrame], bookings: DataFrame, as_of, days: int = 60,
                      edges=RESPONSE_EDGES) -> DataFrame:
-    """Booking rate per band of each feature (D9). ``values`` maps a name to ``(acct, value)``."""
+    """Booking rate per band of each feature. ``values`` maps a name to ``(acct, value)``."""
     booked = (readable_bookings(bookings)
               .where(in_range("booked_day", as_of, _dt.date.fromisoformat(str(as_of)) + _dt.timedelta(days=days - 1)))
               .select("acct").distinct().withColumn("booked", F.lit(1)))
@@ -122,7 +122,7 @@ def feature_response(values: dict[str, DataFrame], bookings: DataFrame, as_of, d
 
 
 def expand_links(bookings: DataFrame, profiles: DataFrame, lines: DataFrame, as_of, hops: int = 2) -> DataFrame:
-    """Spread from bookers' contact tokens to accounts and their order contacts (D10).
+    """Spread from bookers' contact tokens to accounts and their order contacts.
 
     A fixed number of rounds, each a join against the previous round's new
     tokens and an anti join against everything already reached.

@@ -1,4 +1,4 @@
-"""Treatment and control audiences (C13-C18).
+"""Treatment and control audiences.
 
 Audiences are sets of accounts. Tags come from the long ``(acct, tag)`` table
 of :func:`audience_engine.plans.tags.tag_catalog`, so each job filters one
@@ -34,7 +34,7 @@ def campaign_recipients(sends: DataFrame, task_id: int) -> DataFrame:
 
 def treatment_any_tag(contacts: DataFrame, catalog: DataFrame, sends: DataFrame,
                       first_task: int = FIRST_CAMPAIGN_TASK, names=ANY_TAG_TREATMENT) -> DataFrame:
-    """Listed accounts with any of the tags, minus earlier recipients, with their rank (C13)."""
+    """Listed accounts with any of the tags, minus earlier recipients, with their rank."""
     return (contacts.select("acct", "idx")
             .join(tags_of(catalog, *names), "acct", "left_semi")
             .join(campaign_recipients(sends, first_task), "acct", "left_anti"))
@@ -43,7 +43,7 @@ def treatment_any_tag(contacts: DataFrame, catalog: DataFrame, sends: DataFrame,
 def treatment_all_tags(contacts: DataFrame, catalog: DataFrame, sends: DataFrame, k: int = TREATMENT_LIMIT,
                        first_task: int = FIRST_CAMPAIGN_TASK,
                        names=("tag_app_active", "tag_high_assets")) -> DataFrame:
-    """Best-ranked listed accounts carrying every tag, minus earlier recipients (C14)."""
+    """Best-ranked listed accounts carrying every tag, minus earlier recipients."""
     out = contacts.select("acct", "idx")
     for n in names:
         out = out.join(tags_of(catalog, n), "acct", "left_semi")
@@ -53,7 +53,7 @@ def treatment_all_tags(contacts: DataFrame, catalog: DataFrame, sends: DataFrame
 
 def control_arms(catalog: DataFrame, spender_pool: DataFrame, *treatments: DataFrame, size: int = ARM_SIZE,
                  seed: int | str = 0) -> DataFrame:
-    """Four disjoint arms, each ``min(size, available)`` accounts (C15).
+    """Four disjoint arms, each ``min(size, available)`` accounts.
 
     Arm 1 draws from accounts both app-active and high-asset, arm 2 from
     high-asset, arm 3 from app-active, arm 4 takes the spender pool in its
@@ -83,7 +83,7 @@ def control_arms(catalog: DataFrame, spender_pool: DataFrame, *treatments: DataF
 
 
 def campaign_audience(treatment_any: DataFrame, treatment_all: DataFrame, controls: DataFrame) -> DataFrame:
-    """Distinct union of both treatments and all control arms, with each account's role (C16)."""
+    """Distinct union of both treatments and all control arms, with each account's role."""
     treated = treatment_any.select("acct").unionByName(treatment_all.select("acct")).distinct()
     control = controls.select("acct").distinct().join(treated, "acct", "left_anti")
     return (treated.withColumn("role", F.lit("treatment"))
@@ -112,7 +112,7 @@ def _tier_condition(tiers) -> Column:
 
 def tiered_audience(contacts: DataFrame, catalog: DataFrame, tiers=TIERS, explore: int = EXPLORE_SIZE,
                     explore_rank: int = EXPLORE_RANK, seed: int | str = 0) -> DataFrame:
-    """Rank tiers crossed with tags, plus a random sample of app-active top accounts (C17)."""
+    """Rank tiers crossed with tags, plus a random sample of app-active top accounts."""
     listed = contacts.select("acct", "idx")
     tiered = listed.join(catalog, "acct").where(_tier_condition(tiers)).select("acct")
     top_active = (rank_cutoff(listed, explore_rank)
@@ -126,7 +126,7 @@ PACK_SEPARATOR = "&,"
 
 def packed_shards(audience: DataFrame, k: int = 2, sep: str = PACK_SEPARATOR, seed: int | str = 0,
                   prefix_chars: int = 2) -> DataFrame:
-    """Split an audience into ``k`` random shards and pack each into one sorted string (C18).
+    """Split an audience into ``k`` random shards and pack each into one sorted string.
 
     Packing runs in two levels: accounts are first packed per shard and key
     prefix (many small groups, sorted in parallel), then each shard joins its

@@ -1,4 +1,4 @@
-"""Per-account features (C1-C6).
+"""Per-account features.
 
 Order lines are the largest table, and one wholesale account can hold a large
 share of them. The features therefore come from a single scan of the longest
@@ -75,7 +75,7 @@ LINE_COLUMNS = ("acct", "parent_order_id", "order_date", "sku_id", "cat1", "cat2
 # --------------------------------------------------------------------------- profile
 
 def profile_features(profiles: DataFrame, as_of) -> DataFrame:
-    """Collapse each account's snapshot rows, then clean the codes (A3).
+    """Collapse each account's snapshot rows, then clean the codes.
 
     Duplicates collapse column by column (max or min), and the cleaning rules
     apply to the collapsed values.
@@ -129,7 +129,7 @@ FROM c
 
 def prepare_order_lines(lines: DataFrame, luxury: DataFrame, as_of, days: int = LONG_HORIZON,
                         extra: tuple = ()) -> DataFrame:
-    """Windowed lines with clean key and valid, cancel, luxury and enterprise flags (C1).
+    """Windowed lines with clean key and valid, cancel, luxury and enterprise flags.
 
     The luxury lookup is reduced to distinct SKUs with a brand and broadcast
     only after its row count is checked.
@@ -170,7 +170,7 @@ def _in_horizon_sql(as_of, h: int, longest: int) -> str:
 
 
 def order_features(prepared: DataFrame, as_of, horizons=HORIZONS, segments=SEGMENTS) -> DataFrame:
-    """Overall order measures and segment measures for each horizon (A4-A7, C2).
+    """Overall order measures and segment measures for each horizon.
 
     ``prepared`` comes from :func:`prepare_order_lines` over the longest horizon
     with ``extra=("dt", "item_name", "unit_price", "discount")``. Output columns
@@ -254,7 +254,7 @@ def order_features(prepared: DataFrame, as_of, horizons=HORIZONS, segments=SEGME
 
 
 def order_totals(lines: DataFrame, luxury: DataFrame, as_of, h: int = SHORT_HORIZON) -> DataFrame:
-    """Nine overall order measures per account over one horizon (A4)."""
+    """Nine overall order measures per account over one horizon."""
     prepared = prepare_order_lines(lines, luxury, as_of, h, extra=("dt", "item_name", "unit_price", "discount"))
     feats = order_features(prepared, as_of, horizons=(h,), segments=())
     names = ("order_amt", "offer_amt", "order_cnt", "goods_mean", "goods_max",
@@ -291,7 +291,7 @@ PRICE_SEGMENTS = ("wine", "jewellery", "luxury")
 
 
 def segment_features(lines: DataFrame, luxury: DataFrame, as_of, horizons=HORIZONS, segments=SEGMENTS) -> DataFrame:
-    """Segment spend, distinct orders and price statistics per account (A5-A7)."""
+    """Segment spend, distinct orders and price statistics per account."""
     prepared = prepare_order_lines(lines, luxury, as_of, max(horizons),
                                    extra=("dt", "item_name", "unit_price", "discount"))
     feats = order_features(prepared, as_of, horizons, segments)
@@ -302,7 +302,7 @@ def segment_features(lines: DataFrame, luxury: DataFrame, as_of, horizons=HORIZO
 
 def segment_price_stats(lines: DataFrame, luxury: DataFrame, as_of, h: int = SHORT_HORIZON,
                         names=PRICE_SEGMENTS) -> DataFrame:
-    """Long form, one row per account and segment with a valid line (A7)."""
+    """Long form, one row per account and segment with a valid line."""
     segs = [s for s in SEGMENTS if s.name in names]
     prepared = prepare_order_lines(lines, luxury, as_of, h, extra=("dt", "item_name", "unit_price", "discount"))
     valid = F.col("is_valid") == 1
@@ -346,7 +346,7 @@ PAYMENT_STATES = ("ACTIVE", "HISTORY")
 
 
 def installment_features(payments: DataFrame, as_of, horizons=HORIZONS, levels=INSTALMENT_LEVELS) -> DataFrame:
-    """Instalment amounts and counts for ``installments >= k`` over each horizon (A8).
+    """Instalment amounts and counts for ``installments >= k`` over each horizon.
 
     Payments compare by day, so a payment at any time on ``as_of - 1`` counts.
     One scan of the longest window serves every horizon.
@@ -392,7 +392,7 @@ INSTALLMENT_FEATURES_SQL = _installment_sql()
 # --------------------------------------------------------------------------- traffic
 
 def horizon_sums(df: DataFrame, as_of, metrics=TRAFFIC_METRICS, windows=TRAFFIC_WINDOWS) -> list[Column]:
-    """``sum(m)`` over each trailing window as conditional sums of one scan (A9)."""
+    """``sum(m)`` over each trailing window as conditional sums of one scan."""
     out = []
     for m in metrics:
         for w in windows:
@@ -402,12 +402,12 @@ def horizon_sums(df: DataFrame, as_of, metrics=TRAFFIC_METRICS, windows=TRAFFIC_
 
 
 def recency(as_of, col: str = "dt") -> Column:
-    """Days from the latest ``col`` to ``as_of`` (A10)."""
+    """Days from the latest ``col`` to ``as_of``."""
     return F.datediff(F.lit(day(as_of)), F.max(col)).cast("int")
 
 
 def traffic_features(traffic: DataFrame, as_of, metrics=TRAFFIC_METRICS, windows=TRAFFIC_WINDOWS) -> DataFrame:
-    """Recency plus each metric summed over seven trailing windows (C5)."""
+    """Recency plus each metric summed over seven trailing windows."""
     rows = with_account(read_lookback(traffic, as_of, max(windows)))
     return rows.groupBy("acct").agg(recency(as_of).alias("last_visit_days"), *horizon_sums(rows, as_of, metrics, windows))
 
@@ -438,7 +438,7 @@ def feature_columns(matrix: DataFrame) -> list[str]:
 
 def feature_matrix(profiles: DataFrame, lines: DataFrame, luxury: DataFrame, payments: DataFrame,
                    traffic: DataFrame, as_of, goods_levels: DataFrame | None = None) -> DataFrame:
-    """One row per profiled account with an order line in the last year; no NULLs (C3-C6).
+    """One row per profiled account with an order line in the last year; no NULLs.
 
     Every block is aggregated by ``acct`` before the joins, so the joins meet
     one row per account on each side and reuse the aggregates' partitioning.

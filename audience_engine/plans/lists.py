@@ -1,4 +1,4 @@
-"""Ranked, contact and delivery lists (C10-C12, C19, A14, J8).
+"""Ranked, contact and delivery lists.
 
 A score table ``(acct, prob1)`` is cut at a threshold, ranked globally with
 the range rank of :mod:`audience_engine.operators.ranking`, suppressed by a
@@ -41,7 +41,7 @@ def site_visitors(events: DataFrame, as_of, pattern: str = PRODUCT_SITE_PATTERN,
 
 def ranked_list(scores: DataFrame, visitors: DataFrame, threshold: float, features: DataFrame | None = None,
                 k: int = QUINTILES) -> DataFrame:
-    """Cut, rank, bucket and flag site visitors (C10, W1, W3, J4).
+    """Cut, rank, bucket and flag site visitors.
 
     ``group_no`` uses the list's own size, so no row falls outside 1..k.
     """
@@ -58,7 +58,7 @@ def ranked_list(scores: DataFrame, visitors: DataFrame, threshold: float, featur
 
 
 def region_activity(traffic: DataFrame, as_of, region: str = BARRED_REGION, days: int = 30) -> DataFrame:
-    """Last 30 days of traffic: recency and rows whose province or city is the region (A14)."""
+    """Last 30 days of traffic: recency and rows whose province or city is the region."""
     rows = with_account(read_lookback(traffic, as_of, days))
     barred = F.coalesce((F.col("province") == region) | (F.col("city") == region), F.lit(False))
     return rows.groupBy("acct").agg(
@@ -79,7 +79,7 @@ def _bookers_to_drop(bookings: DataFrame, as_of, mode: str, holdout_days) -> Dat
 
 def contact_list(ranked: DataFrame, bookings: DataFrame, traffic: DataFrame, as_of, policy: SuppressionPolicy,
                  holdout_days=HOLDOUT_DAYS) -> DataFrame:
-    """Cap the rank, drop bookers and barred-region or stale accounts, rerank (C11, W2)."""
+    """Cap the rank, drop bookers and barred-region or stale accounts, rerank."""
     activity = region_activity(traffic, as_of, policy.barred_region, policy.region_days)
     cand = (rank_cutoff(ranked, policy.rank_cap, "rn").select("acct", "prob1", "rn")
             .join(_bookers_to_drop(bookings, as_of, policy.drop_bookers, holdout_days), "acct", "left_anti")
@@ -98,14 +98,14 @@ def contact_list(ranked: DataFrame, bookings: DataFrame, traffic: DataFrame, as_
 
 
 def restore_original_key(df: DataFrame, profiles: DataFrame, as_of) -> DataFrame:
-    """Each key's smallest raw spelling in the profile snapshot (J8)."""
+    """Each key's smallest raw spelling in the profile snapshot."""
     spellings = with_account(read_snapshot(profiles, as_of)).select("acct", "raw_acct")
     return _restore(df, spellings)
 
 
 def delivery_list(contacts: DataFrame, bookings: DataFrame, profiles: DataFrame, as_of,
                   *blocklists: DataFrame) -> DataFrame:
-    """Drop every booker and listed account, then emit original spellings (C19)."""
+    """Drop every booker and listed account, then emit original spellings."""
     any_booker = with_account(bookings).select("acct")
     kept = contacts.select("acct").join(any_booker, "acct", "left_anti")
     for bl in blocklists:
@@ -120,7 +120,7 @@ POOL_SIZE = 50_000
 def spender_control_pool(eligible: DataFrame, lines: DataFrame, traffic: DataFrame, as_of,
                          region: str = BARRED_REGION, threshold: float = SPEND_THRESHOLD, n: int = POOL_SIZE,
                          seed: int | str = 0) -> DataFrame:
-    """Eligible big spenders seen within a week and never in the barred region, in random order (C12)."""
+    """Eligible big spenders seen within a week and never in the barred region, in random order."""
     spend = (with_account(lines.where(in_last_days("order_date", as_of, 365) & in_last_days("dt", as_of, 365)
                                       & (F.col("valid_flag") == 1)))
              .groupBy("acct").agg(F.sum("paid").alias("spend"))

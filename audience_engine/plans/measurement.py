@@ -1,4 +1,4 @@
-"""Backtests and campaign measurement (E1-E10, D1).
+"""Backtests and campaign measurement.
 
 Backtests check a list or an audience against the truth set of holdout-day
 bookers; campaign reports follow each campaign's recipients into bookings in
@@ -42,14 +42,14 @@ def _stack(df: DataFrame, key_name: str, key_type: str, rows: list[tuple]) -> Da
 
 
 def bucket_response(ranked: DataFrame) -> DataFrame:
-    """Site visitors in total (``group_no`` NULL) and per score quintile (E1)."""
+    """Site visitors in total (``group_no`` NULL) and per score quintile."""
     return (ranked.rollup("group_no")
             .agg(F.count(F.lit(1)).alias("accounts"), F.count(F.when(F.col("is_visitor") == 1, 1)).alias("visitors"))
             .select(F.col("group_no").cast("int"), "accounts", "visitors"))
 
 
 def recall_at_k(truth: DataFrame, stages: dict[str, DataFrame], k: int) -> DataFrame:
-    """Per stage and holdout day: distinct bookers and those ranked within ``k`` (E2).
+    """Per stage and holdout day: distinct bookers and those ranked within ``k``.
 
     ``stages`` maps a stage name to ``(acct, rank)``.
     """
@@ -64,7 +64,7 @@ def recall_at_k(truth: DataFrame, stages: dict[str, DataFrame], k: int) -> DataF
 
 
 def tag_backtest(contacts: DataFrame, catalog: DataFrame, truth: DataFrame, names) -> DataFrame:
-    """Per tag: listed accounts carrying it, and those with a holdout booking (E3)."""
+    """Per tag: listed accounts carrying it, and those with a holdout booking."""
     listed = catalog.where(F.col("tag").isin(list(names))).join(contacts.select("acct"), "acct", "left_semi")
     wide = (listed.groupBy("acct").agg(*[F.max(F.when(F.col("tag") == n, 1).otherwise(0)).alias(n) for n in names])
             .join(_booked_accounts(truth), "acct", "left"))
@@ -78,7 +78,7 @@ def tag_backtest(contacts: DataFrame, catalog: DataFrame, truth: DataFrame, name
 
 def threshold_backtest(contacts: DataFrame, values: DataFrame, truth: DataFrame, thresholds,
                        value: str = "peak") -> DataFrame:
-    """Per threshold: listed accounts whose value exceeds it, and their bookers (E4)."""
+    """Per threshold: listed accounts whose value exceeds it, and their bookers."""
     listed = (contacts.select("acct").distinct().join(values.select("acct", value), "acct", "inner")
               .join(_booked_accounts(truth), "acct", "left"))
     aggs = []
@@ -91,7 +91,7 @@ def threshold_backtest(contacts: DataFrame, values: DataFrame, truth: DataFrame,
 
 
 def audience_backtest(arms: dict[str, DataFrame], truth: DataFrame) -> DataFrame:
-    """Per arm: its size and its accounts with a holdout booking (E5)."""
+    """Per arm: its size and its accounts with a holdout booking."""
     names = list(arms)
     long = None
     for name, df in arms.items():
@@ -108,7 +108,7 @@ def audience_backtest(arms: dict[str, DataFrame], truth: DataFrame) -> DataFrame
 
 
 def audience_overlap(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Size of ``a`` and how many of its accounts are in ``b`` (E6)."""
+    """Size of ``a`` and how many of its accounts are in ``b``."""
     joined = (a.select("acct").distinct()
               .join(b.select("acct").distinct().withColumn("_in", F.lit(1)), "acct", "left"))
     agg = joined.agg(F.count(F.lit(1)).alias("size_a"), F.count(F.when(F.col("_in") == 1, 1)).alias("in_b"))
@@ -158,7 +158,7 @@ def _conversion_counts(recips: DataFrame, bookings: DataFrame, channels, keys=("
 
 def campaign_conversions(sends: DataFrame, bookings: DataFrame, campaigns=CAMPAIGNS,
                          channels=CAMPAIGN_CHANNELS, delivered_only: bool = False) -> DataFrame:
-    """Per campaign: recipients, converters, their bookings and channel bookings (E7)."""
+    """Per campaign: recipients, converters, their bookings and channel bookings."""
     recips = recipients(sends, campaigns)
     if delivered_only:
         recips = recips.where(F.col("delivered") == 1)
@@ -168,7 +168,7 @@ def campaign_conversions(sends: DataFrame, bookings: DataFrame, campaigns=CAMPAI
 
 def segment_conversions(sends: DataFrame, bookings: DataFrame, events: DataFrame, campaigns=CAMPAIGNS,
                         channels=CAMPAIGN_CHANNELS, kind: str = "app_open", days: int = 7) -> DataFrame:
-    """The same counts for recipients active in the app in the week before the send (E8)."""
+    """The same counts for recipients active in the app in the week before the send."""
     recips = recipients(sends, campaigns)
     lo = min(c.send_day for c in campaigns) - _dt.timedelta(days=days)
     hi = max(c.send_day for c in campaigns) - _dt.timedelta(days=1)
@@ -183,7 +183,7 @@ def segment_conversions(sends: DataFrame, bookings: DataFrame, events: DataFrame
 
 def repeat_conversions(sends: DataFrame, bookings: DataFrame, a: int, b: int, campaigns=CAMPAIGNS,
                        channels=CAMPAIGN_CHANNELS) -> DataFrame:
-    """Conversions, in campaign ``b``'s window, of accounts messaged in both ``a`` and ``b`` (E9)."""
+    """Conversions, in campaign ``b``'s window, of accounts messaged in both ``a`` and ``b``."""
     recips = recipients(sends, campaigns)
     first = recips.where(F.col("task_id") == a).select("acct")
     both = recips.where(F.col("task_id") == b).join(first, "acct", "left_semi")
@@ -193,14 +193,14 @@ def repeat_conversions(sends: DataFrame, bookings: DataFrame, a: int, b: int, ca
 
 
 def window_conversions(sends: DataFrame, bookings: DataFrame, campaigns=CAMPAIGNS) -> DataFrame:
-    """Per campaign: delivered recipients and their bookings in the three-day window (E10)."""
+    """Per campaign: delivered recipients and their bookings in the three-day window."""
     delivered = recipients(sends, campaigns).where(F.col("delivered") == 1)
     counts = _conversion_counts(delivered, bookings, CAMPAIGN_CHANNELS)
     return counts.select("task_id", F.col("recipients").alias("delivered"), "converters", "bookings")
 
 
 def campaign_funnel(sends: DataFrame, clicks: DataFrame, bookings: DataFrame, campaigns=CAMPAIGNS) -> DataFrame:
-    """Targeted, delivered, clicked and booked within three days, with rates (D1)."""
+    """Targeted, delivered, clicked and booked within three days, with rates."""
     recips = recipients(sends, campaigns)
     clicked = (with_account(clicks.where(F.col("task_id").isin([c.task_id for c in campaigns])))
                .select(F.col("acct").alias("c_acct"), F.col("task_id").alias("c_task"),

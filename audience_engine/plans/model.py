@@ -1,4 +1,4 @@
-"""Propensity model on MLlib (M1-M11).
+"""Propensity model on MLlib.
 
 Training, scoring and evaluation all run as Spark jobs: features are bound by
 name through a ``VectorAssembler``, the classifier is MLlib's gradient-boosted
@@ -34,12 +34,12 @@ def feature_names(df: DataFrame) -> list[str]:
 
 
 def assemble_features(names: list[str]) -> VectorAssembler:
-    """All features as numbers, no encoding or scaling (M1)."""
+    """All features as numbers, no encoding or scaling."""
     return VectorAssembler(inputCols=list(names), outputCol="features", handleInvalid="keep")
 
 
 def split_train_test(df: DataFrame, test: float = 0.05, seed: int | str = 42, key: str = "acct") -> DataFrame:
-    """Unstratified random split: ``split`` is 'test' with probability ``test`` (M2)."""
+    """Unstratified random split: ``split`` is 'test' with probability ``test``."""
     u = uniform_draw(f"split:{seed}", key)
     return df.withColumn("split", F.when(u < F.lit(float(test)), F.lit("test")).otherwise(F.lit("train")))
 
@@ -51,13 +51,13 @@ def propensity_pipeline(names: list[str], settings: ModelSettings = ModelSetting
 
 
 def train_propensity(labelled: DataFrame, names: list[str], settings: ModelSettings = ModelSettings()) -> PipelineModel:
-    """Fit the boosted-tree classifier, unweighted (M3)."""
+    """Fit the boosted-tree classifier, unweighted."""
     data = labelled.withColumn("label_d", F.col("label").cast("double"))
     return propensity_pipeline(names, settings).fit(data)
 
 
 def feature_importance(model: PipelineModel, names: list[str]) -> DataFrame:
-    """Importance of each feature, named by the assembler's own input order (M4).
+    """Importance of each feature, named by the assembler's own input order.
 
     Ranks are 1 for the most important, ties broken by feature name.
     """
@@ -72,7 +72,7 @@ def feature_importance(model: PipelineModel, names: list[str]) -> DataFrame:
 
 
 def save_model(model: PipelineModel, path: str) -> str:
-    """Persist the fitted pipeline for a later scoring job (M7)."""
+    """Persist the fitted pipeline for a later scoring job."""
     model.write().overwrite().save(path)
     return path
 
@@ -82,7 +82,7 @@ def load_model(path: str) -> PipelineModel:
 
 
 def score_accounts(model: PipelineModel, df: DataFrame) -> DataFrame:
-    """``(acct, prediction, prob0, prob1)`` with ``prediction = prob1 > prob0`` (M8)."""
+    """``(acct, prediction, prob0, prob1)`` with ``prediction = prob1 > prob0``."""
     scored = model.transform(df)
     prob = vector_to_array("probability")
     return scored.select("acct", F.when(prob[1] > prob[0], 1).otherwise(0).alias("prediction"),
@@ -90,7 +90,7 @@ def score_accounts(model: PipelineModel, df: DataFrame) -> DataFrame:
 
 
 def roc_auc(scored: DataFrame, label: str = "label", score: str = "prob1") -> DataFrame:
-    """Positives, negatives and the exact area under the ROC curve, ties counting one half (M5).
+    """Positives, negatives and the exact area under the ROC curve, ties counting one half.
 
     ``numBins=0`` keeps every distinct score as a curve point, so the area is
     exact; equal scores form one point, which gives ties half credit.
@@ -108,7 +108,7 @@ def roc_auc(scored: DataFrame, label: str = "label", score: str = "prob1") -> Da
 
 
 def precision_recall(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
-    """Positive-class precision and recall of a hard prediction (M6)."""
+    """Positive-class precision and recall of a hard prediction."""
     p = F.col(prediction) == 1
     y = F.col(label) == 1
     agg = scored.agg(F.count(F.when(p & y, 1)).alias("tp"), F.count(F.when(p, 1)).alias("predicted"),
@@ -126,7 +126,7 @@ def evaluate(scored_with_label: DataFrame) -> dict:
 
 
 def check_model(model: PipelineModel, labelled: DataFrame) -> DataFrame:
-    """Rescore labelled rows and report AUC, precision and recall (M9).
+    """Rescore labelled rows and report AUC, precision and recall.
 
     When ``labelled`` is the training set the figures are in-sample.
     """
@@ -139,7 +139,7 @@ def check_model(model: PipelineModel, labelled: DataFrame) -> DataFrame:
 
 def cross_validate(labelled: DataFrame, names: list[str], folds: int = 5,
                    settings: ModelSettings = ModelSettings(), parallelism: int | None = None) -> DataFrame:
-    """Per fold: rows and the AUC of a model trained on the other folds (M10).
+    """Per fold: rows and the AUC of a model trained on the other folds.
 
     Folds come from a hash draw, so they are disjoint and cover every row.
     The fold models are fitted concurrently (Spark runs jobs from several
@@ -169,7 +169,7 @@ def cross_validate(labelled: DataFrame, names: list[str], folds: int = 5,
 
 
 def minmax_scale(matrix: DataFrame, names: list[str] | None = None) -> DataFrame:
-    """Rescale each feature to [0, 1] with one aggregate for all minima and maxima (M11).
+    """Rescale each feature to [0, 1] with one aggregate for all minima and maxima.
 
     A constant column becomes 0.5, as MLlib's ``MinMaxScaler`` does.
     """

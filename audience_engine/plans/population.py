@@ -1,4 +1,4 @@
-"""Who may be scored and trained on (D2, C7-C9, A2, A11, P11).
+"""Who may be scored and trained on.
 
 All sets are keyed by the normalised account. Order lines are reduced to one
 row per account before they meet the profile snapshot, so the hot wholesale
@@ -46,7 +46,7 @@ def _recent_buyers(lines: DataFrame, as_of, days: int = BUYER_WINDOW) -> DataFra
 
 
 def personal_accounts(profiles: DataFrame, lines: DataFrame, as_of) -> DataFrame:
-    """Snapshot accounts that no enterprise rule marks (D2)."""
+    """Snapshot accounts that no enterprise rule marks."""
     flags = _profile_flags(profiles, as_of).where(F.col("ent_profile") == 0)
     ent_buyers = _recent_buyers(lines, as_of).where(F.col("ent_orders") == 1)
     return flags.join(ent_buyers, "acct", "left_anti").select("acct")
@@ -70,7 +70,7 @@ SELECT DISTINCT acct FROM snap WHERE acct NOT IN (SELECT acct FROM ent WHERE acc
 
 def eligible_population(profiles: DataFrame, lines: DataFrame, as_of,
                         max_days_since_order: int = MAX_DAYS_SINCE_ORDER) -> DataFrame:
-    """Personal accounts that bought in the last year, last order at most 180 days ago (C7).
+    """Personal accounts that bought in the last year, last order at most 180 days ago.
 
     An unknown last order (-1) passes the test, as the collapsed profile
     assigns -1 before the comparison.
@@ -117,7 +117,7 @@ bk AS (
 
 
 def latest_booking(bookings: DataFrame, until=None) -> DataFrame:
-    """Each account's latest readable booking day and its number of readable rows (A11)."""
+    """Each account's latest readable booking day and its number of readable rows."""
     rows = readable_bookings(bookings)
     if until is not None:
         rows = rows.where(F.col("booked_day") <= F.lit(until))
@@ -131,7 +131,7 @@ SELECT acct, max(booked_day) AS latest_day, CAST(count(*) AS BIGINT) AS bookings
 
 
 def holdout_truth(bookings: DataFrame, start, end) -> DataFrame:
-    """Distinct (account, booking day) with ``start <= day < end``: the backtest truth (A2)."""
+    """Distinct (account, booking day) with ``start <= day < end``: the backtest truth."""
     rows = readable_bookings(bookings)
     return (rows.where((F.col("booked_day") >= F.lit(start)) & (F.col("booked_day") < F.lit(end)))
             .select("acct", "booked_day").distinct())
@@ -144,13 +144,13 @@ SELECT DISTINCT acct, booked_day FROM b WHERE booked_day >= DATE '2026-07-02' AN
 
 
 def exclude_holdout(bookers: DataFrame, days: Sequence, col: str = "latest_day") -> DataFrame:
-    """Bookers whose latest booking is not on a holdout day (P11)."""
+    """Bookers whose latest booking is not on a holdout day."""
     return bookers.where(~F.col(col).isin(list(days)))
 
 
 def scoring_population(eligible: DataFrame, bookings: DataFrame, holdout_days=HOLDOUT_DAYS,
                        label_end=LABEL_END) -> DataFrame:
-    """Eligible accounts minus known bookers; holdout bookers stay for the backtests (C8)."""
+    """Eligible accounts minus known bookers; holdout bookers stay for the backtests."""
     known = exclude_holdout(latest_booking(bookings, until=label_end), holdout_days)
     return eligible.select("acct").join(known.select("acct"), "acct", "left_anti")
 
@@ -165,7 +165,7 @@ WHERE e.acct NOT IN (SELECT acct FROM lat WHERE d NOT IN (DATE '2026-07-02', DAT
 
 def training_set(eligible: DataFrame, bookings: DataFrame, holdout_days=HOLDOUT_DAYS, label_end=LABEL_END,
                  neg_rate: float = NEGATIVE_RATE, seed: int | str = 0) -> DataFrame:
-    """Label 1: eligible bookers outside the holdout; label 0: a sample of never-bookers (C9).
+    """Label 1: eligible bookers outside the holdout; label 0: a sample of never-bookers.
 
     A holdout booker (latest booking on a holdout day) is in neither class.
     """

@@ -1,4 +1,4 @@
-"""Behavioural tags (T1-T12, D11-D13).
+"""Behavioural tags.
 
 A tag maps a source table and ``as_of`` to a set of accounts. Each preset below
 is a declarative :class:`EventTag` or trade-snapshot rule. :func:`tag_catalog`
@@ -84,43 +84,43 @@ def event_tag(events: DataFrame, as_of, spec: EventTag) -> DataFrame:
 
 
 def tag_app_active(events: DataFrame, as_of) -> DataFrame:
-    """Used the finance app in the last 7 days (T1)."""
+    """Used the finance app in the last 7 days."""
     return event_tag(events, as_of, APP_ACTIVE)
 
 
 def tag_high_assets(events: DataFrame, as_of) -> DataFrame:
-    """An asset estimate above 500,000 in the week ending 14 days before ``as_of`` (T2)."""
+    """An asset estimate above 500,000 in the week ending 14 days before ``as_of``."""
     return event_tag(events, as_of, HIGH_ASSETS)
 
 
 def tag_fund_plan(events: DataFrame, as_of) -> DataFrame:
-    """An active fund plan in any partition of the last 365 days (T4)."""
+    """An active fund plan in any partition of the last 365 days."""
     return event_tag(events, as_of, FUND_PLAN)
 
 
 def tag_stock_click(events: DataFrame, as_of) -> DataFrame:
-    """Clicked stock content in the last 30 days (T5)."""
+    """Clicked stock content in the last 30 days."""
     return event_tag(events, as_of, STOCK_CLICK)
 
 
 def tag_page_view(events: DataFrame, as_of, pattern: str = PRODUCT_SITE_PATTERN) -> DataFrame:
-    """Requested a page of the product site in the last 30 days (T6)."""
+    """Requested a page of the product site in the last 30 days."""
     return event_tag(events, as_of, EventTag("tag_page_view", "web_view", 30, url_pattern=pattern))
 
 
 def tag_wealth_click(events: DataFrame, as_of) -> DataFrame:
-    """Clicked wealth content in the last 7 days (T7)."""
+    """Clicked wealth content in the last 7 days."""
     return event_tag(events, as_of, WEALTH_CLICK)
 
 
 def tag_active_wealth_click(events: DataFrame, as_of) -> DataFrame:
-    """App-active, and a wealth click in the last 30 days (T9)."""
+    """App-active, and a wealth click in the last 30 days."""
     return tag_app_active(events, as_of).join(event_tag(events, as_of, WEALTH_CLICK_30), "acct", "left_semi")
 
 
 def tag_protection_spend(events: DataFrame, as_of, days: int = PROTECTION_DAYS,
                          total: float = PROTECTION_TOTAL) -> DataFrame:
-    """Protection premiums over the last 7 daily partitions sum above 40 (T10)."""
+    """Protection premiums over the last 7 daily partitions sum above 40."""
     rows = with_account(read_lookback(events, as_of, days).where(F.col("kind") == "protection_order"))
     return total_above(rows, "amount", total)
 
@@ -142,22 +142,22 @@ def trade_tag(trades: DataFrame, as_of, product_line: str, days: int | None) ->
 
 
 def tag_fund_buyer(trades: DataFrame, as_of) -> DataFrame:
-    """The snapshot holds a fund purchase from the last 365 days (T3)."""
+    """The snapshot holds a fund purchase from the last 365 days."""
     return trade_tag(trades, as_of, "fund", 365)
 
 
 def tag_active_insurance_buyer(events: DataFrame, trades: DataFrame, as_of) -> DataFrame:
-    """App-active, and the snapshot holds an insurance purchase from the last 900 days (T11)."""
+    """App-active, and the snapshot holds an insurance purchase from the last 900 days."""
     return tag_app_active(events, as_of).join(trade_tag(trades, as_of, "insurance", 900), "acct", "left_semi")
 
 
 def tag_brokerage_buyer(trades: DataFrame, as_of) -> DataFrame:
-    """The snapshot holds a brokerage purchase of any age (T12)."""
+    """The snapshot holds a brokerage purchase of any age."""
     return trade_tag(trades, as_of, "brokerage", None)
 
 
 def peak_daily_total(holdings: DataFrame, as_of, days: int = 365) -> DataFrame:
-    """Largest one-day total holding per account, and its earliest day (A12).
+    """Largest one-day total holding per account, and its earliest day.
 
     The first aggregate is keyed by (account, day), which spreads a large
     account over its days before the per-account maximum.
@@ -174,13 +174,13 @@ def peak_daily_total(holdings: DataFrame, as_of, days: int = 365) -> DataFrame:
 
 
 def tag_peak_holding(holdings: DataFrame, as_of, threshold: float = PEAK_HOLDING_TOTAL) -> DataFrame:
-    """Peak daily holding in the last 365 days above 100,000 (T8)."""
+    """Peak daily holding in the last 365 days above 100,000."""
     return peak_daily_total(holdings, as_of).where(F.col("peak") > threshold).select("acct")
 
 
 def tag_insurance_count_total(trades: DataFrame, as_of, min_orders: int = 5, min_total: float = 100_000,
                               days: int = 365) -> DataFrame:
-    """At least ``min_orders`` insurance purchases in a year totalling above ``min_total`` (D11)."""
+    """At least ``min_orders`` insurance purchases in a year totalling above ``min_total``."""
     rows = trade_snapshot(trades, as_of).where(_trade_cond(as_of, "insurance", days))
     return (rows.groupBy("acct").agg(F.count(F.lit(1)).alias("orders"), F.sum("amount").cast("double").alias("total"))
             .where((F.col("orders") >= min_orders) & (F.col("total") > min_total)))
@@ -235,7 +235,7 @@ def ipv4_number(col: str = "ip") -> Column:
 
 def tag_ip_region(events: DataFrame, ranges: DataFrame, as_of, region: str = BARRED_REGION,
                   days: int = 30) -> DataFrame:
-    """Accounts that logged in from an address inside one of a region's ranges (D12).
+    """Accounts that logged in from an address inside one of a region's ranges.
 
     Each range is split into the /16 blocks it covers; logins join their
     block by equality and then test the exact bounds. Ranges do not overlap,
@@ -281,7 +281,7 @@ def _long(df: DataFrame, names) -> DataFrame:
 
 def tag_catalog(events: DataFrame, trades: DataFrame, holdings: DataFrame, as_of,
                 include_extra: bool = True) -> DataFrame:
-    """All tags as one long ``(acct, tag)`` table, one aggregation per source (D13)."""
+    """All tags as one long ``(acct, tag)`` table, one aggregation per source."""
     ev = _event_flags(events, as_of).select(
         "acct", *[F.col(n) for n in ("tag_app_active", "tag_high_assets", "tag_fund_plan", "tag_stock_click",
                                       "tag_page_view", "tag_wealth_click")],

@@ -1,4 +1,4 @@
-"""Catalog of the source tables (S1).
+"""Catalog of the source tables.
 
 Each table is one Parquet dataset ``<root>/<name>.parquet``. Reads are lazy, so
 column pruning and the date filters of each job reach the scan.
