@@ -9,6 +9,9 @@ to the tables; call the plan functions directly to pass other parameters.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib as _hashlib
+import logging as _logging
+import os as _os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +26,15 @@ from audience_engine.plans import lists
 from audience_engine.plans import population as pop
 from audience_engine.plans import tags
 from audience_engine.plans.population import BOOKINGS_CTE as _BK
+from audience_engine.plans import history as _history
+from audience_engine.plans import model as _model
+from audience_engine.session import checkpoint_dir as _checkpoint_dir
+from audience_engine.session import work_path as _work_path
+from audience_engine.sources.bookings import load_bookings_upload as _load_bookings
 from audience_engine.sources.tables import Tables
+from audience_engine.sources.text import export_tsv as _export_tsv
+from audience_engine.sources.text import save_table as _save_table
+from audience_engine.streaming.funnel import run_streaming_funnel as _run_streaming_funnel
 
 AS_OF = S.AS_OF
 TRUTH_END = S.HOLDOUT_DAYS[-1] + _dt.timedelta(days=1)
@@ -80,8 +91,9 @@ def personal_accounts(spark, root) -> DataFrame:
 
 
 def eligible_population(spark, root) -> DataFrame:
+    """Eligible accounts, written once to the work folder; scoring and training read the stored table."""
     t = _t(spark, root)
-    return pop.eligible_population(t.profiles, t.order_lines, AS_OF)
+    return _save_table(pop.eligible_population(t.profiles, t.order_lines, AS_OF), _work_path(spark, "eligible"))
 
 
 def latest_booking(spark, root) -> DataFrame:
@@ -193,31 +205,42 @@ def random_rank(spark, root) -> DataFrame:
     return ranking.random_rank(scoring_population(spark, root), seed=S.ModelSettings().seed)
 
 
-def ranked_list(spark, root, threshold: float = S.ROUND3.score_cutoff) -> DataFrame:
+def _ranked(spark, root, threshold: float) -> DataFrame:
     t = _t(spark, root)
     scores = lists.stand_in_scores(scoring_population(spark, root))
     return lists.ranked_list(scores, lists.site_visitors(t.finance_events, AS_OF), threshold)
 
 
+def ranked_list(spark, root, threshold: float = S.ROUND3.score_cutoff) -> DataFrame:
+    """The ranked list; also writes it with every feature column attached for review."""
+    ranked = _ranked(spark, root, threshold)
+    stored = _save_table(ranked.join(feature_matrix(spark, root), "acct", "left"), _work_path(spark, "ranked"))
+    return stored.select(*ranked.columns)
+
+
 def region_activity(spark, root) -> DataFrame:
     return lists.region_activity(_t(spark, root).traffic, AS_OF)
 
 
-def _contact_list(spark, root, policy) -> DataFrame:
+def _contact_list(spark, root, policy, export: bool = False) -> DataFrame:
     t = _t(spark, root)
-    return lists.contact_list(ranked_list(spark, root, policy.score_cutoff), t.bookings, t.traffic, AS_OF, policy)
+    out = lists.contact_list(_ranked(spark, root, policy.score_cutoff), t.bookings, t.traffic, AS_OF, policy)
+    if export:
+        cols = ["idx", "acct"] + (["mall_last_visit"] if policy.emit_last_visit else [])
+        _export_tsv(out.select(*cols), _work_path(spark, f"contact-{policy.name}"))
+    return out
 
 
 def contact_list_round1(spark, root) -> DataFrame:
-    return _contact_list(spark, root, S.ROUND1)
+    return _contact_list(spark, root, S.ROUND1, export=True)
 
 
 def contact_list_round2(spark, root) -> DataFrame:
-    return _contact_list(spark, root, S.ROUND2)
+    return _contact_list(spark, root, S.ROUND2, export=True)
 
 
 def contact_list_round3(spark, root) -> DataFrame:
-    return _contact_list(spark, root, S.ROUND3)
+    return _contact_list(spark, root, S.ROUND3, export=True)
 
 
 def restore_original_key(spark, root) -> DataFrame:
@@ -229,8 +252,11 @@ def restore_original_key(spark, root) -> DataFrame:
 
 
 def delivery_list(spark, root) -> DataFrame:
+    """The sending list; also exported as text, one spelling per line, no header."""
     t = _t(spark, root)
-    return lists.delivery_list(contact_list_round3(spark, root), t.bookings, t.profiles, AS_OF)
+    out = lists.delivery_list(_contact_list(spark, root, S.ROUND3), t.bookings, t.profiles, AS_OF)
+    out.write.mode("overwrite").text(_work_path(spark, "delivery"))
+    return out
 
 
 def spender_control_pool(spark, root) -> DataFrame:
@@ -258,7 +284,7 @@ def sample_exact(spark, root) -> DataFrame:
 
 def _round2(spark, root):
     t = _t(spark, root)
-    return t, contact_list_round2(spark, root), freeze(tag_catalog(spark, root))
+    return t, _contact_list(spark, root, S.ROUND2), freeze(tag_catalog(spark, root))
 
 
 def _treatments(spark, root):
@@ -289,12 +315,13 @@ def control_arms(spark, root) -> DataFrame:
 
 
 def campaign_audience(spark, root) -> DataFrame:
+    """The round-2 audience, written to the work folder for delivery."""
     any_tag, all_tags, controls = _round2_arms(spark, root)
-    return audiences.campaign_audience(any_tag, all_tags, controls)
+    return _save_table(audiences.campaign_audience(any_tag, all_tags, controls), _work_path(spark, "audience"))
 
 
 def tiered_audience(spark, root) -> DataFrame:
-    return audiences.tiered_audience(contact_list_round3(spark, root), tag_catalog(spark, root))
+    return audiences.tiered_audience(_contact_list(spark, root, S.ROUND3), tag_catalog(spark, root))
 
 
 def packed_shards(spark, root) -> DataFrame:
@@ -304,23 +331,23 @@ def packed_shards(spark, root) -> DataFrame:
 # --------------------------------------------------------------------------- measurement
 
 def bucket_response(spark, root) -> DataFrame:
-    return measurement.bucket_response(ranked_list(spark, root))
+    return measurement.bucket_response(_ranked(spark, root, S.ROUND3.score_cutoff))
 
 
 def recall_at_k(spark, root) -> DataFrame:
     truth = holdout_truth(spark, root)
-    stages = {"ranked": ranked_list(spark, root).select("acct", "rn"),
-              "contact": contact_list_round3(spark, root).select("acct", "idx")}
+    stages = {"ranked": _ranked(spark, root, S.ROUND3.score_cutoff).select("acct", "rn"),
+              "contact": _contact_list(spark, root, S.ROUND3).select("acct", "idx")}
     return measurement.recall_at_k(truth, stages, k=300_000)
 
 
 def tag_backtest(spark, root) -> DataFrame:
-    return measurement.tag_backtest(contact_list_round3(spark, root), tag_catalog(spark, root),
+    return measurement.tag_backtest(_contact_list(spark, root, S.ROUND3), tag_catalog(spark, root),
                                     holdout_truth(spark, root), tags.TAG_NAMES)
 
 
 def threshold_backtest(spark, root) -> DataFrame:
-    return measurement.threshold_backtest(contact_list_round3(spark, root), peak_daily_total(spark, root),
+    return measurement.threshold_backtest(_contact_list(spark, root, S.ROUND3), peak_daily_total(spark, root),
                                           holdout_truth(spark, root), (100_000, 400_000, 500_000))
 
 
@@ -403,29 +430,25 @@ def expand_contact_links(spark, root) -> DataFrame:
 
 
 def key_spelling_audit(spark, root) -> DataFrame:
+    """Key statistics per source; the rows with blank or NULL keys are written out for review."""
     t = _t(spark, root)
-    return analysis.key_spelling_audit({name: t.get(name) for name in analysis.AUDITED_TABLES})
+    sources = {name: t.get(name) for name in analysis.AUDITED_TABLES}
+    blanks = None
+    for name, df in sources.items():
+        part = analysis.blank_key_rows(df.select("raw_acct")).select(F.lit(name).alias("table_name"), "raw_acct")
+        blanks = part if blanks is None else blanks.unionByName(part)
+    _save_table(blanks, _work_path(spark, "blank-keys"))
+    return analysis.key_spelling_audit(sources)
 
 
 def load_bookings_upload(spark, root) -> DataFrame:
-    from audience_engine.sources.bookings import validate_bookings
-    return validate_bookings(_t(spark, root).bookings)[0]
+    """Typed bookings, written with a quarantine table of the unreadable rows and their reasons."""
+    return _load_bookings(_t(spark, root).bookings, _work_path(spark, "bookings-typed"),
+                          _work_path(spark, "bookings-quarantine"))
 
 
 # --------------------------------------------------------------------------- model
 
-import hashlib as _hashlib
-import logging as _logging
-import os as _os
-
-from audience_engine.plans import history as _history
-from audience_engine.plans import model as _model
-from audience_engine.session import checkpoint_dir as _checkpoint_dir
-from audience_engine.session import work_path as _work_path
-from audience_engine.sources.text import export_tsv as _export_tsv
-from audience_engine.sources.text import save_table as _save_table
-from audience_engine.streaming.funnel import run_streaming_funnel as _run_streaming_funnel
-
 _log = _logging.getLogger("audience_engine")
 MODEL = S.ModelSettings()
 
@@ -457,8 +480,12 @@ def _fit_and_save(spark, root):
     model = _model.train_propensity(split.where(F.col("split") == "train"), names, MODEL)
     test = split.where(F.col("split") == "test")
     scored = _model.score_accounts(model, test).join(test.select("acct", "label"), "acct")
-    _log.info("test split: %s", _model.evaluate(scored))
+    metrics = _model.evaluate(scored)
+    _log.info("test split: %s", metrics)
     _model.save_model(model, _model_path(spark, root))
+    spark.createDataFrame([(metrics["rows"], metrics["auc"], metrics["precision"], metrics["recall"])],
+                          "rows bigint, auc double, precision double, recall double") \
+        .write.mode("overwrite").parquet(_model_path(spark, root) + "-test-metrics")
     split.unpersist()
     return model, names, labelled
 
