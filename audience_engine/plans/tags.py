@@ -275,8 +275,9 @@ def _trade_flags(trades: DataFrame, as_of) -> DataFrame:
 
 
 def _long(df: DataFrame, names) -> DataFrame:
-    return (df.unpivot("acct", list(names), "tag", "flag")
-            .where(F.col("flag") == 1).select("acct", "tag"))
+    """One ``(acct, tag)`` row per set flag; only the tags an account has are emitted."""
+    present = F.filter(F.array(*[F.when(F.col(n) == 1, F.lit(n)) for n in names]), lambda x: x.isNotNull())
+    return df.select("acct", F.explode(present).alias("tag"))
 
 
 def tag_catalog(events: DataFrame, trades: DataFrame, holdings: DataFrame, as_of,
