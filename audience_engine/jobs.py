@@ -321,7 +321,7 @@ def campaign_audience(spark, root) -> DataFrame:
 
 
 def tiered_audience(spark, root) -> DataFrame:
-    return audiences.tiered_audience(_contact_list(spark, root, S.ROUND3), tag_catalog(spark, root))
+    return audiences.tiered_audience(_contact_list(spark, root, S.ROUND3), freeze(tag_catalog(spark, root)))
 
 
 def packed_shards(spark, root) -> DataFrame:
