@@ -51,8 +51,17 @@ def propensity_pipeline(names: list[str], settings: ModelSettings = ModelSetting
 
 
 def train_propensity(labelled: DataFrame, names: list[str], settings: ModelSettings = ModelSettings()) -> PipelineModel:
-    """Fit the boosted-tree classifier, unweighted."""
+    """Fit the boosted-tree classifier, unweighted.
+
+    Raises ``ValueError`` when the rows do not hold both labels, since no
+    classifier can be fitted then.
+    """
     data = labelled.withColumn("label_d", F.col("label").cast("double"))
+    classes = data.agg(F.count(F.when(F.col("label_d") == 1, 1)).alias("p"),
+                       F.count(F.when(F.col("label_d") != 1, 1)).alias("q")).first()
+    if not classes["p"] or not classes["q"]:
+        raise ValueError(f"training rows need both labels; found {classes['p']} positive "
+                         f"and {classes['q']} negative")
     return propensity_pipeline(names, settings).fit(data)
 
 

@@ -60,3 +60,10 @@ def test_minmax_scale_range(spark):
     scaled = model.minmax_scale(data).agg(*[F.min(c).alias(f"lo_{c}") for c in ("signal", "noise_a")],
                                           *[F.max(c).alias(f"hi_{c}") for c in ("signal", "noise_a")]).first()
     assert scaled.lo_signal == 0.0 and scaled.hi_signal == 1.0 and scaled.hi_noise_a == 1.0
+
+
+def test_single_class_training_is_rejected(spark):
+    import pytest
+    data = _planted(spark, 20).where("label = 1")
+    with pytest.raises(ValueError, match="both labels"):
+        model.train_propensity(data, model.feature_names(data), FAST)
