@@ -214,7 +214,7 @@ def _ranked(spark, root, threshold: float) -> DataFrame:
 def ranked_list(spark, root, threshold: float = S.ROUND3.score_cutoff) -> DataFrame:
     """The ranked list; also writes it with every feature column attached for review."""
     ranked = _ranked(spark, root, threshold)
-    stored = _save_table(ranked.join(feature_matrix(spark, root), "acct", "left"), _work_path(spark, "ranked"))
+    stored = _save_table(ranked.join(stored_feature_matrix(spark, root), "acct", "left"), _work_path(spark, "ranked"))
     return stored.select(*ranked.columns)
 
 
@@ -453,14 +453,55 @@ _log = _logging.getLogger("audience_engine")
 MODEL = S.ModelSettings()
 
 
+def _local_path(path: str) -> str | None:
+    """The local filesystem path of ``path``, or None for remote storage."""
+    if path.startswith("file://"):
+        return path[len("file://"):]
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    return None if "://" in path else path
+
+
+FEATURE_INPUTS = ("profiles", "order_lines", "luxury_skus", "payments", "traffic")
+
+
+def _input_signature(root: str, names) -> str:
+    """Folder, anchor date and the size and modification time of each local input file."""
+    parts = [_os.path.abspath(_local_path(root) or root), str(AS_OF)]
+    for name in names:
+        path = _os.path.join(_local_path(root) or root, f"{name}.parquet")
+        if _os.path.exists(path):
+            st = _os.stat(path)
+            parts.append(f"{name}:{st.st_size}:{st.st_mtime_ns}")
+    return _hashlib.md5("|".join(parts).encode()).hexdigest()[:16]
+
+
 def stored_feature_matrix(spark, root) -> DataFrame:
-    """The feature matrix written once to the work folder, for jobs that read it several times."""
-    return _save_table(feature_matrix(spark, root), _work_path(spark, "feature-matrix"))
+    """The feature matrix stored once per input state and anchor date, read by later jobs.
+
+    The table is written to a fresh folder and published by renaming it to a
+    name derived from the inputs' signature, so concurrent builders never see
+    a half-written table and changed inputs get a new table. Remote folders
+    are rebuilt for each call.
+    """
+    work = _local_path(_checkpoint_dir(spark))
+    if work is None or _local_path(root) is None:
+        return _save_table(feature_matrix(spark, root), _work_path(spark, "feature-matrix"))
+    final = _os.path.join(work, "work", f"feature-matrix-{_input_signature(root, FEATURE_INPUTS)}")
+    if not _os.path.exists(_os.path.join(final, "_SUCCESS")):
+        staging = _work_path(spark, "feature-matrix-staging")
+        feature_matrix(spark, root).write.mode("overwrite").parquet(staging)
+        try:
+            _os.rename(_local_path(staging), final)
+        except OSError:
+            if not _os.path.exists(_os.path.join(final, "_SUCCESS")):
+                raise
+    return spark.read.parquet(final)
 
 
 def labelled_table(spark, root, matrix: DataFrame | None = None) -> DataFrame:
     """Training labels with every feature column, stored and exported as TSV with a header."""
-    matrix = matrix if matrix is not None else feature_matrix(spark, root)
+    matrix = matrix if matrix is not None else stored_feature_matrix(spark, root)
     labelled = training_set(spark, root).join(matrix, "acct", "inner")
     path = _work_path(spark, "training-table")
     stored = _save_table(labelled, path)
@@ -526,7 +567,7 @@ def split_train_test(spark, root) -> DataFrame:
 
 
 def minmax_scale(spark, root) -> DataFrame:
-    return _model.minmax_scale(feature_matrix(spark, root))
+    return _model.minmax_scale(stored_feature_matrix(spark, root))
 
 
 def _stand_in_labelled(spark, root) -> DataFrame:

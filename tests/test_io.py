@@ -105,3 +105,20 @@ def test_streaming_funnel_resumes_on_new_files(spark, data_dir, scratch):
     batch = sorted(tuple(r) for r in measurement.campaign_funnel(t.sms_sends, t.sms_clicks, t.bookings).collect())
     assert resumed == batch
     assert os.path.isdir(os.path.join(base, "compacted"))
+
+
+def test_stored_feature_table_follows_its_inputs(spark, data_dir, scratch):
+    import shutil
+
+    from audience_engine import jobs
+
+    root = os.path.join(scratch, "tables")
+    shutil.copytree(os.path.join(data_dir, "odd"), root)
+    first = jobs.stored_feature_matrix(spark, root)
+    again = jobs.stored_feature_matrix(spark, root)
+    assert first.inputFiles() == again.inputFiles()
+    assert sorted(first.collect()) == sorted(jobs.feature_matrix(spark, root).collect())
+    path = os.path.join(root, "traffic.parquet")
+    os.utime(path, ns=(os.stat(path).st_atime_ns, os.stat(path).st_mtime_ns + 10 ** 9))
+    rebuilt = jobs.stored_feature_matrix(spark, root)
+    assert rebuilt.inputFiles() != first.inputFiles()
