@@ -254,9 +254,16 @@ def tag_ip_region(events: DataFrame, ranges: DataFrame, as_of, region: str = BAR
 
 # --------------------------------------------------------------------------- catalog
 
-def _event_flags(events: DataFrame, as_of) -> DataFrame:
-    specs = (APP_ACTIVE, HIGH_ASSETS, FUND_PLAN, STOCK_CLICK, PAGE_VIEW, WEALTH_CLICK, WEALTH_CLICK_30,
-             APP_30, WEB_30, WEALTH_SEARCH_30, CAMPAIGN_CLICK_90)
+CATALOG_EVENT_TAGS = (APP_ACTIVE, HIGH_ASSETS, FUND_PLAN, STOCK_CLICK, PAGE_VIEW, WEALTH_CLICK, WEALTH_CLICK_30,
+                      APP_30, WEB_30, WEALTH_SEARCH_30, CAMPAIGN_CLICK_90)
+
+
+def event_tag_flags(events: DataFrame, as_of, specs=CATALOG_EVENT_TAGS) -> DataFrame:
+    """Evaluate many :class:`EventTag` specs in one scan and one aggregation.
+
+    One row per account seen in the longest window, with a 0/1 column per
+    spec and the protection-premium sum of the last seven days.
+    """
     longest = max(s.days + s.end_offset for s in specs)
     rows = with_account(read_lookback(events, as_of, longest))
     protection = (F.col("kind") == "protection_order") & in_last_days("dt", as_of, PROTECTION_DAYS)
@@ -266,6 +273,11 @@ def _event_flags(events: DataFrame, as_of) -> DataFrame:
     )
 
 
+def event_tags(events: DataFrame, as_of, specs) -> DataFrame:
+    """Long ``(acct, tag)`` rows for caller-supplied specs, one per account and set tag."""
+    return _long(event_tag_flags(events, as_of, specs), [s.name for s in specs])
+
+
 def _trade_flags(trades: DataFrame, as_of) -> DataFrame:
     return trade_snapshot(trades, as_of).groupBy("acct").agg(
         F.max(F.when(_trade_cond(as_of, "fund", 365), 1).otherwise(0)).alias("tag_fund_buyer"),
@@ -283,7 +295,7 @@ def _long(df: DataFrame, names) -> DataFrame:
 def tag_catalog(events: DataFrame, trades: DataFrame, holdings: DataFrame, as_of,
                 include_extra: bool = True) -> DataFrame:
     """All tags as one long ``(acct, tag)`` table, one aggregation per source."""
-    ev = _event_flags(events, as_of).select(
+    ev = event_tag_flags(events, as_of).select(
         "acct", *[F.col(n) for n in ("tag_app_active", "tag_high_assets", "tag_fund_plan", "tag_stock_click",
                                       "tag_page_view", "tag_wealth_click")],
         (F.col("tag_app_active") * F.col("wealth_click_30d")).alias("tag_active_wealth_click"),

@@ -223,3 +223,13 @@ def test_compound_tags(spark):
         dict(raw_acct="b", product_line="cash", tx_type="PURCH", trade_ts=ts(5), amount=money(300), dt=d(1)),
     ])
     assert [r.acct for r in tags.tag_cash_contributor(trades, events, AS_OF).collect()] == ["c"]
+
+
+def test_custom_event_tag_specs(spark):
+    events = table(spark, "finance_events", [
+        dict(raw_acct="a", kind="login", ts=ts(3), dt=d(3)), dict(raw_acct="b", kind="login", ts=ts(20), dt=d(20)),
+        dict(raw_acct="b", kind="wealth_search", ts=ts(2), dt=d(2))])
+    specs = [tags.EventTag("login_7d", "login", 7), tags.EventTag("login_30d", "login", 30),
+             tags.EventTag("search_7d", "wealth_search", 7)]
+    got = sorted(tuple(r) for r in tags.event_tags(events, AS_OF, specs).collect())
+    assert got == [("a", "login_30d"), ("a", "login_7d"), ("b", "login_30d"), ("b", "search_7d")]
