@@ -295,11 +295,13 @@ def _treatments(spark, root):
 
 
 def treatment_any_tag(spark, root) -> DataFrame:
-    return _treatments(spark, root)[2]
+    t, contacts, catalog = _t(spark, root), _contact_list(spark, root, S.ROUND2), tag_catalog(spark, root)
+    return audiences.treatment_any_tag(contacts, catalog, t.sms_sends)
 
 
 def treatment_all_tags(spark, root) -> DataFrame:
-    return _treatments(spark, root)[3]
+    t, contacts, catalog = _t(spark, root), _contact_list(spark, root, S.ROUND2), tag_catalog(spark, root)
+    return audiences.treatment_all_tags(contacts, catalog, t.sms_sends)
 
 
 def _round2_arms(spark, root):
