@@ -122,3 +122,20 @@ def test_stored_feature_table_follows_its_inputs(spark, data_dir, scratch):
     os.utime(path, ns=(os.stat(path).st_atime_ns, os.stat(path).st_mtime_ns + 10 ** 9))
     rebuilt = jobs.stored_feature_matrix(spark, root)
     assert rebuilt.inputFiles() != first.inputFiles()
+
+
+def test_campaign_run_stores_every_stage(spark, data_dir, scratch):
+    from audience_engine.settings import ModelSettings
+    from audience_engine.workflow import run_campaign
+
+    out = os.path.join(scratch, "campaign")
+    stages = run_campaign(spark, os.path.join(data_dir, "odd"), out, model_settings=ModelSettings(trees=5, depth=3))
+    scoring = {r.acct for r in stages["scoring_population"].collect()}
+    scored = {r.acct for r in stages["scores"].collect()}
+    assert scored <= scoring and scored
+    ranked = stages["ranked"].collect()
+    assert sorted(r.rn for r in ranked) == list(range(1, len(ranked) + 1))
+    assert {r.acct for r in stages["contacts"].collect()} <= {r.acct for r in ranked}
+    assert stages["delivery"].count() <= stages["audience"].count()
+    for name in ("model", "contacts_tsv", "delivery_txt", "training_table_tsv"):
+        assert os.path.isdir(os.path.join(out, name))
