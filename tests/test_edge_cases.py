@@ -233,3 +233,16 @@ def test_custom_event_tag_specs(spark):
              tags.EventTag("search_7d", "wealth_search", 7)]
     got = sorted(tuple(r) for r in tags.event_tags(events, AS_OF, specs).collect())
     assert got == [("a", "login_30d"), ("a", "login_7d"), ("b", "login_30d"), ("b", "search_7d")]
+
+
+def test_treatments_on_hand_built_lists(spark):
+    contacts = spark.createDataFrame([(f"a{i}", i) for i in range(1, 7)], "acct string, idx bigint")
+    catalog = spark.createDataFrame(
+        [(f"a{i}", "tag_app_active") for i in (1, 2, 3, 4, 6)] + [(f"a{i}", "tag_high_assets") for i in (2, 3, 4, 5, 6)]
+        + [("a1", "tag_fund_plan"), ("a5", "tag_peak_holding"), ("a6", "tag_stock_click")], "acct string, tag string")
+    sends = table(spark, "sms_sends", [dict(raw_acct=" A2", task_id=S.FIRST_CAMPAIGN_TASK, status=0,
+                                            send_ts=ts(1), dt=d(1))])
+    best = audiences.treatment_all_tags(contacts, catalog, sends, k=2).collect()
+    assert sorted((r.acct, r.idx) for r in best) == [("a3", 3), ("a4", 4)]
+    any_tag = sorted(r.acct for r in audiences.treatment_any_tag(contacts, catalog, sends).collect())
+    assert any_tag == ["a1", "a5", "a6"]
