@@ -512,7 +512,8 @@ def labelled_table(spark, root, matrix: DataFrame | None = None) -> DataFrame:
 
 
 def _model_path(spark, root) -> str:
-    key = _hashlib.md5(f"{_os.path.abspath(root)}|{AS_OF}|{MODEL}".encode()).hexdigest()[:12]
+    inputs = _input_signature(root, FEATURE_INPUTS + ("bookings",))
+    key = _hashlib.md5(f"{inputs}|{MODEL}".encode()).hexdigest()[:12]
     return _os.path.join(_checkpoint_dir(spark), "models", f"propensity-{key}")
 
 

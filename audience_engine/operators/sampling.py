@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from audience_engine.functions.draws import uniform_draw
 from audience_engine.operators.ranking import rank_rows
 
-# Above this many rows an exact "first k" uses the distributed rank instead of
-# a driver-side ordered take.
-TAKE_ORDERED_LIMIT = 100_000
+# Up to this k an exact "first k" keeps each partition's first k rows and merges
+# them in one task (k rows per input partition); above it the distributed
+# range rank numbers the rows instead, so no task ever merges more.
+TAKE_ORDERED_LIMIT = 10_000
 
 
 def order_by_rank(audience: DataFrame, ranked: DataFrame, rank: str = "idx", key: str = "acct") -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from audience_engine.functions.dates import days_before, in_last_days, in_range
@@ -41,9 +41,10 @@ def category_share(profile: DataFrame, dims=("reg_user_type_cd", "user_lv_cd"))
     long = profile.select(F.explode(F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).cast("int").alias("code"))
                                               for d in dims])).alias("x")).select("x.*")
     counts = long.groupBy("dimension", "code").agg(F.count(F.lit(1)).alias("accounts"))
-    total = profile.count()
-    return counts.select("dimension", "code", "accounts",
-                         (F.col("accounts") / F.lit(float(total)) if total else F.lit(None)).cast("double").alias("share"))
+    # Each account has one code per dimension, so a dimension's counts sum to all accounts;
+    # the window runs over the few grouped rows, not over accounts.
+    total = F.sum("accounts").over(Window.partitionBy("dimension"))
+    return counts.select("dimension", "code", "accounts", (F.col("accounts") / total).cast("double").alias("share"))
 
 
 def tag_precision_recall(events: DataFrame, bookings: DataFrame, start, end, kind: str = "app_open") -> DataFrame:
