@@ -19,15 +19,21 @@ def project_columns(df: DataFrame, keep: Iterable[str] | None = None, drop: Iter
 
 
 def fill_defaults(df: DataFrame, defaults: dict, casts: dict | None = None) -> DataFrame:
-    """Per-column NULL defaults and casts as one ``select`` of ``coalesce``."""
+    """Per-column NULL defaults and casts as one ``select`` of ``coalesce``.
+
+    The projection is written as SQL text, one parse for the whole list,
+    which matters for wide feature tables.
+    """
+    from audience_engine.functions.predicates import sql_literal
+
     casts = casts or {}
-    out = []
+    exprs = []
     for c in df.columns:
-        col = F.coalesce(F.col(c), F.lit(defaults[c])) if c in defaults else F.col(c)
+        e = f"coalesce(`{c}`, {sql_literal(defaults[c])})" if c in defaults else f"`{c}`"
         if c in casts:
-            col = col.cast(casts[c])
-        out.append(col.alias(c))
-    return df.select(*out)
+            e = f"CAST({e} AS {casts[c]})"
+        exprs.append(f"{e} AS `{c}`")
+    return df.selectExpr(*exprs)
 
 
 def score_cutoff(scores: DataFrame, threshold: float, score: str = "prob1") -> DataFrame:

@@ -447,14 +447,16 @@ def short_horizon_block(profile: DataFrame, orders: DataFrame, installments: Dat
     return fill_defaults(block, {c: 0 for c in inst if c != "acct"}).drop(f"lines_{h}", f"ent_cnt_{h}")
 
 
-def long_horizon_block(orders: DataFrame, installments: DataFrame, recent: DataFrame,
+def long_horizon_block(orders: DataFrame, installments: DataFrame, recent: DataFrame | None = None,
                        h: int = LONG_HORIZON) -> DataFrame:
-    """The long horizon's order and instalment measures, restricted to the accounts of
-    ``recent`` (the short-horizon buyers); missing instalments are 0."""
+    """The long horizon's order and instalment measures, optionally restricted to the
+    accounts of ``recent`` (the short-horizon buyers); missing instalments are 0."""
     long_cols = [c for c in orders.columns if c == "acct" or c.endswith(f"_{h}")]
     inst = [c for c in installments.columns if c == "acct" or f"_{h}_" in c]
-    block = (orders.select(*long_cols).join(recent.select("acct"), "acct", "left_semi")
-             .join(installments.select(*inst), "acct", "left"))
+    block = orders.select(*long_cols)
+    if recent is not None:
+        block = block.join(recent.select("acct"), "acct", "left_semi")
+    block = block.join(installments.select(*inst), "acct", "left")
     return fill_defaults(block, {c: 0 for c in inst if c != "acct"}).drop(f"lines_{h}", f"ent_cnt_{h}")
 
 
@@ -475,7 +477,8 @@ def feature_matrix(profiles: DataFrame, lines: DataFrame, luxury: DataFrame, pay
     orders = order_features(prepared, as_of, HORIZONS, SEGMENTS)
     inst = installment_features(payments, as_of)
     short = short_horizon_block(profile, orders, inst)
-    long_block = long_horizon_block(orders, inst, short)
+    # The left join from the short block already keeps only its accounts.
+    long_block = long_horizon_block(orders, inst)
     matrix = short.join(long_block, "acct", "left")
     if goods_levels is not None:
         matrix = matrix.join(goods_levels, "acct", "left")
