@@ -387,6 +387,11 @@ def window_conversions(spark, root) -> DataFrame:
     return measurement.window_conversions(t.sms_sends, t.bookings)
 
 
+def campaign_daily_funnel(spark, root) -> DataFrame:
+    t = _t(spark, root)
+    return measurement.campaign_daily_funnel(t.sms_sends, t.sms_clicks, t.bookings)
+
+
 def campaign_funnel(spark, root) -> DataFrame:
     t = _t(spark, root)
     return measurement.campaign_funnel(t.sms_sends, t.sms_clicks, t.bookings)

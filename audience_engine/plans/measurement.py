@@ -226,6 +226,39 @@ def funnel_counts(per: DataFrame) -> DataFrame:
                       _ratio(F.col("booked"), F.col("clicked")).alias("book_rate"))
 
 
+def campaign_daily_funnel(sends: DataFrame, clicks: DataFrame, bookings: DataFrame, campaigns=CAMPAIGNS) -> DataFrame:
+    """The funnel per campaign and actual send day.
+
+    Late and retried sends land on later days; each (campaign, send day) group
+    counts the accounts sent that day and follows them into clicks of the same
+    campaign and bookings within three days of that day.
+    """
+    ids = [c.task_id for c in campaigns]
+    per_day = (with_account(sends.where(F.col("task_id").isin(ids)))
+               .groupBy("task_id", F.col("dt").alias("send_day"), "acct")
+               .agg(F.max(F.when(F.col("status") == 1, 1).otherwise(0)).alias("delivered")))
+    clicked = (with_account(clicks.where(F.col("task_id").isin(ids)))
+               .select(F.col("acct").alias("c_acct"), F.col("task_id").alias("c_task"),
+                       F.to_date("click_ts").alias("click_day")).distinct())
+    flags = (per_day.join(clicked, (F.col("acct") == F.col("c_acct")) & (F.col("task_id") == F.col("c_task"))
+                          & _within("click_day"), "left_semi")
+             .select("task_id", "send_day", "acct").withColumn("clicked", F.lit(1)))
+    b = readable_bookings(bookings).select(F.col("acct").alias("b_acct"), "booked_day").distinct()
+    booked = (per_day.join(b, (F.col("acct") == F.col("b_acct")) & _within("booked_day"), "left_semi")
+              .select("task_id", "send_day", "acct").withColumn("booked", F.lit(1)))
+    per = (per_day.join(flags, ["task_id", "send_day", "acct"], "left")
+           .join(booked, ["task_id", "send_day", "acct"], "left"))
+    d = F.col("delivered") == 1
+    c = d & (F.col("clicked") == 1)
+    bk = c & (F.col("booked") == 1)
+    agg = per.groupBy("task_id", "send_day").agg(
+        F.count(F.lit(1)).alias("targeted"), F.count(F.when(d, 1)).alias("delivered"),
+        F.count(F.when(c, 1)).alias("clicked"), F.count(F.when(bk, 1)).alias("booked"))
+    return agg.select("task_id", "send_day", "targeted", "delivered", "clicked", "booked",
+                      _ratio(F.col("clicked"), F.col("delivered")).alias("click_rate"),
+                      _ratio(F.col("booked"), F.col("clicked")).alias("book_rate"))
+
+
 # --------------------------------------------------------------------------- oracle SQL
 
 def _campaign_values(campaigns=CAMPAIGNS) -> str:
@@ -302,3 +335,28 @@ SELECT task_id, CAST(targeted AS BIGINT) targeted, CAST(delivered AS BIGINT) del
   CASE WHEN clicked > 0 THEN booked / clicked END AS book_rate
 FROM g
 """
+
+CAMPAIGN_DAILY_FUNNEL_SQL = f"""WITH {_bk()},
+r AS (
+  SELECT task_id, dt AS d, lower(trim(raw_acct, ' ')) AS acct, max(CASE WHEN status = 1 THEN 1 ELSE 0 END) AS delivered
+  FROM sms_sends WHERE task_id IN ({', '.join(str(c.task_id) for c in CAMPAIGNS)})
+    AND length(lower(trim(raw_acct, ' '))) > 0 GROUP BY 1, 2, 3
+),
+ck AS (SELECT DISTINCT lower(trim(raw_acct, ' ')) AS acct, task_id, CAST(click_ts AS DATE) AS cd FROM sms_clicks),
+f AS (
+  SELECT r.task_id, r.d, r.delivered,
+    EXISTS (SELECT 1 FROM ck WHERE ck.acct = r.acct AND ck.task_id = r.task_id AND ck.cd BETWEEN r.d AND r.d + 2) AS clicked,
+    EXISTS (SELECT 1 FROM b WHERE b.acct = r.acct AND b.booked_day BETWEEN r.d AND r.d + 2) AS booked
+  FROM r
+), g AS (
+  SELECT task_id, d, count(*) AS targeted, count(*) FILTER (WHERE delivered = 1) AS delivered,
+    count(*) FILTER (WHERE delivered = 1 AND clicked) AS clicked,
+    count(*) FILTER (WHERE delivered = 1 AND clicked AND booked) AS booked
+  FROM f GROUP BY task_id, d
+)
+SELECT task_id, d AS send_day, CAST(targeted AS BIGINT) targeted, CAST(delivered AS BIGINT) delivered,
+  CAST(clicked AS BIGINT) clicked, CAST(booked AS BIGINT) booked,
+  CASE WHEN delivered > 0 THEN clicked / delivered END AS click_rate,
+  CASE WHEN clicked > 0 THEN booked / clicked END AS book_rate
+FROM g
+"""

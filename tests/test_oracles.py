@@ -52,6 +52,7 @@ CASES = {
     "repeat_conversions": (jobs.repeat_conversions, measurement.REPEAT_CONVERSIONS_SQL),
     "window_conversions": (jobs.window_conversions, measurement.WINDOW_CONVERSIONS_SQL),
     "campaign_funnel": (jobs.campaign_funnel, measurement.CAMPAIGN_FUNNEL_SQL),
+    "campaign_daily_funnel": (jobs.campaign_daily_funnel, measurement.CAMPAIGN_DAILY_FUNNEL_SQL),
     "streaming_campaign_funnel": (jobs.streaming_campaign_funnel, measurement.CAMPAIGN_FUNNEL_SQL),
     "key_spelling_audit": (jobs.key_spelling_audit, analysis.KEY_SPELLING_AUDIT_SQL),
     "active_weeks": (jobs.active_weeks, analysis.ACTIVE_WEEKS_SQL),
