@@ -59,7 +59,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
         configured = tempfile.mkdtemp(prefix="audience-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", configured)
+        try:
+            spark.conf.set("spark.checkpoint.dir", configured)
+        except Exception:
+            pass  # a core setting may be read-only at run time; the context setting below suffices
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
