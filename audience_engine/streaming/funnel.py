@@ -66,6 +66,30 @@ def merge_flags(events: DataFrame) -> DataFrame:
                                                     ("targeted", "delivered", "clicked", "booked")])
 
 
+def _close_ts(campaigns, lateness_days: int) -> F.Column:
+    """Each campaign's close time: the end of its attribution window plus the allowed lateness."""
+    import datetime as _dt
+    expr = None
+    for c in campaigns:
+        close = _dt.datetime.combine(c.send_day + _dt.timedelta(days=ATTRIBUTION_DAYS + lateness_days), _dt.time())
+        cond = F.col("task_id") == c.task_id
+        expr = F.when(cond, F.lit(close)) if expr is None else expr.when(cond, F.lit(close))
+    return expr.cast("timestamp")
+
+
+def merge_flags_with_close(events: DataFrame, campaigns, lateness_days: int) -> DataFrame:
+    """Streaming merge whose state for a campaign is dropped once the watermark passes its close.
+
+    The close time is both the event-time column and a grouping key, so the
+    state store evicts a campaign's groups when rows of a later campaign move
+    the watermark past it. Rows for a closed campaign are ignored.
+    """
+    closing = events.withColumn("close_ts", _close_ts(campaigns, lateness_days)).withWatermark("close_ts", "0 seconds")
+    return (closing.groupBy("task_id", "acct", "close_ts")
+            .agg(*[F.max(x).alias(x) for x in ("targeted", "delivered", "clicked", "booked")])
+            .drop("close_ts"))
+
+
 def funnel_from_flags(flags: DataFrame) -> DataFrame:
     """Funnel counts over the accounts that were sent each campaign."""
     return funnel_counts(merge_flags(flags).where(F.col("targeted") == 1))
@@ -103,7 +127,8 @@ def _current_flags(spark: SparkSession, flags_path: str, compact_path: str, upto
 
 
 def run_streaming_funnel(spark: SparkSession, root: str, base: str, campaigns=CAMPAIGNS,
-                         available_now: bool = True, compact_every: int = COMPACT_EVERY) -> DataFrame:
+                         available_now: bool = True, compact_every: int = COMPACT_EVERY,
+                         close_after_days: int | None = None) -> DataFrame:
     """Run (or resume) the streaming funnel; returns the funnel table when the input is drained.
 
     ``base`` holds the checkpoint, the stored flag deltas, their periodic
@@ -111,6 +136,11 @@ def run_streaming_funnel(spark: SparkSession, root: str, base: str, campaigns=CA
     resumes from the checkpoint. Every ``compact_every`` batches the flags are
     merged into a new compaction version, so each batch reads one compaction
     and at most ``compact_every`` deltas. Older files are left in place.
+
+    With ``close_after_days`` set, a campaign's state is evicted once the
+    stream has moved that many days past its attribution window (see
+    :func:`merge_flags_with_close`); without it, state is kept for every
+    (campaign, account) seen, and late rows always count.
     """
     flags_path = os.path.join(base, "flags")
     compact_path = os.path.join(base, "compacted")
@@ -127,7 +157,9 @@ def run_streaming_funnel(spark: SparkSession, root: str, base: str, campaigns=CA
             flags = session.read.parquet(os.path.join(compact_path, f"v={batch_id}"))
         funnel_from_flags(flags).write.mode("overwrite").parquet(funnel_path)
 
-    writer = (merge_flags(events).writeStream.outputMode("update").foreachBatch(write_batch)
+    merged = (merge_flags(events) if close_after_days is None
+              else merge_flags_with_close(events, campaigns, close_after_days))
+    writer = (merged.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", os.path.join(base, "checkpoint")))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     query = writer.start()

@@ -139,3 +139,12 @@ def test_campaign_run_stores_every_stage(spark, data_dir, scratch):
     assert stages["delivery"].count() <= stages["audience"].count()
     for name in ("model", "contacts_tsv", "delivery_txt", "training_table_tsv"):
         assert os.path.isdir(os.path.join(out, name))
+
+
+def test_streaming_funnel_with_campaign_close(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "odd")
+    got = sorted(tuple(r) for r in run_streaming_funnel(spark, root, os.path.join(scratch, "closing"),
+                                                        close_after_days=7).collect())
+    t = Tables(spark, root)
+    batch = sorted(tuple(r) for r in measurement.campaign_funnel(t.sms_sends, t.sms_clicks, t.bookings).collect())
+    assert got == batch
