@@ -31,14 +31,13 @@ def _booked_accounts(truth: DataFrame) -> DataFrame:
     return truth.select("acct").distinct().withColumn("booked", F.lit(1))
 
 
-def _stack(df: DataFrame, key_name: str, key_type: str, rows: list[tuple]) -> DataFrame:
-    """Turn one wide row into one row per key: ``rows`` = [(key_literal, col_a, col_b, ...)]."""
+def _stack(df: DataFrame, key_type: str, rows: list[tuple]) -> DataFrame:
+    """Turn one wide row into one row per key: ``rows`` = [(key, size_column, bookers_column)]."""
     exprs = []
     for key, *cols in rows:
-        lit = f"CAST({key!r} AS {key_type})" if isinstance(key, str) else f"CAST({key} AS {key_type})"
+        lit = f"CAST({key!r} AS {key_type})"
         exprs.append(", ".join([lit, *cols]))
-    width = 1 + len(rows[0]) - 1
-    return df.selectExpr(f"stack({len(rows)}, {', '.join(exprs)})"), width
+    return df.selectExpr(f"stack({len(rows)}, {', '.join(exprs)})")
 
 
 def bucket_response(ranked: DataFrame) -> DataFrame:
@@ -72,7 +71,7 @@ def tag_backtest(contacts: DataFrame, catalog: DataFrame, truth: DataFrame, name
         F.coalesce(F.sum(n), F.lit(0)).alias(f"s_{n}"),
         F.coalesce(F.sum(F.when(F.col("booked") == 1, F.col(n))), F.lit(0)).alias(f"b_{n}"))])
     rows = [(n, f"CAST(s_{n} AS BIGINT)", f"CAST(b_{n} AS BIGINT)") for n in names]
-    stacked, _ = _stack(sums, "tag", "STRING", rows)
+    stacked = _stack(sums, "STRING", rows)
     return stacked.toDF("tag", "size", "bookers")
 
 
@@ -86,7 +85,7 @@ def threshold_backtest(contacts: DataFrame, values: DataFrame, truth: DataFrame,
         above = F.col(value) > F.lit(float(t))
         aggs += [F.count(F.when(above, 1)).alias(f"s{i}"), F.count(F.when(above & (F.col("booked") == 1), 1)).alias(f"b{i}")]
     rows = [(float(t), f"s{i}", f"b{i}") for i, t in enumerate(thresholds)]
-    stacked, _ = _stack(listed.agg(*aggs), "threshold", "DOUBLE", rows)
+    stacked = _stack(listed.agg(*aggs), "DOUBLE", rows)
     return stacked.toDF("threshold", "size", "bookers")
 
 
@@ -103,7 +102,7 @@ def audience_backtest(arms: dict[str, DataFrame], truth: DataFrame) -> DataFrame
         aggs += [F.count(F.when(F.col("arm") == n, 1)).alias(f"s{i}"),
                  F.count(F.when((F.col("arm") == n) & (F.col("booked") == 1), 1)).alias(f"b{i}")]
     rows = [(n, f"s{i}", f"b{i}") for i, n in enumerate(names)]
-    stacked, _ = _stack(joined.agg(*aggs), "arm", "STRING", rows)
+    stacked = _stack(joined.agg(*aggs), "STRING", rows)
     return stacked.toDF("arm", "size", "bookers")
 
 
