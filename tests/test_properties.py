@@ -98,3 +98,10 @@ def test_wide_segment_features_agree_with_long_price_stats(spark, data_dir):
             assert (got is None and value is None) or abs(got - value) < 1e-6
         checked += 1
     assert checked > 0
+
+
+def test_feature_matrix_has_no_nulls_and_one_row_per_account(spark, data_dir):
+    matrix = jobs.feature_matrix(spark, os.path.join(data_dir, "odd"))
+    nulls = matrix.selectExpr(*[f"count_if(`{c}` IS NULL) AS `{c}`" for c in matrix.columns]).first()
+    assert all(v == 0 for v in nulls.asDict().values())
+    assert matrix.count() == matrix.select("acct").distinct().count() > 0
