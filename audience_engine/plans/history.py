@@ -1,15 +1,17 @@
 """Persistent send history per account and campaign.
 
 The history is a Parquet table partitioned by ``task_id``. Merging a campaign
-recomputes that campaign's summary from all of its send rows and replaces the
-campaign's partition with dynamic partition overwrite, so the (acct, task_id)
-rows are upserted as a unit: merging a campaign twice, merging campaigns in
-any order, or rerunning a merge that stopped half way all leave the same table
-as one merge of every campaign.
+recomputes that campaign's summary from all of its send rows and upserts it by
+(acct, task_id) into the campaign's partition, swapped in with dynamic
+partition overwrite: merging a campaign twice, merging campaigns in any
+order, or rerunning a merge that stopped half way all leave the same table as
+one merge of every campaign.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,10 +27,35 @@ def send_summary(sends: DataFrame) -> DataFrame:
         F.max(F.when(F.col("status") == 1, 1).otherwise(0)).cast("int").alias("delivered"))
 
 
+def _existing(spark: SparkSession, history_path: str, task_id: int) -> DataFrame | None:
+    try:
+        old = spark.read.parquet(history_path)
+    except Exception:
+        return None
+    return old.where(F.col("task_id") == task_id)
+
+
 def merge_campaign(history_path: str, sends: DataFrame, task_id: int) -> None:
-    """Upsert one campaign's rows into the history table."""
-    summary = send_summary(sends.where(F.col("task_id") == task_id))
-    (summary.select("acct", "first_send_ts", "sends", "delivered", "task_id")
+    """Upsert one campaign's rows into the history table, keyed by (acct, task_id).
+
+    Rows whose key arrives are replaced by the fresh summary; the partition's
+    other rows stay. The merged partition is staged under a folder Spark
+    skips when reading the table (a leading underscore), then swapped in with
+    dynamic partition overwrite, because a partition cannot be overwritten
+    while it is being read.
+    """
+    spark = sends.sparkSession
+    summary = send_summary(sends.where(F.col("task_id") == task_id)).select(
+        "acct", "first_send_ts", "sends", "delivered", "task_id")
+    old = _existing(spark, history_path, task_id)
+    merged = summary
+    if old is not None:
+        kept = old.select("acct", "first_send_ts", "sends", "delivered", F.col("task_id").cast("bigint"))
+        merged = kept.join(summary.select("acct"), "acct", "left_anti").unionByName(summary)
+    staging = f"{history_path}/_staging/task={task_id}-{uuid.uuid4().hex[:12]}"
+    merged.write.mode("overwrite").parquet(staging)
+    (spark.read.parquet(staging).select("acct", "first_send_ts", "sends", "delivered",
+                                        F.lit(task_id).cast("bigint").alias("task_id"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("task_id").parquet(history_path))
 

@@ -148,3 +148,17 @@ def test_streaming_funnel_with_campaign_close(spark, data_dir, scratch):
     t = Tables(spark, root)
     batch = sorted(tuple(r) for r in measurement.campaign_funnel(t.sms_sends, t.sms_clicks, t.bookings).collect())
     assert got == batch
+
+
+def test_history_upsert_replaces_only_arriving_keys(spark, scratch):
+    import datetime as dt
+
+    rows = [dict(raw_acct=a, task_id=7, status=s, send_ts=dt.datetime(2026, 7, 6, h), dt=dt.date(2026, 7, 6))
+            for a, s, h in [("a", 0, 9), ("a", 1, 10), ("b", 0, 9)]]
+    path = os.path.join(scratch, "hist")
+    history.merge_campaign(path, table(spark, "sms_sends", rows), 7)
+    later = table(spark, "sms_sends", [dict(raw_acct="B", task_id=7, status=1,
+                                            send_ts=dt.datetime(2026, 7, 7, 8), dt=dt.date(2026, 7, 7))])
+    history.merge_campaign(path, later, 7)
+    got = {r.acct: (r.sends, r.delivered) for r in history.read_history(spark, path).collect()}
+    assert got == {"a": (2, 1), "b": (1, 1)}
