@@ -27,52 +27,52 @@ def send_summary(sends: DataFrame) -> DataFrame:
         F.max(F.when(F.col("status") == 1, 1).otherwise(0)).cast("int").alias("delivered"))
 
 
-def _existing(spark: SparkSession, history_path: str, task_id: int) -> DataFrame | None:
+def _existing(spark: SparkSession, history_path: str) -> DataFrame | None:
     try:
-        old = spark.read.parquet(history_path)
+        return spark.read.parquet(history_path)
     except Exception:
         return None
-    return old.where(F.col("task_id") == task_id)
 
 
-def merge_campaign(history_path: str, sends: DataFrame, task_id: int) -> None:
-    """Upsert one campaign's rows into the history table, keyed by (acct, task_id).
+def merge_campaigns(history_path: str, sends: DataFrame, task_ids=None) -> None:
+    """Upsert the listed campaigns (all when ``task_ids`` is None) into the history table,
+    keyed by (acct, task_id), in one pass.
 
-    Rows whose key arrives are replaced by the fresh summary; the partition's
-    other rows stay. The merged partition is staged under a folder Spark
-    skips when reading the table (a leading underscore), then swapped in with
-    dynamic partition overwrite, because a partition cannot be overwritten
-    while it is being read.
+    Rows whose key arrives are replaced by the fresh summary; the touched
+    partitions' other rows stay, and untouched partitions are not rewritten.
+    The merged partitions are staged under a folder Spark skips when reading
+    the table (a leading underscore), then swapped in with dynamic partition
+    overwrite, because a partition cannot be overwritten while it is read.
     """
     spark = sends.sparkSession
-    summary = send_summary(sends.where(F.col("task_id") == task_id)).select(
-        "acct", "first_send_ts", "sends", "delivered", "task_id")
-    old = _existing(spark, history_path, task_id)
+    rows = sends if task_ids is None else sends.where(F.col("task_id").isin(list(task_ids)))
+    summary = send_summary(rows).select("acct", "first_send_ts", "sends", "delivered",
+                                        F.col("task_id").cast("bigint").alias("task_id"))
     merged = summary
+    old = _existing(spark, history_path)
     if old is not None:
-        kept = old.select("acct", "first_send_ts", "sends", "delivered", F.col("task_id").cast("bigint"))
-        merged = kept.join(summary.select("acct"), "acct", "left_anti").unionByName(summary)
-    staging = f"{history_path}/_staging/task={task_id}-{uuid.uuid4().hex[:12]}"
-    merged.write.mode("overwrite").parquet(staging)
-    (spark.read.parquet(staging).select("acct", "first_send_ts", "sends", "delivered",
-                                        F.lit(task_id).cast("bigint").alias("task_id"))
+        touched = old.select("acct", "first_send_ts", "sends", "delivered", F.col("task_id").cast("bigint")) \
+            .join(summary.select("task_id").distinct(), "task_id", "left_semi")
+        merged = (touched.join(summary.select("acct", "task_id"), ["acct", "task_id"], "left_anti")
+                  .unionByName(summary))
+    staging = f"{history_path}/_staging/{uuid.uuid4().hex}"
+    merged.write.mode("overwrite").partitionBy("task_id").parquet(staging)
+    (spark.read.parquet(staging).select("acct", "first_send_ts", "sends", "delivered", "task_id")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("task_id").parquet(history_path))
 
 
+def merge_campaign(history_path: str, sends: DataFrame, task_id: int) -> None:
+    """Upsert one campaign's rows into the history table."""
+    merge_campaigns(history_path, sends, [task_id])
+
+
 def read_history(spark: SparkSession, history_path: str) -> DataFrame:
     return spark.read.parquet(history_path).select("acct", F.col("task_id").cast("bigint"), "first_send_ts",
                                                    "sends", "delivered")
 
 
 def merge_all(spark: SparkSession, history_path: str, sends: DataFrame, task_ids=None) -> DataFrame:
-    """Merge every campaign (or the given ones) one at a time.
-
-    The campaign ids are the only values brought to the driver.
-    """
-    if task_ids is None:
-        task_ids = [r["task_id"] for r in sends.where(F.col("task_id").isNotNull())
-                    .select("task_id").distinct().collect()]
-    for t in sorted(task_ids):
-        merge_campaign(history_path, sends, t)
+    """Merge every campaign (or the given ones) and return the history table."""
+    merge_campaigns(history_path, sends, task_ids)
     return read_history(spark, history_path)
