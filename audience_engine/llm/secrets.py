@@ -1,0 +1,124 @@
+"""Credentials inside documents.
+
+Three patterns find what looks like a secret by its form: values assigned to
+names such as ``password``, access key ids, and long hexadecimal strings. For
+strings without such a form there are two character models, of random strings
+and of ordinary identifiers, each giving the probability of a character after
+another one. A string counts as random if its log-likelihood ratio is high.
+
+The models learn from labelled samples: by default, what the patterns find in
+the documents against the ordinary words beside it.
+
+Everything runs as Spark SQL. Places are counted in code points.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from audience_engine.llm.tables import read
+
+# Name, pattern, and what a match must have besides. Matches are taken from the left and never overlap.
+PATTERNS = {
+    "assign": (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+               r"""(?i)^[a-z_]+["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]{6,}$"""),
+    "access": (r"AKIA[A-Z0-9]{16,}", ""),
+    "hex": (r"[0-9a-f]{24,}", ""),
+}
+RANDOM = "random"
+KINDS = (*PATTERNS, RANDOM)
+# Strings that the character models judge.
+STRING = r"[A-Za-z0-9+/_=-]{20,}"
+# Mean log-likelihood ratio of a character, from which a string counts as random.
+LEAST_RATIO = 0.5
+# Documents that the default samples come from, about.
+SAMPLE_DOCUMENTS = 20_000
+
+
+def _spans(text: str, kind: str, pattern: str, wanted: str) -> str:
+    """SQL for the ``(start, kind, stop, value)`` of all matches of ``pattern`` that also match ``wanted``."""
+    pattern, wanted = (p.replace("\\", "\\\\").replace("'", "\\'") for p in (pattern, wanted))
+    k = KINDS.index(kind)
+    return f"""if({text} rlike '{pattern}', filter(aggregate(
+        zip_with(split({text}, '{pattern}'), regexp_extract_all({text}, '{pattern}', 0), (gap, m) -> (gap, m)),
+        (0 as stop, cast(array() as array<struct<start: int, kind: int, stop: int, value: string>>) as found),
+        (a, x) -> if(x.m is null, a, struct(a.stop + length(x.gap) + length(x.m) as stop, concat(a.found, array(
+            struct(a.stop + length(x.gap) as start, {k} as kind, a.stop + length(x.gap) + length(x.m) as stop,
+                   x.m as value))) as found)),
+        a -> a.found), f -> f.value rlike '{wanted}'),
+        cast(array() as array<struct<start: int, kind: int, stop: int, value: string>>))"""
+
+
+def pattern_spans(text: str = "text") -> Column:
+    """Places that the patterns find in a text column, as an array of ``(start, kind, stop, value)``."""
+    return F.expr(f"concat({', '.join(_spans(text, k, p, w) for k, (p, w) in PATTERNS.items())})")
+
+
+def labelled_strings(docs: DataFrame, most: int = SAMPLE_DOCUMENTS) -> DataFrame:
+    """``value, secret``: pattern matches and ordinary words in about ``most`` of the documents, drawn by their id."""
+    share = min(1.0, most / max(1, docs.count()))
+    drawn = docs.where(F.pmod(F.xxhash64(F.lit("secrets"), "doc_id"), F.lit(1 << 30)) < share * (1 << 30))
+    found = drawn.where("text is not null").select(
+        F.explode(pattern_spans()).alias("s")).select(
+        F.regexp_extract("s.value", "[A-Za-z0-9+/_=-]+$", 0).alias("value"), F.lit(True).alias("secret"))
+    words = drawn.select(F.explode(F.split("text", r"\s+")).alias("value")).where(
+        "value rlike '^[A-Za-z_-]{8,}$'").select("value", F.lit(False).alias("secret"))
+    return found.unionByName(words)
+
+
+def character_ratios(samples: DataFrame) -> list[float]:
+    """Log-likelihood ratio of each ASCII character after each other one, from ``(value, secret)`` rows.
+
+    Every pair of characters counts once more than it was seen, so that unseen
+    ones stay possible. With no samples every ratio is zero.
+    """
+    pairs = samples.select("secret", F.expr("""inline(transform(sequence(1, greatest(1, length(value) - 1)), i ->
+        (ascii(substr(value, i, 1)) as a, ascii(substr(value, i + 1, 1)) as b)))"""))
+    seen = {(r["secret"], r["a"], r["b"]): r["count"] for r in
+            pairs.where("a between 1 and 127 and b between 1 and 127").groupBy("secret", "a", "b").count().collect()}
+    chars = [c for c in range(128) if chr(c).isalnum() or chr(c) in "+/_=-"]
+    ratios = [0.0] * (128 * 128)
+    for a in chars:
+        total = [sum(seen.get((s, a, b), 0) + 1 for b in chars) for s in (False, True)]
+        for b in chars:
+            ratios[a * 128 + b] = (math.log((seen.get((True, a, b), 0) + 1) / total[True])
+                                   - math.log((seen.get((False, a, b), 0) + 1) / total[False]))
+    return ratios
+
+
+def find_secrets(docs: DataFrame, ratios: list[float]) -> DataFrame:
+    """``doc_id, spans`` for each row of ``docs`` (``doc_id``, ``text``; other columns are ignored).
+
+    ``spans`` is an array of ``(start, kind, stop, value)`` in the order of
+    ``start``, then of ``KINDS``. A random string is left out where a pattern
+    has found something already. NULL and empty texts have none.
+    """
+    table = ",".join(f"{r:.4f}" for r in ratios)
+    strings = _spans("text", RANDOM, STRING, "[A-Za-z]")
+    score = """aggregate(sequence(1, length(f.value) - 1), 0D, (sum, i) -> sum + ratios[
+        ascii(substr(f.value, i, 1)) * 128 + ascii(substr(f.value, i + 1, 1))]) / (length(f.value) - 1)"""
+    known = F.lit(table).alias("t")
+    return (docs.select(F.col("doc_id").cast("bigint"), F.coalesce(F.col("text").cast("string"), F.lit(""))
+                        .alias("text"))
+            .select("doc_id", pattern_spans().alias("found"), F.expr(strings).alias("strings"),
+                    F.split(known, ",").cast("array<double>").alias("ratios"))
+            .select("doc_id", F.expr(f"""array_sort(concat(found, filter(strings, f -> {score} >= {LEAST_RATIO}
+                and not exists(found, b -> b.start < f.stop and f.start < b.stop))))""").alias("spans")))
+
+
+def _joined(spans: str) -> str:
+    names = ", ".join(f"'{k}'" for k in KINDS)
+    return f"array_join(transform({spans}, s -> concat_ws(':', array({names})[s.kind], s.start, s.stop)), ',')"
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Number and places of the secrets in each stored document, with a checksum of those that the patterns find."""
+    docs = read(spark, root, "documents", "doc_id", "text")
+    counts = [F.expr(f"bigint(size(filter(spans, s -> s.kind = {KINDS.index(k)})))").alias(f"n_{k}") for k in PATTERNS]
+    return find_secrets(docs, character_ratios(labelled_strings(docs))).select(
+        "doc_id", *counts,
+        F.expr(f"sha2({_joined(f'filter(spans, s -> s.kind < {len(PATTERNS)})')}, 256)").alias("base_sha256"),
+        F.expr(_joined("spans")).alias("spans"))
