@@ -23,7 +23,7 @@ from audience_engine.llm.vocabulary import KEPT_LENGTH, Noting, vocabulary_file
 from audience_engine.llm.workers import share
 
 TOKEN_LIMIT = 2048
-KEPT_COUNTS = 1_000_000
+KEPT_COUNTS = 800_000
 
 
 def merged_length(symbols: list[str], ranks: dict[tuple[str, str], int]) -> int:
