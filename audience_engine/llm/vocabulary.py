@@ -15,7 +15,7 @@ import re
 import numpy as np
 
 # Distinct pieces that one Python worker keeps: about 200 bytes each.
-KEPT_PIECES = 600_000
+KEPT_PIECES = 1_200_000
 # Longer pieces are rarely met again and are not kept.
 KEPT_LENGTH = 64
 
