@@ -106,11 +106,14 @@ def holdout_truth(spark, root) -> DataFrame:
 
 def scoring_population(spark, root) -> DataFrame:
     t = _t(spark, root)
-    return pop.scoring_population(eligible_population(spark, root), t.bookings)
+    return _save_table(pop.scoring_population(eligible_population(spark, root), t.bookings),
+                       _work_path(spark, "scoring-population"))
 
 
 def training_set(spark, root) -> DataFrame:
-    return pop.training_set(eligible_population(spark, root), _t(spark, root).bookings)
+    """Labelled accounts, stored as a table."""
+    return _save_table(pop.training_set(eligible_population(spark, root), _t(spark, root).bookings),
+                       _work_path(spark, "training-set"))
 
 
 # --------------------------------------------------------------------------- tags
@@ -181,6 +184,23 @@ def tag_login_high_assets(spark, root) -> DataFrame:
     return tags.tag_login_high_assets(_t(spark, root).finance_events, AS_OF)
 
 
+def tag_login_recent(spark, root) -> DataFrame:
+    return tags.tag_login_recent(_t(spark, root).finance_events, AS_OF)
+
+
+def tag_login_peak_holding(spark, root) -> DataFrame:
+    t = _t(spark, root)
+    return tags.tag_login_peak_holding(t.finance_events, t.holdings, AS_OF)
+
+
+def tag_search_high_assets(spark, root) -> DataFrame:
+    return tags.tag_search_high_assets(_t(spark, root).finance_events, AS_OF)
+
+
+def tag_cash_trades(spark, root) -> DataFrame:
+    return tags.tag_cash_trades(_t(spark, root).fin_trades, AS_OF)
+
+
 def tag_cash_contributor(spark, root) -> DataFrame:
     t = _t(spark, root)
     return tags.tag_cash_contributor(t.fin_trades, t.finance_events, AS_OF)
@@ -519,7 +539,7 @@ def labelled_table(spark, root, matrix: DataFrame | None = None) -> DataFrame:
 def _model_path(spark, root) -> str:
     inputs = _input_signature(root, FEATURE_INPUTS + ("bookings",))
     key = _hashlib.md5(f"{inputs}|{MODEL}".encode()).hexdigest()[:12]
-    return _os.path.join(_checkpoint_dir(spark), "models", f"propensity-{key}")
+    return _work_path(spark, f"propensity-{key}", unique=False)
 
 
 def _fit_and_save(spark, root):
@@ -601,7 +621,9 @@ def sent_history_merge(spark, root) -> DataFrame:
 
 
 def streaming_campaign_funnel(spark, root) -> DataFrame:
-    return _run_streaming_funnel(spark, root, _work_path(spark, "streaming-funnel"))
+    """Resumes where the last call over the same folder ended, also one of an earlier application."""
+    source = _hashlib.md5(_os.path.abspath(root).encode() if _local_path(root) else root.encode()).hexdigest()[:12]
+    return _run_streaming_funnel(spark, root, _work_path(spark, f"streaming-funnel-{source}", unique=False))
 
 
 # --------------------------------------------------------------------------- oracle SQL

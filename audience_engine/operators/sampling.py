@@ -12,11 +12,6 @@ from pyspark.sql import functions as F
 from audience_engine.functions.draws import uniform_draw
 from audience_engine.operators.ranking import rank_rows
 
-# Up to this k an exact "first k" keeps each partition's first k rows and merges
-# them in one task (k rows per input partition); above it the distributed
-# range rank numbers the rows instead, so no task ever merges more.
-TAKE_ORDERED_LIMIT = 10_000
-
 
 def order_by_rank(audience: DataFrame, ranked: DataFrame, rank: str = "idx", key: str = "acct") -> DataFrame:
     """Attach the model rank to an audience; sort only at the sink."""
@@ -24,9 +19,7 @@ def order_by_rank(audience: DataFrame, ranked: DataFrame, rank: str = "idx", key
 
 
 def top_k(df: DataFrame, k: int, by: str = "idx", key: str = "acct") -> DataFrame:
-    """The ``k`` rows with the smallest ``by``."""
-    if k <= TAKE_ORDERED_LIMIT:
-        return df.orderBy(F.col(by).asc(), F.col(key).asc()).limit(k)
+    """The ``k`` rows with the smallest ``by``, ranked in parallel so that no task merges them."""
     return rank_rows(df, [F.col(by).asc(), F.col(key).asc()], "_k").where(F.col("_k") <= k).drop("_k")
 
 

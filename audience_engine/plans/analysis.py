@@ -161,7 +161,7 @@ def key_audit(name: str, df: DataFrame) -> DataFrame:
     per_spelling = df.groupBy("raw_acct").agg(F.count(F.lit(1)).alias("n"))
     blank = blank_key("raw_acct")
     return per_spelling.agg(
-        F.sum("n").cast("bigint").alias("rows"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
         F.coalesce(F.sum(F.when(blank, F.col("n"))), F.lit(0)).cast("bigint").alias("blank_keys"),
         F.count_distinct(F.when(~blank, normalize_account("raw_acct"))).alias("accounts"),
         F.count(F.when(~blank, 1)).alias("spellings"),

@@ -41,10 +41,12 @@ def _stack(df: DataFrame, key_type: str, rows: list[tuple]) -> DataFrame:
 
 
 def bucket_response(ranked: DataFrame) -> DataFrame:
-    """Site visitors in total (``group_no`` NULL) and per score quintile."""
-    return (ranked.rollup("group_no")
-            .agg(F.count(F.lit(1)).alias("accounts"), F.count(F.when(F.col("is_visitor") == 1, 1)).alias("visitors"))
-            .select(F.col("group_no").cast("int"), "accounts", "visitors"))
+    """Site visitors in total (``group_no`` NULL, also for an empty list) and per score quintile."""
+    groups = (ranked.groupBy(F.col("group_no").cast("int"))
+              .agg(F.count(F.lit(1)).alias("accounts"), F.count(F.when(F.col("is_visitor") == 1, 1)).alias("visitors"))
+              .toDF("group_no", "accounts", "visitors"))
+    total = groups.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("accounts", "visitors")])
+    return groups.unionByName(total.withColumn("group_no", F.lit(None).cast("int")))
 
 
 def recall_at_k(truth: DataFrame, stages: dict[str, DataFrame], k: int) -> DataFrame:

@@ -207,6 +207,34 @@ def tag_login_high_assets(events: DataFrame, as_of, login_days: int = LOGIN_DAYS
     return flags.where((F.col("l") == 1) & (F.col("r") == 1)).select("acct")
 
 
+LOGIN_15 = EventTag("login_15d", "login", LOGIN_DAYS)
+
+
+def tag_login_recent(events: DataFrame, as_of) -> DataFrame:
+    """Logged in to the finance app in the last 15 days."""
+    return event_tag(events, as_of, LOGIN_15)
+
+
+def tag_login_peak_holding(events: DataFrame, holdings: DataFrame, as_of,
+                           threshold: float = HIGH_ASSET_LEVEL) -> DataFrame:
+    """Logged in within 15 days, with a peak daily holding of at least ``threshold`` in the last year."""
+    rich = peak_daily_total(holdings, as_of).where(F.col("peak") >= threshold).select("acct")
+    return rich.join(tag_login_recent(events, as_of), "acct", "left_semi")
+
+
+def tag_search_high_assets(events: DataFrame, as_of, assets: float = HIGH_ASSET_LEVEL, days: int = 30) -> DataFrame:
+    """Searched for wealth products and had an asset estimate of at least ``assets``, both within ``days`` days."""
+    rows = with_account(read_lookback(events, as_of, days).where(
+        (F.col("kind") == "wealth_search") | ((F.col("kind") == "asset_estimate") & (F.col("amount") >= assets))))
+    kinds = rows.groupBy("acct").agg(F.min("kind").alias("a"), F.max("kind").alias("b"))
+    return kinds.where("a != b").select("acct")
+
+
+def tag_cash_trades(trades: DataFrame, as_of) -> DataFrame:
+    """Present among the cash-account trades of the snapshot, whatever the trade."""
+    return with_account(read_snapshot(trades, as_of).where(F.col("product_line") == "cash")).select("acct").distinct()
+
+
 def tag_cash_contributor(trades: DataFrame, events: DataFrame, as_of, days: int = 30,
                          total: float = CASH_CONTRIBUTION, login_days: int = 7) -> DataFrame:
     """Cash-account purchases in the snapshot totalling at least ``total`` over the last
@@ -219,7 +247,7 @@ def tag_cash_contributor(trades: DataFrame, events: DataFrame, as_of, days: int
 
 # --------------------------------------------------------------------------- IP ranges
 
-IPV4 = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})$"
+IPV4 = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\z"
 BLOCK_BITS = 16
 
 

@@ -67,8 +67,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def shared_dir(spark: SparkSession) -> str:
+    """The shared folder itself, which later applications find again.
+
+    Spark's own checkpoint folder inside it has a new name in each application.
+    """
+    checkpoint_dir(spark)
+    return spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+
+
 def work_path(spark: SparkSession, name: str, unique: bool = True) -> str:
-    """A path for a persisted table or model under the shared work folder."""
-    root = os.path.join(checkpoint_dir(spark), "work")
+    """A path under the shared work folder: a new one, or with ``unique=False`` the same in every application."""
+    root = os.path.join(checkpoint_dir(spark) if unique else shared_dir(spark), "work")
     leaf = f"{name}-{uuid.uuid4().hex[:12]}" if unique else name
     return os.path.join(root, leaf)

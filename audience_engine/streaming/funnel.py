@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,29 +97,30 @@ def funnel_from_flags(flags: DataFrame) -> DataFrame:
 
 
 def _stream(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Stream the table's files in ``root``: ``<name>.parquet`` and any ``<name>.part*.parquet``
-    that arrive later, one file per trigger."""
-    files = [f for f in os.listdir(root) if f == f"{name}.parquet" or
-             (f.startswith(f"{name}.part") and f.endswith(".parquet"))] if os.path.isdir(root) else []
-    sample = os.path.join(root, sorted(files)[0]) if files else os.path.join(root, f"{name}.parquet")
-    schema = spark.read.parquet(sample).schema
-    return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", f"{{{name}.parquet,{name}.part*.parquet}}")
-            .option("maxFilesPerTrigger", 1).parquet(root))
+    """Stream a table from ``root``: ``<name>.parquet``, a file or a folder of part files, and any
+    ``<name>.part*.parquet`` that arrive later."""
+    schema = spark.read.parquet(os.path.join(root, f"{name}.parquet")).schema
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH)
+            .parquet(os.path.join(root, f"{{{name}.parquet,{name}.part*.parquet}}")))
 
 
+# Files of one table that a batch takes at most.
+FILES_PER_BATCH = 1000
 COMPACT_EVERY = 20
 
 
 def _current_flags(spark: SparkSession, flags_path: str, compact_path: str, upto: int) -> DataFrame:
-    """Merged flags: the latest compaction at or below ``upto`` plus the deltas after it."""
-    latest = None
-    if os.path.exists(compact_path) or "://" in compact_path:
-        try:
-            row = spark.read.parquet(compact_path).where(F.col("v") <= upto).agg(F.max("v").alias("v")).first()
-            latest = row["v"] if row else None
-        except Exception:
-            latest = None
+    """Merged flags: the latest compaction of an earlier batch plus the deltas after it.
+
+    The compaction of batch ``upto`` itself may exist if the stream stopped
+    before that batch was committed; it is written anew and not read.
+    """
+    try:
+        latest = spark.read.parquet(compact_path).where(F.col("v") < upto).agg(F.max("v").alias("v")).first()["v"]
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        latest = None  # nothing has been compacted yet
     deltas = spark.read.parquet(flags_path).where(F.col("batch") <= upto)
     if latest is None:
         return merge_flags(deltas.drop("batch"))
