@@ -33,9 +33,11 @@ from audience_engine.llm.tables import read
 from audience_engine.llm.workers import share
 from audience_engine.session import work_path
 
-WORDS_AT_ONCE = 1 << 19
+TOKENS_AT_ONCE = 1 << 19
 SETS_IN_PART = 3000
 TOKEN_BYTES = 5
+# Sets with a possible partner that may be named to every executor, at 16 bytes each; more of them are shuffled.
+MOST_BROADCAST = 2_000_000
 
 
 def size_classes(largest: int, percent: int) -> np.ndarray:
@@ -140,48 +142,52 @@ def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return result
 
 
-def shingle_sets(docs: DataFrame, shingle_words: int, percent: int, lower: bool = True) -> DataFrame:
-    """``doc_id, n_shingles, set_id, tokens, keys`` of each text; texts without words have no ``set_id``."""
+def shingle_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """``doc_id, n_shingles, set_id, tokens`` of each text; texts without words have no ``set_id``."""
     share(docs.sparkSession, None)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def block(names: list[int], found: list[np.ndarray]) -> pa.RecordBatch:
-            sizes = np.array([len(f) for f in found])
-            keys: list[np.ndarray] = [np.array([], np.int64)] * len(found)
-            full = np.flatnonzero(sizes)
-            ids = np.zeros(len(found), np.uint64)
-            if len(full):
-                tokens = np.concatenate([found[k] for k in full])
-                starts = np.cumsum(sizes[full]) - sizes[full]
-                ids[full] = mix(np.add.reduceat(mix(tokens), starts) + sizes[full].astype(np.uint64))
-                rows, values = segment_keys(tokens, starts, percent)
-                order = np.argsort(rows, kind="stable")
-                cuts = np.searchsorted(rows[order], np.arange(1, len(full)))
-                once = set(np.unique(ids, return_index=True)[1].tolist())  # copies need no keys of their own
-                for k, own in zip(full.tolist(), np.split(values[order].view(np.int64), cuts)):
-                    if k in once:
-                        keys[k] = own
-            return pa.RecordBatch.from_arrays(
-                [pa.array(names, pa.int64()), pa.array(sizes, pa.int64()),
-                 pa.array(ids.view(np.int64), mask=sizes == 0), pa.array([_pack(f) for f in found], pa.binary()),
-                 pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "set_id", "tokens", "keys"])
-
-        names, found, size = [], [], 0
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                data = (text.as_py() or "").encode()
-                names.append(doc_id)
-                words = (data.lower() if lower else data).split()  # bytes: A-Z and ASCII white space only
-                found.append(np.unique(shingle_hashes(WORDS.of(words), shingle_words)))
-                size += len(words)
-                if size >= WORDS_AT_ONCE:
-                    yield block(names, found)
-                    names, found, size = [], [], 0
-        if names:
-            yield block(names, found)
+            sizes, ids, packed = [], [], []
+            for text in batch["text"]:
+                # Bytes split at ASCII white space and know no capitals but A to Z.
+                words = (text.as_py() or "").encode().lower().split()
+                tokens = np.unique(shingle_hashes(WORDS.of(words), shingle_words))
+                sizes.append(len(tokens))
+                ids.append(int(mix(mix(tokens).sum(keepdims=True) + np.uint64(len(tokens))).view(np.int64)[0])
+                           if len(tokens) else None)
+                packed.append(_pack(tokens))
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
+                 pa.array(packed, pa.binary())], ["doc_id", "n_shingles", "set_id", "tokens"])
 
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
-        sets, "doc_id bigint, n_shingles bigint, set_id bigint, tokens binary, keys array<bigint>")
+        sets, "doc_id bigint, n_shingles bigint, set_id bigint, tokens binary")
+
+
+def set_keys(sets: DataFrame, percent: int) -> DataFrame:
+    """``set_id, key`` rows in which linked sets agree at least once."""
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def block(ids: list[int], found: list[np.ndarray]) -> pa.RecordBatch:
+            starts = np.cumsum([0, *map(len, found[:-1])])
+            rows, values = segment_keys(np.concatenate(found), starts, percent)
+            return pa.RecordBatch.from_arrays([pa.array(np.array(ids)[rows]), pa.array(values.view(np.int64))],
+                                              ["set_id", "key"])
+
+        for batch in batches:
+            found, size = {}, 0  # copies need no keys of their own
+            for set_id, tokens in zip(batch["set_id"].to_pylist(), batch["tokens"]):
+                if set_id not in found:
+                    found[set_id] = _unpack(tokens.as_py())
+                    size += len(found[set_id])
+                if size >= TOKENS_AT_ONCE:
+                    yield block(list(found), list(found.values()))
+                    found, size = {}, 0
+            if found:
+                yield block(list(found), list(found.values()))
+
+    return sets.where("set_id is not null").select("set_id", "tokens").mapInArrow(keys, "set_id bigint, key bigint")
 
 
 def _links(groups: DataFrame, percent: int) -> DataFrame:
@@ -211,14 +217,15 @@ def similar_documents(docs: DataFrame, shingle_words: int = 3, percent: int = 90
     words have no shingles and no links. Repeated rows stay repeated.
     """
     spark, folder = docs.sparkSession, work_path(docs.sparkSession, "sets")
-    shingle_sets(docs, shingle_words, percent).write.parquet(folder)
+    shingle_sets(docs, shingle_words).write.parquet(folder)
     sets = spark.read.parquet(folder)
 
-    keys = sets.where("set_id is not null").select("set_id", F.explode("keys").alias("key"))
     least = F.min("set_id").over(Window.partitionBy("key"))
-    near = components(keys.select(F.col("set_id").alias("a"), least.alias("b")).where("a != b"))
+    near = components(set_keys(sets, percent).select(F.col("set_id").alias("a"), least.alias("b")).where("a != b"))
     one = sets.select("set_id", "doc_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     chosen = near.join(one, near["node"] == one["set_id"]).select("component", "doc_id")
+    if near.count() <= MOST_BROADCAST:
+        chosen = F.broadcast(chosen)
     groups = sets.select("doc_id", "set_id", "tokens").join(chosen, "doc_id")
     linked = components(_links(groups, percent))
 

@@ -8,6 +8,7 @@ and read again by the next one, so a lost executor costs no more than a stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from audience_engine.llm.contamination import find_benchmark_passages
 from audience_engine.llm.language import UNDETERMINED, predict, train
@@ -18,14 +19,24 @@ from audience_engine.llm.tables import read
 from audience_engine.llm.vocabulary import vocabulary_file
 from audience_engine.session import work_path
 
+# Ids of documents to leave out that may be sent to every executor, at 16 bytes each.
+MOST_BROADCAST = 2_000_000
 SHINGLE_WORDS, LEAST_SIMILARITY_PERCENT = 5, 80
 END_OF_TEXT = 49407
 
 
+def _leave_out(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` without those whose ``doc_id`` is in ``ids``; texts are shuffled only if the ids are too many."""
+    path = work_path(docs.sparkSession, "left-out")
+    ids.select("doc_id").distinct().write.parquet(path)
+    ids = docs.sparkSession.read.parquet(path)
+    return docs.join(F.broadcast(ids) if ids.count() <= MOST_BROADCAST else ids, "doc_id", "left_anti")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Leave out documents that have no text in any language."""
     found = predict(docs, train(docs))
-    return docs.join(found.where(found["lang_pred"] != UNDETERMINED).select("doc_id"), "doc_id", "left_semi")
+    return _leave_out(docs, found.where(found["lang_pred"] == UNDETERMINED))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -36,14 +47,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the first document of each group of near copies."""
-    groups = similar_documents(docs, SHINGLE_WORDS, LEAST_SIMILARITY_PERCENT)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    groups = similar_documents(docs, # Ids of documents to leave out that may be sent to every executor, at 16 bytes each.
+MOST_BROADCAST = 2_000_000
+SHINGLE_WORDS, LEAST_SIMILARITY_PERCENT)
+    return _leave_out(docs, groups.where("doc_id != component_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Leave out documents that hold a passage of a benchmark item."""
-    found = find_benchmark_passages(docs, read(spark, root, "benchmark", "item_id", "text"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti")
+    return _leave_out(docs, find_benchmark_passages(docs, read(spark, root, "benchmark", "item_id", "text")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
