@@ -34,6 +34,8 @@ KINDS = (*PATTERNS, RANDOM)
 STRING = r"[A-Za-z0-9+/_=-]{20,}"
 # Mean log-likelihood ratio of a character, from which a string counts as random.
 LEAST_RATIO = 0.5
+# Weight of a character's own frequency beside the pairs seen.
+PRIOR_PAIRS = 5
 # Documents that the default samples come from, about.
 SAMPLE_DOCUMENTS = 20_000
 
@@ -72,8 +74,8 @@ def labelled_strings(docs: DataFrame, most: int = SAMPLE_DOCUMENTS) -> DataFrame
 def character_ratios(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio of each ASCII character after each other one, from ``(value, secret)`` rows.
 
-    Every pair of characters counts once more than it was seen, so that unseen
-    ones stay possible. With no samples every ratio is zero.
+    A rare pair leans on how often its second character occurs at all, which
+    itself counts once more than it was seen. With no samples every ratio is zero.
     """
     pairs = samples.select("secret", F.expr("""inline(transform(sequence(1, greatest(1, length(value) - 1)), i ->
         (ascii(substr(value, i, 1)) as a, ascii(substr(value, i + 1, 1)) as b)))"""))
@@ -81,11 +83,13 @@ def character_ratios(samples: DataFrame) -> list[float]:
             pairs.where("a between 1 and 127 and b between 1 and 127").groupBy("secret", "a", "b").count().collect()}
     chars = [c for c in range(128) if chr(c).isalnum() or chr(c) in "+/_=-"]
     ratios = [0.0] * (128 * 128)
-    for a in chars:
-        total = [sum(seen.get((s, a, b), 0) + 1 for b in chars) for s in (False, True)]
-        for b in chars:
-            ratios[a * 128 + b] = (math.log((seen.get((True, a, b), 0) + 1) / total[True])
-                                   - math.log((seen.get((False, a, b), 0) + 1) / total[False]))
+    for secret, sign in ((True, 1), (False, -1)):
+        after = {b: 1 + sum(seen.get((secret, a, b), 0) for a in chars) for b in chars}
+        for a in chars:
+            total = sum(seen.get((secret, a, b), 0) for b in chars) + PRIOR_PAIRS
+            for b in chars:
+                expected = PRIOR_PAIRS * after[b] / sum(after.values())
+                ratios[a * 128 + b] += sign * math.log((seen.get((secret, a, b), 0) + expected) / total)
     return ratios
 
 
