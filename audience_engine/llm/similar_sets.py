@@ -3,7 +3,9 @@
 1. Each text becomes a set of hashed shingles. Equal sets go on as one.
 2. Shingles are dealt to segments, slightly more than two linked sets can differ
    in, so that linked sets agree in a whole segment. Sets with an equal segment
-   are brought together; everything else never meets.
+   are brought together; everything else never meets. Below nine tenths, segments
+   would hold so few shingles that unlike texts agree in them. Bands of minimum
+   hashes take their place there, which miss one of 10^8 pairs at the threshold.
 3. Within such a group, sets are joined by their relations. An inverted index
    lists the sets of each shingle by size, so that lists are read in blocks and
    all sets of unfitting sizes are skipped. Overlaps are counted in full for one
@@ -35,6 +37,10 @@ from audience_engine.session import work_path
 
 TOKENS_AT_ONCE = 1 << 19
 SETS_IN_PART = 3000
+LEAST_PERCENT_FOR_SEGMENTS = 90
+BANDS = 64
+# The least probability that two linked sets agree in a given band.
+BAND_AGREEMENT = 0.25
 TOKEN_BYTES = 5
 # Sets with a possible partner that may be named to every executor, at 16 bytes each; more of them are shuffled.
 MOST_BROADCAST = 2_000_000
@@ -81,6 +87,26 @@ def segment_keys(tokens: np.ndarray, starts: np.ndarray, percent: int) -> tuple[
     return np.concatenate(rows), np.concatenate(keys)
 
 
+def band_keys(tokens: np.ndarray, starts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """``(set number, key)`` such that linked sets have a key in common, but for one of 10^8 pairs.
+
+    A key joins the minima of several hash functions over a set, as many as two
+    linked sets share with the probability ``BAND_AGREEMENT``.
+    """
+    in_band = max(1, int(np.log(BAND_AGREEMENT) / np.log(percent / 100)))
+    factors = mix(np.arange(1, 2 * BANDS * in_band + 1, dtype=np.uint64)).astype(np.uint32).reshape(BANDS, in_band, 2)
+    short = (mix(tokens) >> np.uint64(32)).astype(np.uint32)
+    hashed, keys = np.empty_like(short), []
+    for band in factors:
+        key = np.full(len(starts), len(keys), np.uint64)
+        for flip, factor in band:
+            np.bitwise_xor(short, flip, out=hashed)
+            np.multiply(hashed, factor | np.uint32(1), out=hashed)
+            key = mix(key + np.minimum.reduceat(hashed, starts))
+        keys.append(key)
+    return np.tile(np.arange(len(starts)), BANDS), np.concatenate(keys)
+
+
 def _pack(tokens: np.ndarray) -> bytes:
     return tokens.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :TOKEN_BYTES].tobytes()
 
@@ -167,11 +193,12 @@ def shingle_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 def set_keys(sets: DataFrame, percent: int) -> DataFrame:
     """``set_id, key`` rows in which linked sets agree at least once."""
+    cut = segment_keys if percent >= LEAST_PERCENT_FOR_SEGMENTS else band_keys
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def block(ids: list[int], found: list[np.ndarray]) -> pa.RecordBatch:
             starts = np.cumsum([0, *map(len, found[:-1])])
-            rows, values = segment_keys(np.concatenate(found), starts, percent)
+            rows, values = cut(np.concatenate(found), starts, percent)
             return pa.RecordBatch.from_arrays([pa.array(np.array(ids)[rows]), pa.array(values.view(np.int64))],
                                               ["set_id", "key"])
 
