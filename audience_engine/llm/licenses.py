@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audience_engine.llm.shingles import WORDS, mix, shingle_hashes
+from audience_engine.llm.shingles import WordHashes, mix, shingle_hashes
 from audience_engine.llm.tables import read
 from audience_engine.llm.workers import share
 
@@ -70,7 +70,8 @@ def _bands(shingles: np.ndarray, n: int) -> Iterator[np.ndarray]:
 
 class _Templates:
     def __init__(self, templates: Mapping[str, str]):
-        self.names, self.shingles = list(templates), [shingle_hashes(WORDS.of(_words(t)), SHINGLE_WORDS)
+        self.words = WordHashes()
+        self.names, self.shingles = list(templates), [shingle_hashes(self.words.of(_words(t)), SHINGLE_WORDS)
                                                       for t in templates.values()]
         self.by_length: dict[int, list[int]] = {}
         for k, s in enumerate(self.shingles):
@@ -79,7 +80,7 @@ class _Templates:
 
     def find(self, texts: list[tuple[int, list[bytes]]]) -> Iterator[tuple[int, str, int, int, float]]:
         """``(row, template, first word, words, containment)`` in texts given as ``(row, words)``."""
-        hashes = [WORDS.of(words) for _, words in texts]
+        hashes = [self.words.of(words) for _, words in texts]
         ends = np.cumsum([len(h) for h in hashes])
         shingles = shingle_hashes(np.concatenate(hashes), SHINGLE_WORDS) if len(ends) and ends[-1] else np.array([])
         for n, names in self.by_length.items():

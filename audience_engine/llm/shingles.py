@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 300_000
 KEPT_LENGTH = 64
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -25,9 +25,6 @@ class WordHashes(dict):
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
-WORDS = WordHashes()
-
-
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread each value over all 64 bits; different values stay different."""
     values = (values ^ (values >> np.uint64(31))) * _FACTOR

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from audience_engine.llm.components import components
-from audience_engine.llm.shingles import WORDS, mix, shingle_hashes
+from audience_engine.llm.shingles import WordHashes, mix, shingle_hashes
 from audience_engine.llm.tables import read
 from audience_engine.llm.workers import share
 from audience_engine.session import work_path
@@ -173,12 +173,13 @@ def shingle_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
     share(docs.sparkSession, None)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()  # freed with the task, as Python workers live on and later jobs need their memory
         for batch in batches:
             sizes, ids, packed = [], [], []
             for text in batch["text"]:
                 # Bytes split at ASCII white space and know no capitals but A to Z.
                 words = (text.as_py() or "").encode().lower().split()
-                tokens = np.unique(shingle_hashes(WORDS.of(words), shingle_words))
+                tokens = np.unique(shingle_hashes(hashes.of(words), shingle_words))
                 sizes.append(len(tokens))
                 ids.append(int(mix(mix(tokens).sum(keepdims=True) + np.uint64(len(tokens))).view(np.int64)[0])
                            if len(tokens) else None)
