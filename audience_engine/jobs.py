@@ -28,7 +28,6 @@ from audience_engine.plans import tags
 from audience_engine.plans.population import BOOKINGS_CTE as _BK
 from audience_engine.plans import history as _history
 from audience_engine.plans import model as _model
-from audience_engine.session import checkpoint_dir as _checkpoint_dir
 from audience_engine.session import work_path as _work_path
 from audience_engine.sources.bookings import load_bookings_upload as _load_bookings
 from audience_engine.sources.tables import Tables
@@ -104,18 +103,24 @@ def holdout_truth(spark, root) -> DataFrame:
     return pop.holdout_truth(_t(spark, root).bookings, S.HOLDOUT_DAYS[0], TRUTH_END)
 
 
-def scoring_population(spark, root) -> DataFrame:
-    t = _t(spark, root)
-    return _save_table(pop.scoring_population(eligible_population(spark, root), t.bookings),
+def scoring_population(spark, root, eligible: DataFrame | None = None) -> DataFrame:
+    eligible = eligible if eligible is not None else eligible_population(spark, root)
+    return _save_table(pop.scoring_population(eligible, _t(spark, root).bookings),
                        _work_path(spark, "scoring-population"))
 
 
-def training_set(spark, root) -> DataFrame:
-    """Labelled accounts, stored as a table."""
+def _labels(spark, root) -> DataFrame:
     return _save_table(pop.training_set(eligible_population(spark, root), _t(spark, root).bookings),
                        _work_path(spark, "training-set"))
 
 
+def training_set(spark, root) -> DataFrame:
+    """Labelled accounts; also writes them with every feature column, as a table and as TSV."""
+    labels = _labels(spark, root)
+    _labelled(spark, labels, feature_matrix(spark, root))
+    return labels
+
+
 # --------------------------------------------------------------------------- tags
 
 def tag_app_active(spark, root) -> DataFrame:
@@ -225,16 +230,16 @@ def random_rank(spark, root) -> DataFrame:
     return ranking.random_rank(scoring_population(spark, root), seed=S.ModelSettings().seed)
 
 
-def _ranked(spark, root, threshold: float) -> DataFrame:
+def _ranked(spark, root, threshold: float, eligible: DataFrame | None = None) -> DataFrame:
     t = _t(spark, root)
-    scores = lists.stand_in_scores(scoring_population(spark, root))
+    scores = lists.stand_in_scores(scoring_population(spark, root, eligible))
     return lists.ranked_list(scores, lists.site_visitors(t.finance_events, AS_OF), threshold)
 
 
 def ranked_list(spark, root, threshold: float = S.ROUND3.score_cutoff) -> DataFrame:
     """The ranked list; also writes it with every feature column attached for review."""
     ranked = _ranked(spark, root, threshold)
-    stored = _save_table(ranked.join(stored_feature_matrix(spark, root), "acct", "left"), _work_path(spark, "ranked"))
+    stored = _save_table(ranked.join(feature_matrix(spark, root), "acct", "left"), _work_path(spark, "ranked"))
     return stored.select(*ranked.columns)
 
 
@@ -242,9 +247,10 @@ def region_activity(spark, root) -> DataFrame:
     return lists.region_activity(_t(spark, root).traffic, AS_OF)
 
 
-def _contact_list(spark, root, policy, export: bool = False) -> DataFrame:
+def _contact_list(spark, root, policy, export: bool = False, ranked: DataFrame | None = None) -> DataFrame:
     t = _t(spark, root)
-    out = lists.contact_list(_ranked(spark, root, policy.score_cutoff), t.bookings, t.traffic, AS_OF, policy)
+    ranked = ranked if ranked is not None else _ranked(spark, root, policy.score_cutoff)
+    out = lists.contact_list(ranked, t.bookings, t.traffic, AS_OF, policy)
     if export:
         cols = ["idx", "acct"] + (["mall_last_visit"] if policy.emit_last_visit else [])
         _export_tsv(out.select(*cols), _work_path(spark, f"contact-{policy.name}"))
@@ -302,13 +308,9 @@ def sample_exact(spark, root) -> DataFrame:
 
 
 
-def _round2(spark, root):
-    t = _t(spark, root)
-    return t, _contact_list(spark, root, S.ROUND2), freeze(tag_catalog(spark, root))
-
-
-def _treatments(spark, root):
-    t, contacts, catalog = _round2(spark, root)
+def _treatments(spark, root, eligible: DataFrame | None = None):
+    t, catalog = _t(spark, root), freeze(tag_catalog(spark, root))
+    contacts = _contact_list(spark, root, S.ROUND2, ranked=_ranked(spark, root, S.ROUND2.score_cutoff, eligible))
     any_tag = audiences.treatment_any_tag(contacts, catalog, t.sms_sends)
     all_tags = audiences.treatment_all_tags(contacts, catalog, t.sms_sends)
     return t, catalog, any_tag, all_tags
@@ -325,9 +327,10 @@ def treatment_all_tags(spark, root) -> DataFrame:
 
 
 def _round2_arms(spark, root):
-    t, catalog, any_tag, all_tags = _treatments(spark, root)
+    eligible = eligible_population(spark, root)
+    t, catalog, any_tag, all_tags = _treatments(spark, root, eligible)
     any_tag, all_tags = freeze(any_tag), freeze(all_tags)
-    pool = lists.spender_control_pool(eligible_population(spark, root), t.order_lines, t.traffic, AS_OF)
+    pool = lists.spender_control_pool(eligible, t.order_lines, t.traffic, AS_OF)
     controls = audiences.control_arms(catalog, pool, any_tag, all_tags)
     return any_tag, all_tags, controls
 
@@ -358,8 +361,9 @@ def bucket_response(spark, root) -> DataFrame:
 
 def recall_at_k(spark, root) -> DataFrame:
     truth = holdout_truth(spark, root)
-    stages = {"ranked": _ranked(spark, root, S.ROUND3.score_cutoff).select("acct", "rn"),
-              "contact": _contact_list(spark, root, S.ROUND3).select("acct", "idx")}
+    ranked = _ranked(spark, root, S.ROUND3.score_cutoff)
+    stages = {"ranked": ranked.select("acct", "rn"),
+              "contact": _contact_list(spark, root, S.ROUND3, ranked=ranked).select("acct", "idx")}
     return measurement.recall_at_k(truth, stages, k=300_000)
 
 
@@ -489,56 +493,30 @@ def _local_path(path: str) -> str | None:
     return None if "://" in path else path
 
 
-FEATURE_INPUTS = ("profiles", "order_lines", "luxury_skus", "payments", "traffic")
-
-
-def _input_signature(root: str, names) -> str:
-    """Folder, anchor date and the size and modification time of each local input file."""
-    parts = [_os.path.abspath(_local_path(root) or root), str(AS_OF)]
-    for name in names:
-        path = _os.path.join(_local_path(root) or root, f"{name}.parquet")
-        if _os.path.exists(path):
-            st = _os.stat(path)
-            parts.append(f"{name}:{st.st_size}:{st.st_mtime_ns}")
-    return _hashlib.md5("|".join(parts).encode()).hexdigest()[:16]
+def _source_key(root: str) -> str:
+    """A name for the source folder that is the same in every application."""
+    return _hashlib.md5((_os.path.abspath(root) if _local_path(root) else root).encode()).hexdigest()[:12]
 
 
 def stored_feature_matrix(spark, root) -> DataFrame:
-    """The feature matrix stored once per input state and anchor date, read by later jobs.
-
-    The table is written to a fresh folder and published by renaming it to a
-    name derived from the inputs' signature, so concurrent builders never see
-    a half-written table and changed inputs get a new table. Remote folders
-    are rebuilt for each call.
-    """
-    work = _local_path(_checkpoint_dir(spark))
-    if work is None or _local_path(root) is None:
-        return _save_table(feature_matrix(spark, root), _work_path(spark, "feature-matrix"))
-    final = _os.path.join(work, "work", f"feature-matrix-{_input_signature(root, FEATURE_INPUTS)}")
-    if not _os.path.exists(_os.path.join(final, "_SUCCESS")):
-        staging = _work_path(spark, "feature-matrix-staging")
-        feature_matrix(spark, root).write.mode("overwrite").parquet(staging)
-        try:
-            _os.rename(_local_path(staging), final)
-        except OSError:
-            if not _os.path.exists(_os.path.join(final, "_SUCCESS")):
-                raise
-    return spark.read.parquet(final)
+    """The feature matrix of the tables as they are now, stored for a job that reads it several times."""
+    return _save_table(feature_matrix(spark, root), _work_path(spark, "feature-matrix"))
 
 
-def labelled_table(spark, root, matrix: DataFrame | None = None) -> DataFrame:
-    """Training labels with every feature column, stored and exported as TSV with a header."""
-    matrix = matrix if matrix is not None else stored_feature_matrix(spark, root)
-    labelled = training_set(spark, root).join(matrix, "acct", "inner")
+def _labelled(spark, labels: DataFrame, matrix: DataFrame) -> DataFrame:
+    """Labels with every feature column, stored and exported as TSV with a header."""
     path = _work_path(spark, "training-table")
-    stored = _save_table(labelled, path)
+    stored = _save_table(labels.join(matrix, "acct", "inner"), path)
     _export_tsv(stored, path + "-tsv", header=True)
     return stored
 
 
+def labelled_table(spark, root, matrix: DataFrame | None = None) -> DataFrame:
+    return _labelled(spark, _labels(spark, root), matrix if matrix is not None else feature_matrix(spark, root))
+
+
 def _model_path(spark, root) -> str:
-    inputs = _input_signature(root, FEATURE_INPUTS + ("bookings",))
-    key = _hashlib.md5(f"{inputs}|{MODEL}".encode()).hexdigest()[:12]
+    key = _hashlib.md5(f"{_source_key(root)}|{AS_OF}|{MODEL}".encode()).hexdigest()[:12]
     return _work_path(spark, f"propensity-{key}", unique=False)
 
 
@@ -560,10 +538,8 @@ def _fit_and_save(spark, root):
 
 
 def _saved_model(spark, root):
-    try:
-        return _model.load_model(_model_path(spark, root))
-    except Exception:
-        return _fit_and_save(spark, root)[0]
+    path = _model_path(spark, root)
+    return _model.load_model(path) if _model.model_exists(spark, path) else _fit_and_save(spark, root)[0]
 
 
 def train_propensity_model(spark, root) -> DataFrame:
@@ -575,7 +551,7 @@ def score_population(spark, root) -> DataFrame:
     model = _saved_model(spark, root)
     matrix = stored_feature_matrix(spark, root)
     labelled = labelled_table(spark, root, matrix)
-    _log.info("in-sample check: %s", _model.check_model(model, labelled).first().asDict())
+    _save_table(_model.check_model(model, labelled), _work_path(spark, "in-sample-check"))
     population = matrix.join(scoring_population(spark, root), "acct", "left_semi")
     return _save_table(_model.score_accounts(model, population), _work_path(spark, "scores"))
 
@@ -590,7 +566,7 @@ def cross_validated_auc(spark, root) -> DataFrame:
 
 
 def split_train_test(spark, root) -> DataFrame:
-    return _model.split_train_test(training_set(spark, root), MODEL.test_fraction, MODEL.seed).select(
+    return _model.split_train_test(_labels(spark, root), MODEL.test_fraction, MODEL.seed).select(
         "acct", "label", "split")
 
 
@@ -617,13 +593,15 @@ def precision_recall(spark, root) -> DataFrame:
 # --------------------------------------------------------------------------- history and streams
 
 def sent_history_merge(spark, root) -> DataFrame:
-    return _history.merge_all(spark, _work_path(spark, "send-history"), _t(spark, root).sms_sends)
+    """Extends the history that earlier calls over the same folder have stored."""
+    path = _work_path(spark, f"send-history-{_source_key(root)}", unique=False)
+    return _history.merge_all(spark, path, _t(spark, root).sms_sends)
 
 
 def streaming_campaign_funnel(spark, root) -> DataFrame:
     """Resumes where the last call over the same folder ended, also one of an earlier application."""
-    source = _hashlib.md5(_os.path.abspath(root).encode() if _local_path(root) else root.encode()).hexdigest()[:12]
-    return _run_streaming_funnel(spark, root, _work_path(spark, f"streaming-funnel-{source}", unique=False))
+    path = _work_path(spark, f"streaming-funnel-{_source_key(root)}", unique=False)
+    return _run_streaming_funnel(spark, root, path)
 
 
 # --------------------------------------------------------------------------- oracle SQL

@@ -130,8 +130,7 @@ def expand_links(bookings: DataFrame, profiles: DataFrame, lines: DataFrame, as_
     """
     snap = (with_account(read_snapshot(profiles, as_of)).where(F.col("contact_token").isNotNull())
             .select("acct", "contact_token").distinct())
-    order_tokens = (with_account(lines.where(F.col("contact_token").isNotNull()))
-                    .select("acct", "contact_token").distinct())
+    order_tokens = with_account(lines.where(F.col("contact_token").isNotNull())).select("acct", "contact_token")
     frontier = bookings.where(F.col("contact_token").isNotNull()).select("contact_token").distinct()
     seen_tokens = frontier
     reached = None

@@ -436,54 +436,33 @@ def feature_columns(matrix: DataFrame) -> list[str]:
     return [c for c in matrix.columns if c != "acct"]
 
 
-def short_horizon_block(profile: DataFrame, orders: DataFrame, installments: DataFrame,
-                        h: int = SHORT_HORIZON) -> DataFrame:
-    """Profiled accounts with any order line (valid or not) in the short horizon, with that
-    horizon's order and instalment measures; missing instalments are 0."""
-    short = [c for c in orders.columns if c == "acct" or c.endswith(f"_{h}")]
-    inst = [c for c in installments.columns if c == "acct" or f"_{h}_" in c]
-    block = (profile.join(orders.select(*short).where(F.col(f"lines_{h}") > 0), "acct", "inner")
-             .join(installments.select(*inst), "acct", "left"))
-    return fill_defaults(block, {c: 0 for c in inst if c != "acct"}).drop(f"lines_{h}", f"ent_cnt_{h}")
-
-
-def long_horizon_block(orders: DataFrame, installments: DataFrame, recent: DataFrame | None = None,
-                       h: int = LONG_HORIZON) -> DataFrame:
-    """The long horizon's order and instalment measures, optionally restricted to the
-    accounts of ``recent`` (the short-horizon buyers); missing instalments are 0."""
-    long_cols = [c for c in orders.columns if c == "acct" or c.endswith(f"_{h}")]
-    inst = [c for c in installments.columns if c == "acct" or f"_{h}_" in c]
-    block = orders.select(*long_cols)
-    if recent is not None:
-        block = block.join(recent.select("acct"), "acct", "left_semi")
-    block = block.join(installments.select(*inst), "acct", "left")
-    return fill_defaults(block, {c: 0 for c in inst if c != "acct"}).drop(f"lines_{h}", f"ent_cnt_{h}")
+def horizon_block(orders: DataFrame, installments: DataFrame, h: int) -> list[str]:
+    """Names of the order and instalment measures of one horizon."""
+    own = [c for c in orders.columns if c.endswith(f"_{h}") and c not in (f"lines_{h}", f"ent_cnt_{h}")]
+    return own + [c for c in installments.columns if f"_{h}_" in c]
 
 
 def feature_matrix(profiles: DataFrame, lines: DataFrame, luxury: DataFrame, payments: DataFrame,
                    traffic: DataFrame, as_of, goods_levels: DataFrame | None = None) -> DataFrame:
     """One row per profiled account with an order line in the last year; no NULLs.
 
-    The short-horizon block (profile, one-year orders and instalments) is
-    left-joined to the five-year block of the same accounts, then to the
-    optional goods levels and to traffic. Every block is aggregated by
-    ``acct`` before the joins, so the joins meet one row per account on each
-    side and reuse the aggregates' partitioning; one scan of the order lines
-    and one of the payments serve both horizons.
+    Profile, order, instalment, goods-level and traffic measures are each
+    aggregated to one row per account before the joins, so the joins reuse the
+    aggregates' partitioning. Order lines and payments are scanned once for both
+    horizons. A line in the last year counts whether valid or not.
     """
     profile = profile_features(profiles, as_of)
     prepared = prepare_order_lines(lines, luxury, as_of, LONG_HORIZON,
                                    extra=("dt", "item_name", "unit_price", "discount"))
     orders = order_features(prepared, as_of, HORIZONS, SEGMENTS)
     inst = installment_features(payments, as_of)
-    short = short_horizon_block(profile, orders, inst)
-    # The left join from the short block already keeps only its accounts.
-    long_block = long_horizon_block(orders, inst)
-    matrix = short.join(long_block, "acct", "left")
+    recent = orders.where(F.col(f"lines_{SHORT_HORIZON}") > 0)
+    matrix = (profile.join(recent, "acct").join(inst, "acct", "left")
+              .select(*profile.columns, *horizon_block(orders, inst, SHORT_HORIZON),
+                      *horizon_block(orders, inst, LONG_HORIZON)))
     if goods_levels is not None:
         matrix = matrix.join(goods_levels, "acct", "left")
     matrix = matrix.join(traffic_features(traffic, as_of), "acct", "left")
-    numeric = [c for c in matrix.columns if c != "acct"]
-    defaults = {c: 0 for c in numeric}
+    defaults = {c: 0 for c in feature_columns(matrix)}
     defaults["last_visit_days"] = 365
     return fill_defaults(matrix, defaults)

@@ -1,75 +1,51 @@
 """Persistent send history per account and campaign.
 
-The history is a Parquet table partitioned by ``task_id``. Merging a campaign
-recomputes that campaign's summary from all of its send rows and upserts it by
-(acct, task_id) into the campaign's partition, swapped in with dynamic
-partition overwrite: merging a campaign twice, merging campaigns in any
-order, or rerunning a merge that stopped half way all leave the same table as
-one merge of every campaign.
+The history is a Parquet table with one summary per account, campaign and day,
+partitioned by campaign and day. A merge replaces the days that arrive as a
+whole and leaves all others; reading adds the days up. So late sends add to an
+account's count, and merging a day twice, merging campaigns in any order, or
+repeating a merge that stopped all leave the same table as one merge of all rows.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audience_engine.functions.keys import with_account
 
+STORED = "acct string, first_send_ts timestamp_ntz, sends bigint, delivered int, task_id bigint, dt date"
+
 
-def send_summary(sends: DataFrame) -> DataFrame:
-    """``(acct, task_id, first_send_ts, sends, delivered)`` per account and campaign."""
+def send_summary(sends: DataFrame, *more: str) -> DataFrame:
+    """``(acct, task_id, first_send_ts, sends, delivered)`` per account, campaign and ``more`` columns."""
     rows = with_account(sends.where(F.col("task_id").isNotNull()))
-    return rows.groupBy("acct", "task_id").agg(
-        F.min("send_ts").alias("first_send_ts"),
+    return rows.groupBy("acct", F.col("task_id").cast("bigint").alias("task_id"), *more).agg(
+        F.min("send_ts").cast("timestamp_ntz").alias("first_send_ts"),
         F.count(F.lit(1)).alias("sends"),
         F.max(F.when(F.col("status") == 1, 1).otherwise(0)).cast("int").alias("delivered"))
 
 
-def _existing(spark: SparkSession, history_path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(history_path)
-    except Exception:
-        return None
-
-
 def merge_campaigns(history_path: str, sends: DataFrame, task_ids=None) -> None:
-    """Upsert the listed campaigns (all when ``task_ids`` is None) into the history table,
-    keyed by (acct, task_id), in one pass.
-
-    Rows whose key arrives are replaced by the fresh summary; the touched
-    partitions' other rows stay, and untouched partitions are not rewritten.
-    The merged partitions are staged under a folder Spark skips when reading
-    the table (a leading underscore), then swapped in with dynamic partition
-    overwrite, because a partition cannot be overwritten while it is read.
+    """Store the listed campaigns (all when ``task_ids`` is None), replacing the days that ``sends`` holds.
+
+    ``sends`` must hold all of a day's rows of a campaign, as a daily partition of the send log does.
     """
-    spark = sends.sparkSession
     rows = sends if task_ids is None else sends.where(F.col("task_id").isin(list(task_ids)))
-    summary = send_summary(rows).select("acct", "first_send_ts", "sends", "delivered",
-                                        F.col("task_id").cast("bigint").alias("task_id"))
-    merged = summary
-    old = _existing(spark, history_path)
-    if old is not None:
-        touched = old.select("acct", "first_send_ts", "sends", "delivered", F.col("task_id").cast("bigint")) \
-            .join(summary.select("task_id").distinct(), "task_id", "left_semi")
-        merged = (touched.join(summary.select("acct", "task_id"), ["acct", "task_id"], "left_anti")
-                  .unionByName(summary))
-    staging = f"{history_path}/_staging/{uuid.uuid4().hex}"
-    merged.write.mode("overwrite").partitionBy("task_id").parquet(staging)
-    (spark.read.parquet(staging).select("acct", "first_send_ts", "sends", "delivered", "task_id")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("task_id").parquet(history_path))
+    (send_summary(rows, "dt").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("task_id", "dt").parquet(history_path))
 
 
 def merge_campaign(history_path: str, sends: DataFrame, task_id: int) -> None:
-    """Upsert one campaign's rows into the history table."""
+    """Store one campaign's rows."""
     merge_campaigns(history_path, sends, [task_id])
 
 
 def read_history(spark: SparkSession, history_path: str) -> DataFrame:
-    return spark.read.parquet(history_path).select("acct", F.col("task_id").cast("bigint"), "first_send_ts",
-                                                   "sends", "delivered")
+    """All days of each account and campaign, added up."""
+    return spark.read.schema(STORED).parquet(history_path).groupBy("acct", "task_id").agg(
+        F.min("first_send_ts").alias("first_send_ts"), F.sum("sends").alias("sends"),
+        F.max("delivered").alias("delivered"))
 
 
 def merge_all(spark: SparkSession, history_path: str, sends: DataFrame, task_ids=None) -> DataFrame:

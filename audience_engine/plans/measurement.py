@@ -148,6 +148,15 @@ def _bookings_of(recips: DataFrame, bookings: DataFrame, channels) -> DataFrame:
         F.count(F.when(F.col("channel").isin(list(channels)), 1)).alias("n_channel"))
 
 
+def _every_campaign(counts: DataFrame, campaigns) -> DataFrame:
+    """``counts`` with a row of zeros for each campaign that has none."""
+    listed = counts.sparkSession.range(1).select(F.inline(F.array(*[
+        F.struct(F.lit(c.task_id).cast("bigint").alias("task_id"), F.lit(c.send_day).alias("send_day"))
+        for c in campaigns])))
+    keys = [k for k in listed.columns if k in counts.columns]
+    return listed.select(*keys).join(counts, keys, "left").fillna(0)
+
+
 def _conversion_counts(recips: DataFrame, bookings: DataFrame, channels, keys=("task_id",)) -> DataFrame:
     per = recips.join(_bookings_of(recips, bookings, channels), ["task_id", "acct"], "left")
     return per.groupBy(*keys).agg(
@@ -163,7 +172,8 @@ def campaign_conversions(sends: DataFrame, bookings: DataFrame, campaigns=CAMPAI
     recips = recipients(sends, campaigns)
     if delivered_only:
         recips = recips.where(F.col("delivered") == 1)
-    return _conversion_counts(recips, bookings, channels, ("task_id", "send_day")).select(
+    counts = _conversion_counts(recips, bookings, channels, ("task_id", "send_day"))
+    return _every_campaign(counts, campaigns).select(
         "task_id", "send_day", "recipients", "converters", "bookings", "channel_bookings")
 
 
@@ -178,7 +188,7 @@ def segment_conversions(sends: DataFrame, bookings: DataFrame, events: DataFrame
     seg = recips.join(active, (F.col("acct") == F.col("a_acct"))
                       & F.col("a_dt").between(F.date_sub(F.col("send_day"), days), F.date_sub(F.col("send_day"), 1)),
                       "left_semi")
-    return _conversion_counts(seg, bookings, channels).select(
+    return _every_campaign(_conversion_counts(seg, bookings, channels), campaigns).select(
         "task_id", "recipients", "converters", "bookings", "channel_bookings")
 
 
@@ -196,7 +206,7 @@ def repeat_conversions(sends: DataFrame, bookings: DataFrame, a: int, b: int, ca
 def window_conversions(sends: DataFrame, bookings: DataFrame, campaigns=CAMPAIGNS) -> DataFrame:
     """Per campaign: delivered recipients and their bookings in the three-day window."""
     delivered = recipients(sends, campaigns).where(F.col("delivered") == 1)
-    counts = _conversion_counts(delivered, bookings, CAMPAIGN_CHANNELS)
+    counts = _every_campaign(_conversion_counts(delivered, bookings, CAMPAIGN_CHANNELS), campaigns)
     return counts.select("task_id", F.col("recipients").alias("delivered"), "converters", "bookings")
 
 
@@ -211,18 +221,18 @@ def campaign_funnel(sends: DataFrame, clicks: DataFrame, bookings: DataFrame, ca
     booked = (_bookings_of(recips, bookings, CAMPAIGN_CHANNELS).select("task_id", "acct")
               .withColumn("booked", F.lit(1)))
     per = recips.join(flags, ["task_id", "acct"], "left").join(booked, ["task_id", "acct"], "left")
-    return funnel_counts(per)
+    return funnel_counts(per, campaigns)
 
 
-def funnel_counts(per: DataFrame) -> DataFrame:
-    """Aggregate per-(campaign, account) flags into the funnel."""
+def funnel_counts(per: DataFrame, campaigns=CAMPAIGNS) -> DataFrame:
+    """Aggregate per-(campaign, account) flags into the funnel, one row per campaign."""
     d = F.col("delivered") == 1
     c = d & (F.col("clicked") == 1)
     b = c & (F.col("booked") == 1)
     agg = per.groupBy("task_id").agg(
         F.count(F.lit(1)).alias("targeted"), F.count(F.when(d, 1)).alias("delivered"),
         F.count(F.when(c, 1)).alias("clicked"), F.count(F.when(b, 1)).alias("booked"))
-    return agg.select("task_id", "targeted", "delivered", "clicked", "booked",
+    return _every_campaign(agg, campaigns).select("task_id", "targeted", "delivered", "clicked", "booked",
                       _ratio(F.col("clicked"), F.col("delivered")).alias("click_rate"),
                       _ratio(F.col("booked"), F.col("clicked")).alias("book_rate"))
 

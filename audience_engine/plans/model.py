@@ -10,13 +10,13 @@ the driver.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -197,5 +197,12 @@ def minmax_scale(matrix: DataFrame, names: list[str] | None = None) -> DataFrame
     return matrix.selectExpr("acct", *exprs)
 
 
-def model_exists(path: str) -> bool:
-    return os.path.exists(os.path.join(path, "metadata")) if "://" not in path else False
+def model_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a model is stored at ``path``; faults other than a missing path are raised."""
+    try:
+        spark.read.text(f"{path}/metadata")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True

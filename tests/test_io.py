@@ -107,21 +107,20 @@ def test_streaming_funnel_resumes_on_new_files(spark, data_dir, scratch):
     assert os.path.isdir(os.path.join(base, "compacted"))
 
 
-def test_stored_feature_table_follows_its_inputs(spark, data_dir, scratch):
+def test_stored_features_follow_new_rows_in_a_folder_table(spark, data_dir, scratch):
     import shutil
 
     from audience_engine import jobs
 
     root = os.path.join(scratch, "tables")
-    shutil.copytree(os.path.join(data_dir, "odd"), root)
-    first = jobs.stored_feature_matrix(spark, root)
-    again = jobs.stored_feature_matrix(spark, root)
-    assert first.inputFiles() == again.inputFiles()
-    assert sorted(first.collect()) == sorted(jobs.feature_matrix(spark, root).collect())
+    shutil.copytree(os.path.join(data_dir, "odd"), root, ignore=shutil.ignore_patterns("traffic.parquet"))
+    traffic = Tables(spark, os.path.join(data_dir, "odd")).traffic
     path = os.path.join(root, "traffic.parquet")
-    os.utime(path, ns=(os.stat(path).st_atime_ns, os.stat(path).st_mtime_ns + 10 ** 9))
-    rebuilt = jobs.stored_feature_matrix(spark, root)
-    assert rebuilt.inputFiles() != first.inputFiles()
+    traffic.write.parquet(path)
+    total = F.sum("pv_365")
+    before = jobs.stored_feature_matrix(spark, root).agg(total).first()[0]
+    traffic.write.mode("append").parquet(path)
+    assert before > 0 and jobs.stored_feature_matrix(spark, root).agg(total).first()[0] == 2 * before
 
 
 def test_campaign_run_stores_every_stage(spark, data_dir, scratch):
@@ -150,7 +149,7 @@ def test_streaming_funnel_with_campaign_close(spark, data_dir, scratch):
     assert got == batch
 
 
-def test_history_upsert_replaces_only_arriving_keys(spark, scratch):
+def test_late_sends_add_to_the_history_once(spark, scratch):
     import datetime as dt
 
     rows = [dict(raw_acct=a, task_id=7, status=s, send_ts=dt.datetime(2026, 7, 6, h), dt=dt.date(2026, 7, 6))
@@ -160,5 +159,13 @@ def test_history_upsert_replaces_only_arriving_keys(spark, scratch):
     later = table(spark, "sms_sends", [dict(raw_acct="B", task_id=7, status=1,
                                             send_ts=dt.datetime(2026, 7, 7, 8), dt=dt.date(2026, 7, 7))])
     history.merge_campaign(path, later, 7)
+    history.merge_campaign(path, later, 7)
     got = {r.acct: (r.sends, r.delivered) for r in history.read_history(spark, path).collect()}
-    assert got == {"a": (2, 1), "b": (1, 1)}
+    assert got == {"a": (2, 1), "b": (2, 1)}
+
+
+def test_campaigns_without_recipients_have_a_row(spark):
+    sends, clicks, bookings = (table(spark, n, []) for n in ("sms_sends", "sms_clicks", "bookings"))
+    funnel = measurement.campaign_funnel(sends, clicks, bookings).collect()
+    assert len(funnel) == 3 and all(r[1:] == (0, 0, 0, 0, None, None) for r in funnel)
+    assert [r[1:] for r in measurement.window_conversions(sends, bookings).collect()] == [(0, 0, 0)] * 3

@@ -18,6 +18,8 @@ def test_order_features_plan_has_no_expand_or_python(spark, data_dir):
     plan = _plan(jobs.feature_matrix(spark, root))
     assert "Expand" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    for name in ("order_lines", "payments"):
+        assert plan.count(f"{name}.parquet") == 1, name
 
 
 def test_filters_and_columns_reach_the_scan(spark, data_dir):
