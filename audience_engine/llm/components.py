@@ -16,7 +16,7 @@ def _star(edges: DataFrame, larger: bool) -> DataFrame:
     least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
     joined = both.join(least, "a")
     linked = joined.where("b > a") if larger else joined.union(least.selectExpr("a", "a as b", "m"))
-    return linked.select(F.col("b").alias("a"), F.col("m").alias("b")).where("a != b").distinct()
+    return linked.select(F.col("b").alias("a"), F.col("m").alias("b")).where("a != b")
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -41,6 +41,6 @@ def components(edges: DataFrame) -> DataFrame:
         seen = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if seen == mark or not seen[0]:
             break
-        mark, now = seen, stored(_star(_star(now, larger=True), larger=False))
+        mark, now = seen, stored(_star(_star(now, larger=True), larger=False).distinct())
     return now.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         now.select("b", "b").distinct())
