@@ -22,7 +22,7 @@ from audience_engine.operators import ranking, sampling
 from audience_engine.operators.lineage import freeze
 from audience_engine.plans import analysis, audiences, measurement
 from audience_engine.plans import features as feat
-from audience_engine.plans import lists
+from audience_engine.plans import lists, pressure
 from audience_engine.plans import population as pop
 from audience_engine.plans import tags
 from audience_engine.plans.population import BOOKINGS_CTE as _BK
@@ -353,6 +353,21 @@ def packed_shards(spark, root) -> DataFrame:
     return audiences.packed_shards(tiered_audience(spark, root), k=2)
 
 
+def delivery_packs(spark, root) -> DataFrame:
+    """The tiered audience in packs of a thousand accounts, written for hand-over."""
+    return _save_table(audiences.delivery_packs(tiered_audience(spark, root)), _work_path(spark, "delivery-packs"))
+
+
+def contact_frequency_cap(spark, root) -> DataFrame:
+    """Accounts to spare in the latest campaign, as more than one has messaged them in the month before."""
+    return pressure.contact_frequency_cap(_t(spark, root).sms_sends, S.CAMPAIGNS[-1].send_day)
+
+
+def one_message_per_person(spark, root) -> DataFrame:
+    t = _t(spark, root)
+    return lists.one_message_per_person(freeze(_contact_list(spark, root, S.ROUND3)), t.profiles, t.bookings)
+
+
 # --------------------------------------------------------------------------- measurement
 
 def bucket_response(spark, root) -> DataFrame:
@@ -372,6 +387,16 @@ def tag_backtest(spark, root) -> DataFrame:
                                     holdout_truth(spark, root), tags.TAG_NAMES)
 
 
+def tier_backtest(spark, root) -> DataFrame:
+    """Backtest of the third round's rank tiers, their tags and the audience made of them."""
+    contacts, catalog = freeze(_contact_list(spark, root, S.ROUND3)), freeze(tag_catalog(spark, root))
+    tiers = dict(zip(("tier_1m", "tier_3_5m", "tier_all"), audiences.TIERS))
+    parts = {tag: ((tag,), most) for names, most in audiences.TIERS if most for tag in names}
+    parts["tag_app_active"] = (("tag_app_active",), audiences.EXPLORE_RANK)
+    return measurement.tier_backtest(contacts, catalog, freeze(audiences.tiered_audience(contacts, catalog)),
+                                     holdout_truth(spark, root), parts | tiers, list(tiers), S.HOLDOUT_DAYS)
+
+
 def threshold_backtest(spark, root) -> DataFrame:
     return measurement.threshold_backtest(_contact_list(spark, root, S.ROUND3), peak_daily_total(spark, root),
                                           holdout_truth(spark, root), (100_000, 400_000, 500_000))
@@ -411,6 +436,16 @@ def window_conversions(spark, root) -> DataFrame:
     return measurement.window_conversions(t.sms_sends, t.bookings)
 
 
+def contact_fatigue(spark, root) -> DataFrame:
+    t = _t(spark, root)
+    return pressure.contact_fatigue(t.sms_sends, t.bookings)
+
+
+def booking_attribution(spark, root) -> DataFrame:
+    t = _t(spark, root)
+    return pressure.booking_attribution(t.sms_sends, t.bookings)
+
+
 def campaign_daily_funnel(spark, root) -> DataFrame:
     t = _t(spark, root)
     return measurement.campaign_daily_funnel(t.sms_sends, t.sms_clicks, t.bookings)
@@ -556,6 +591,12 @@ def score_population(spark, root) -> DataFrame:
     return _save_table(_model.score_accounts(model, population), _work_path(spark, "scores"))
 
 
+def model_gains(spark, root) -> DataFrame:
+    """How many of the holdout bookers each tenth of the scored population captures."""
+    ranked = ranking.rank_buckets(ranking.global_rank(score_population(spark, root)), k=10)
+    return measurement.model_gains(ranked, holdout_truth(spark, root))
+
+
 def model_self_check(spark, root) -> DataFrame:
     return _model.check_model(_saved_model(spark, root), labelled_table(spark, root))
 
@@ -697,6 +738,8 @@ SELECT CAST(th.threshold AS DOUBLE) threshold, CAST(count(l.acct) AS BIGINT) siz
 FROM th LEFT JOIN l ON l.peak > th.threshold GROUP BY th.threshold
 """
 
+CONTACT_FREQUENCY_CAP_SQL = pressure.contact_frequency_cap_sql(S.CAMPAIGNS[-1].send_day)
+
 TAG_COMBINATIONS_SQL = f"""
 WITH {_BK}, {_CATALOG}, t AS ({pop.HOLDOUT_TRUTH_SQL}),
 k AS (SELECT acct, string_agg(DISTINCT tag, ',' ORDER BY tag) AS combination FROM cat

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from audience_engine.functions.draws import uniform_draw
 from audience_engine.functions.keys import with_account
 from audience_engine.operators.lineage import freeze
+from audience_engine.operators.ranking import rank_rows
 from audience_engine.operators.sampling import random_shards, sample_about, top_k
 from audience_engine.operators.shaping import rank_cutoff
 from audience_engine.plans.tags import tags_of
@@ -122,6 +123,7 @@ def tiered_audience(contacts: DataFrame, catalog: DataFrame, tiers=TIERS, explor
 
 
 PACK_SEPARATOR = "&,"
+PACK_SIZE = 1_000
 
 
 def packed_shards(audience: DataFrame, k: int = 2, sep: str = PACK_SEPARATOR, seed: int | str = 0,
@@ -145,6 +147,13 @@ def packed_shards(audience: DataFrame, k: int = 2, sep: str = PACK_SEPARATOR, se
                      sep).alias("packed"))
 
 
+def delivery_packs(audience: DataFrame, size: int = PACK_SIZE, sep: str = PACK_SEPARATOR) -> DataFrame:
+    """``pack, n, packed``: the audience in text rows of at most ``size`` accounts, so that only their number grows."""
+    numbered = rank_rows(audience.select("acct").distinct(), [F.col("acct")], "_n")
+    return (numbered.groupBy((F.floor((F.col("_n") - 1) / size) + 1).alias("pack"))
+            .agg(F.count(F.lit(1)).alias("n"), F.array_join(F.array_sort(F.collect_list("acct")), sep).alias("packed")))
+
+
 def unpack_shards(packed: DataFrame, sep: str = PACK_SEPARATOR) -> DataFrame:
     """Inverse of :func:`packed_shards`: one row per account with its shard."""
     import re

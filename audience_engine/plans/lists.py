@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from audience_engine.functions.dates import in_last_days
 from audience_engine.functions.draws import uniform_draw
 from audience_engine.functions.keys import with_account
+from audience_engine.operators.components import components
 from audience_engine.operators.joins import restore_original_key as _restore
 from audience_engine.operators.ranking import bucket_of, global_rank, random_rank, rerank
 from audience_engine.operators.shaping import rank_cutoff, score_cutoff
@@ -117,6 +118,26 @@ SPEND_THRESHOLD = 50_000
 POOL_SIZE = 50_000
 
 
+def one_message_per_person(contacts: DataFrame, profiles: DataFrame, bookings: DataFrame) -> DataFrame:
+    """``acct, person, listed, keep``: which listed account of each person to message, the best-ranked one.
+
+    Accounts that share a contact token, directly or through others, are one
+    person, named by the smallest account. Blank tokens tie nothing, nor do
+    rows whose account is the text ``null``.
+    """
+    ties = (with_account(profiles.select("raw_acct", "contact_token").unionByName(
+        bookings.select("raw_acct", "contact_token")))
+        .where(F.col("contact_token").rlike(r"\S") & (F.col("acct") != "null")).select("acct", "contact_token").distinct())
+    # Each account is tied to the first one of its token, so that a shared token gives no pairs.
+    first = ties.groupBy("contact_token").agg(F.min("acct").alias("b"))
+    persons = components(ties.join(first, "contact_token").select(F.col("acct").alias("a"), "b"))
+    named = (contacts.select("acct", "idx").join(persons.withColumnRenamed("node", "acct"), "acct", "left")
+             .select("acct", "idx", F.coalesce("component", "acct").alias("person")))
+    best = named.groupBy("person").agg(F.count(F.lit(1)).alias("listed"), F.min("idx").alias("best"))
+    return named.join(best, "person").select("acct", "person", "listed",
+                                             F.when(F.col("idx") == F.col("best"), 1).otherwise(0).alias("keep"))
+
+
 def spender_control_pool(eligible: DataFrame, lines: DataFrame, traffic: DataFrame, as_of,
                          region: str = BARRED_REGION, threshold: float = SPEND_THRESHOLD, n: int = POOL_SIZE,
                          seed: int | str = 0) -> DataFrame:

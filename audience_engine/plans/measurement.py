@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from audience_engine.functions.keys import with_account
@@ -108,6 +108,54 @@ def audience_backtest(arms: dict[str, DataFrame], truth: DataFrame) -> DataFrame
     return stacked.toDF("arm", "size", "bookers")
 
 
+def tier_backtest(contacts: DataFrame, catalog: DataFrame, audience: DataFrame, truth: DataFrame,
+                  parts: dict[str, tuple], tiers: list[str], days) -> DataFrame:
+    """Size and bookers per holdout day of each part of a list, and of the whole audience.
+
+    ``parts`` maps a name to ``(tags, greatest idx or None)``. The last row,
+    ``audience``, unites the parts named in ``tiers``; the accounts that
+    ``audience`` holds beyond them were drawn to explore and are counted apart.
+    """
+    def holds(names, most):
+        tagged = F.col("tag").isin(list(names))
+        return tagged if most is None else tagged & (F.col("idx") <= most)
+
+    names = [*parts, "audience"]
+    flags = (contacts.select("acct", "idx").join(catalog, "acct").groupBy("acct")
+             .agg(*[F.max(F.when(holds(*part), 1).otherwise(0)).alias(name) for name, part in parts.items()])
+             .withColumn("audience", F.greatest(*tiers)))
+    booked = truth.groupBy("acct").agg(*[F.max(F.when(F.col("booked_day") == day, 1).otherwise(0)).alias(f"day{i}")
+                                         for i, day in enumerate(days, 1)])
+    per = (flags.join(audience.select("acct").distinct().withColumn("sent", F.lit(1)), "acct", "full")
+           .join(booked, "acct", "left").fillna(0)
+           .withColumn("explored", F.when((F.col("sent") == 1) & (F.col("audience") == 0), 1).otherwise(0)))
+
+    def total(column):
+        return F.coalesce(F.sum(column), F.lit(0)).cast("bigint")
+
+    sums = per.agg(*[total(n).alias(n) for n in names],
+                   *[total(F.col(n) * F.col(f"day{i}")).alias(f"{n}_{i}") for n in names for i in (1, 2)],
+                   total("explored").alias("explored"),
+                   total(F.col("explored") * F.greatest("day1", "day2")).alias("explored_bookers"))
+    none = F.lit(0).cast("bigint")
+    return sums.select(F.inline(F.array(*[F.struct(
+        F.lit(n).alias("part"), F.col(n).alias("size"), F.col(f"{n}_1").alias("day1_bookers"),
+        F.col(f"{n}_2").alias("day2_bookers"), (F.col("explored") if n == "audience" else none).alias("explored"),
+        (F.col("explored_bookers") if n == "audience" else none).alias("explored_bookers")) for n in names])))
+
+
+def model_gains(bucketed: DataFrame, truth: DataFrame) -> DataFrame:
+    """Per score bucket: accounts, bookers, share of all bookers captured so far, and lift over the average."""
+    counts = (bucketed.join(_booked_accounts(truth), "acct", "left").groupBy("bucket")
+              .agg(F.count(F.lit(1)).alias("accounts"), F.count("booked").alias("bookers")))
+    every, so_far = Window.partitionBy(), Window.orderBy("bucket")  # over one row per bucket
+    bookers = F.sum("bookers").over(every)
+    return counts.select("bucket", "accounts", "bookers",
+                         _ratio(F.sum("bookers").over(so_far), bookers).alias("capture"),
+                         _ratio(F.col("bookers") / F.col("accounts") * F.sum("accounts").over(every), bookers)
+                         .alias("lift"))
+
+
 def audience_overlap(a: DataFrame, b: DataFrame) -> DataFrame:
     """Size of ``a`` and how many of its accounts are in ``b``."""
     joined = (a.select("acct").distinct()

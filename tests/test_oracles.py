@@ -5,7 +5,7 @@ import os
 import pytest
 
 from audience_engine import jobs
-from audience_engine.plans import analysis, features, lists, measurement, population, tags
+from audience_engine.plans import analysis, features, lists, measurement, population, pressure, tags
 from oracle import compare
 
 CASES = {
@@ -52,6 +52,9 @@ CASES = {
     "repeat_conversions": (jobs.repeat_conversions, measurement.REPEAT_CONVERSIONS_SQL),
     "window_conversions": (jobs.window_conversions, measurement.WINDOW_CONVERSIONS_SQL),
     "campaign_funnel": (jobs.campaign_funnel, measurement.CAMPAIGN_FUNNEL_SQL),
+    "contact_frequency_cap": (jobs.contact_frequency_cap, jobs.CONTACT_FREQUENCY_CAP_SQL),
+    "contact_fatigue": (jobs.contact_fatigue, pressure.CONTACT_FATIGUE_SQL),
+    "booking_attribution": (jobs.booking_attribution, pressure.BOOKING_ATTRIBUTION_SQL),
     "campaign_daily_funnel": (jobs.campaign_daily_funnel, measurement.CAMPAIGN_DAILY_FUNNEL_SQL),
     "streaming_campaign_funnel": (jobs.streaming_campaign_funnel, measurement.CAMPAIGN_FUNNEL_SQL),
     "key_spelling_audit": (jobs.key_spelling_audit, analysis.KEY_SPELLING_AUDIT_SQL),
