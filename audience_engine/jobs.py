@@ -20,7 +20,7 @@ from audience_engine import settings as S
 from audience_engine.functions.draws import draw_sql as _draw
 from audience_engine.operators import ranking, sampling
 from audience_engine.operators.lineage import freeze
-from audience_engine.plans import analysis, audiences, measurement
+from audience_engine.plans import analysis, audiences, checks, measurement
 from audience_engine.plans import features as feat
 from audience_engine.plans import lists, pressure
 from audience_engine.plans import population as pop
@@ -82,6 +82,15 @@ def feature_matrix(spark, root) -> DataFrame:
     return feat.feature_matrix(t.profiles, t.order_lines, t.luxury_skus, t.payments, t.traffic, AS_OF)
 
 
+def feature_drift(spark, root) -> DataFrame:
+    """How far order, instalment and traffic features have shifted in the month before the anchor date."""
+    t = _t(spark, root)
+    before, now = [[feat.order_totals(t.order_lines, t.luxury_skus, day, feat.SHORT_HORIZON),
+                    feat.installment_features(t.payments, day), feat.traffic_features(t.traffic, day)]
+                   for day in (S.EARLIER_AS_OF, AS_OF)]
+    return checks.feature_drift(before, now)
+
+
 # --------------------------------------------------------------------------- populations
 
 def personal_accounts(spark, root) -> DataFrame:
@@ -326,8 +335,8 @@ def treatment_all_tags(spark, root) -> DataFrame:
     return audiences.treatment_all_tags(contacts, catalog, t.sms_sends)
 
 
-def _round2_arms(spark, root):
-    eligible = eligible_population(spark, root)
+def _round2_arms(spark, root, eligible: DataFrame | None = None):
+    eligible = eligible if eligible is not None else eligible_population(spark, root)
     t, catalog, any_tag, all_tags = _treatments(spark, root, eligible)
     any_tag, all_tags = freeze(any_tag), freeze(all_tags)
     pool = lists.spender_control_pool(eligible, t.order_lines, t.traffic, AS_OF)
@@ -353,6 +362,16 @@ def packed_shards(spark, root) -> DataFrame:
     return audiences.packed_shards(tiered_audience(spark, root), k=2)
 
 
+def arm_balance_report(spark, root) -> DataFrame:
+    """Whether treatments and control arms are alike in score, spend and member level, before they are sent."""
+    eligible = eligible_population(spark, root)
+    any_tag, all_tags, controls = _round2_arms(spark, root, eligible)
+    arms = {"treatment_any": any_tag, "treatment_all": all_tags,
+            **{f"control_{i}": controls.where(F.col("arm") == i) for i in range(1, 5)}}
+    return checks.arm_balance(arms, lists.stand_in_scores(scoring_population(spark, root, eligible)),
+                              order_totals(spark, root), profile_features(spark, root))
+
+
 def delivery_packs(spark, root) -> DataFrame:
     """The tiered audience in packs of a thousand accounts, written for hand-over."""
     return _save_table(audiences.delivery_packs(tiered_audience(spark, root)), _work_path(spark, "delivery-packs"))

@@ -10,6 +10,8 @@ import datetime as _dt
 from dataclasses import dataclass, field
 
 AS_OF = _dt.date(2026, 7, 1)
+# The anchor that features are compared with to see whether they have shifted.
+EARLIER_AS_OF = _dt.date(2026, 6, 1)
 HOLDOUT_DAYS = (_dt.date(2026, 7, 2), _dt.date(2026, 7, 3))
 LABEL_END = _dt.date(2026, 7, 3)
 BARRED_REGION = "Calder"
