@@ -7,10 +7,12 @@ of whole lines with ``RUN_WORDS`` words or more therefore holds a selected
 fingerprint, and the same one wherever the run occurs.
 
 Fingerprints that occur more than once give the places where runs may repeat.
-From these each match is extended both ways: every run of ``RUN_WORDS`` words
-that covers such a place is compared with the first one of the same content, in
-the order of documents and lines. The later ones are deleted; where they
-overlap, they make up one longer repeated passage.
+From these each match is extended both ways, as far as whole lines agree: every
+run that covers such a place is compared with the first one of the same content,
+in the order of documents and lines, and the later ones are deleted. A run goes
+from a line forward, or from a line back, until it holds ``RUN_WORDS`` words.
+Each line of a longer match lies in a forward run that ends within the match or
+in the one that goes back from its last line, so together they cover all of it.
 
 Everything runs as Spark SQL, and only hashes are grouped, never text.
 """
@@ -29,10 +31,11 @@ RUN_WORDS = UNIT_WORDS + WINDOW_WORDS
 
 
 def _hashed_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, pos, last, run, place, fingerprint`` of each line.
+    """``doc_id, pos, runs, place, fingerprint`` of each line.
 
-    ``run`` is the hash of the ``RUN_WORDS`` words from this line up to line
-    ``last``, and ``place`` the line of the ``fingerprint`` selected there.
+    ``runs`` has ``pos, last, run`` (first line, last line and hash) of the run
+    forward from this line and of the one back from it, unless that is also a
+    run forward. ``place`` is the line of the ``fingerprint`` selected there.
     """
     line = F.trim(F.translate("line", "\t\r", "  "))
     lines = (docs.where("text is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
@@ -44,7 +47,10 @@ def _hashed_lines(docs: DataFrame) -> DataFrame:
     lines = (lines.withColumn("copy", F.row_number().over(Window.partitionBy("doc_id", "pos").orderBy("hash")))
              .where("copy = 1"))
     doc = Window.partitionBy("doc_id").orderBy("pos")
-    lines = lines.withColumn("before", F.sum("words").over(doc) - F.col("words"))
+    lines = lines.withColumn("upto", F.sum("words").over(doc)).withColumn("before", F.col("upto") - F.col("words"))
+    back = Window.partitionBy("doc_id").orderBy("upto").rangeBetween(1 - RUN_WORDS, 0)
+    # Without its last line, a run back that is also one forward is too short.
+    longer = F.col("hash").isNotNull() & (F.sum("words").over(back) - F.col("words") >= RUN_WORDS)
 
     def ahead(words: int):
         return Window.partitionBy("doc_id").orderBy("before").rangeBetween(0, words - 1)
@@ -53,11 +59,17 @@ def _hashed_lines(docs: DataFrame) -> DataFrame:
         full = F.col("hash").isNotNull() & (F.sum("words").over(ahead(words)) >= words)
         return F.when(full, F.xxhash64(F.collect_list("hash").over(ahead(words))))
 
-    return (lines.withColumn("unit", content(UNIT_WORDS)).withColumn("run", content(RUN_WORDS))
-            .withColumn("last", F.max(F.when(F.col("hash").isNotNull(), F.col("pos"))).over(ahead(RUN_WORDS)))
+    filled = F.when(F.col("hash").isNotNull(), F.col("pos"))
+    forward = F.struct("pos", "last", "run")
+    backward = F.struct(F.col("start").alias("pos"), F.col("pos").alias("last"), F.col("run_back").alias("run"))
+    return (lines.withColumn("run_back", F.when(longer, F.xxhash64(F.collect_list("hash").over(back))))
+            .withColumn("start", F.min(filled).over(back))
+            .withColumn("unit", content(UNIT_WORDS)).withColumn("run", content(RUN_WORDS))
+            .withColumn("last", F.max(filled).over(ahead(RUN_WORDS)))
             .withColumn("least", F.min(F.when(F.col("unit").isNotNull(), F.struct("unit", "pos")))
                         .over(ahead(WINDOW_WORDS)))
-            .select("doc_id", "pos", "last", "run", F.col("least.pos").alias("place"),
+            .select("doc_id", "pos", F.filter(F.array(forward, backward), lambda r: r["run"].isNotNull()).alias("runs"),
+                    F.col("least.pos").alias("place"),
                     F.col("least.unit").alias("fingerprint")))
 
 
@@ -78,8 +90,8 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     repeated = selected.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
     places = selected.join(repeated, "fingerprint", "left_semi").groupBy("doc_id").agg(
         F.sort_array(F.collect_list("place")).alias("places"))
-    runs = (lines.where("run is not null").join(places, "doc_id")
-            .where("exists(places, p -> p between pos and last)").select("doc_id", "pos", "last", "run"))
+    runs = (lines.where("size(runs) > 0").join(places, "doc_id")
+            .select("doc_id", F.inline(F.expr("filter(runs, r -> exists(places, p -> p between r.pos and r.last))"))))
     first = runs.groupBy("run").agg(F.min(F.struct("doc_id", "pos")).alias("first"), F.count("*").alias("n"))
     later = (runs.join(first.where("n > 1"), "run").where(F.struct("doc_id", "pos") > F.col("first"))
              .select("doc_id", "pos", "last"))
