@@ -63,24 +63,31 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     Returns ``doc_id, item_id, first_word, n_words, similarity`` of the most
     similar place for each pair of a document and an item, the first one among
     equals. Other columns are ignored; so are NULL texts, and items of fewer
-    than five words, which are too short to tell a copy by.
+    than five words, which are too short to tell a copy by. Rows that repeat an
+    id and its text count once; different texts of one id are compared each.
     """
-    known = items.select(F.col("item_id").cast("bigint"), _shingles("text").alias("s")).where("size(s) > 0").select(
-        "item_id", F.size("s").alias("size"), F.posexplode("s").alias("at", "shingle"))
+    known = (items.select(F.col("item_id").cast("bigint"), F.col("text").cast("string")).distinct()
+             .select("item_id", F.xxhash64("text").alias("item_key"), _shingles("text").alias("s"))
+             .where("size(s) > 0")
+             .select("item_id", "item_key", F.size("s").alias("size"), F.posexplode("s").alias("at", "shingle")))
     wanted = known.select("shingle", "at", "size").distinct()
     if wanted.count() <= MOST_BROADCAST:
         wanted = F.broadcast(wanted)
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).where("text is not null")
-    found = texts.select("doc_id", F.posexplode(_shingles("text")).alias("pos", "shingle")).join(wanted, "shingle")
-    starts = found.select("doc_id", "size", F.greatest(F.col("pos") - F.col("at"), F.lit(0)).alias("start")).distinct()
-
-    places = starts.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("places"))
-    windows = (texts.join(places, "doc_id").select("doc_id", "places", _shingles("text").alias("s"))
-               .select("doc_id", F.expr("inline(transform(places, p -> struct(p.start, p.size, "
-                                        "slice(s, p.start + 1, p.size) as part)))"))
-               .select("doc_id", "start", "size", F.explode("part").alias("shingle")))
-    ours = _blocks(_fingerprints(windows, "doc_id", "start", "size"))
-    theirs = _blocks(_fingerprints(known.select("item_id", "size", "shingle"), "item_id", "size")
+    texts = (docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).where("text is not null")
+             .withColumn("key", F.xxhash64("text")))
+    found = texts.select("doc_id", "key", F.posexplode(_shingles("text")).alias("pos", "shingle")).join(wanted, "shingle")
+    starts = found.select("doc_id", "key", "size",
+                          F.greatest(F.col("pos") - F.col("at"), F.lit(0)).alias("start")).distinct()
+
+    places = starts.groupBy("doc_id", "key").agg(F.collect_list(F.struct("start", "size")).alias("places"))
+    # Repeated rows give the same windows, of which one is kept; that moves less than distinct texts would.
+    windows = (texts.join(places, ["doc_id", "key"]).select("doc_id", "key", "places", _shingles("text").alias("s"))
+               .select("doc_id", "key", F.expr("inline(transform(places, p -> struct(p.start, p.size, "
+                                               "slice(s, p.start + 1, p.size) as part)))"))
+               .dropDuplicates(["doc_id", "key", "start", "size"])
+               .select("doc_id", "key", "start", "size", F.explode("part").alias("shingle")))
+    ours = _blocks(_fingerprints(windows, "doc_id", "key", "start", "size"))
+    theirs = _blocks(_fingerprints(known.select("item_id", "item_key", "size", "shingle"), "item_id", "item_key", "size")
                      .withColumnsRenamed({"members": "item_members"})).withColumnRenamed("simhash", "item_simhash")
     # Similar pairs agree in several blocks; the first of them speaks for the pair.
     edges = [BITS * k // (RADIUS + 1) for k in range(RADIUS + 2)]
