@@ -3,6 +3,8 @@
 Every text is covered by overlapping windows, as long as a template. MinHash
 bands of a window retrieve the templates it resembles; then the share of the
 template's five-word shingles that the text holds there is computed exactly.
+Where places of several templates overlap, the one that covers most counts.
+Texts without any shingle of a template are passed over.
 
 Each band is one hash. A window that holds 80 % of a template's shingles has a
 Jaccard similarity of at least 0.8 / 1.2 with it, so that all 12 bands miss it
@@ -13,13 +15,14 @@ similarity above 0.58 and a miss of one in 30,000.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from audience_engine.llm.license_templates import TEMPLATES
 from audience_engine.llm.shingles import WordHashes, mix, shingle_hashes
 from audience_engine.llm.tables import read
 from audience_engine.llm.workers import share
@@ -29,23 +32,6 @@ LEAST_CONTAINMENT = 0.8
 BANDS = 12
 WORDS_AT_ONCE = 1 << 18
 
-# Common licence statements and the standard notices of public licences.
-TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "MIT": "Released under the MIT License.",
-    "Apache-2.0 notice": "Unless required by applicable law or agreed to in writing, software distributed under the "
-                         "License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, "
-                         "either express or implied.",
-    "BSD notice": "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                  "provided that the following conditions are met",
-    "GPL notice": "This program is free software: you can redistribute it and/or modify it under the terms of the "
-                  "GNU General Public License as published by the Free Software Foundation",
-    "MIT notice": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-                  "associated documentation files (the \"Software\"), to deal in the Software without restriction",
-}
-
 # Letters and digits in lower case; any other ASCII character is a space.
 _PLAIN = bytes(ord(chr(b).lower()) if chr(b).isalnum() else 32 for b in range(128)) + bytes(range(128, 256))
 
@@ -64,34 +50,65 @@ def _sliding_minimum(values: np.ndarray, n: int) -> np.ndarray:
 
 
 def _bands(shingles: np.ndarray, n: int) -> Iterator[np.ndarray]:
-    for band in range(BANDS if n > 1 else 1):
+    for band in range(BANDS):
         yield _sliding_minimum(mix(shingles ^ mix(np.array([band + 1], np.uint64))), n)
 
 
+def _best(places: list[tuple]) -> Iterator[tuple]:
+    """Of places ``(text, first, last, shingles found, containment, ...)`` that overlap, the one that covers most."""
+    taken: dict[int, list[tuple[int, int]]] = {}
+    for place in sorted(places, key=lambda p: (-p[3], -p[4])):
+        text, first, last = place[:3]
+        if all(last < a or first > b for a, b in taken.setdefault(text, [])):
+            taken[text].append((first, last))
+            yield place
+
+
 class _Templates:
-    def __init__(self, templates: Mapping[str, str]):
+    def __init__(self, templates: Mapping[str, str | Sequence[str]]):
         self.words = WordHashes()
-        self.names, self.shingles = list(templates), [shingle_hashes(self.words.of(_words(t)), SHINGLE_WORDS)
-                                                      for t in templates.values()]
+        texts = [(name, t) for name, some in templates.items() for t in ([some] if isinstance(some, str) else some)]
+        self.names, self.shingles = [name for name, _ in texts], [
+            shingle_hashes(self.words.of(words), SHINGLE_WORDS) if len(words := _words(t)) >= SHINGLE_WORDS
+            else np.array([], np.uint64) for _, t in texts]
         self.by_length: dict[int, list[int]] = {}
         for k, s in enumerate(self.shingles):
             if len(s):
                 self.by_length.setdefault(len(s), []).append(k)
+        self.minima = {n: np.array([[b[0] for b in _bands(self.shingles[k], n)] for k in names])
+                       for n, names in self.by_length.items()}
+        self.known = np.unique(np.concatenate([np.array([], np.uint64), *self.shingles]))
+        self.ends = np.zeros(1 << 16, bool)
+        self.ends[self.known & np.uint64(0xFFFF)] = True
+
+    def _near(self, hashes: list[np.ndarray]) -> list[int]:
+        """Which of the texts hold a shingle of any template."""
+        ends = np.cumsum([len(h) for h in hashes])
+        if not len(self.known) or not len(ends) or ends[-1] < SHINGLE_WORDS:
+            return []
+        shingles = shingle_hashes(np.concatenate(hashes), SHINGLE_WORDS)
+        maybe = np.flatnonzero(self.ends[shingles & np.uint64(0xFFFF)])
+        return np.unique(np.searchsorted(ends, maybe[np.isin(shingles[maybe], self.known)], "right")).tolist()
 
     def find(self, texts: list[tuple[int, list[bytes]]]) -> Iterator[tuple[int, str, int, int, float]]:
         """``(row, template, first word, words, containment)`` in texts given as ``(row, words)``."""
         hashes = [self.words.of(words) for _, words in texts]
-        ends = np.cumsum([len(h) for h in hashes])
-        shingles = shingle_hashes(np.concatenate(hashes), SHINGLE_WORDS) if len(ends) and ends[-1] else np.array([])
+        near = self._near(hashes)
+        if not near:
+            return
+        texts, hashes = [texts[k] for k in near], [hashes[k] for k in near]
+        ends, places = np.cumsum([len(h) for h in hashes]), []
+        shingles = shingle_hashes(np.concatenate(hashes), SHINGLE_WORDS)
+        mixed = [mix(shingles ^ mix(np.array([band + 1], np.uint64))) for band in range(BANDS)]
         for n, names in self.by_length.items():
             if len(shingles) < n:
                 continue
             step, found = max(1, n // 8), {k: [] for k in names}
-            own = {k: list(_bands(self.shingles[k], n)) for k in names}
-            for band, minima in enumerate(_bands(shingles, n)):
-                minima = minima[::step]
-                for k in names:
-                    found[k].append(np.flatnonzero(minima == own[k][band][0]) * step)
+            for band, own in enumerate(self.minima[n].T):
+                minima = _sliding_minimum(mixed[band], n)[::step]
+                at = np.flatnonzero(np.isin(minima, own))
+                for k, least in zip(names, own):
+                    found[k].append(at[minima[at] == least] * step)
             for k in names:
                 starts, last = np.unique(np.concatenate(found[k])), {}
                 for start in starts.tolist():
@@ -99,23 +116,28 @@ class _Templates:
                     begin = int(ends[text]) - len(hashes[text])
                     # The statement may begin up to a step before the window, and never leaves the text.
                     low, high = max(begin, start - step + 1), min(start + n + step - 1, int(ends[text]) - SHINGLE_WORDS + 1)
-                    share_ = np.isin(self.shingles[k], shingles[low:max(low, high)]).mean()
+                    part = shingles[low:max(low, high)]
+                    share_ = np.isin(self.shingles[k], part).mean()
                     before = last.get(text)
-                    if share_ < LEAST_CONTAINMENT or before and start < before[0] + n and share_ <= before[2]:
+                    if share_ < LEAST_CONTAINMENT or before and start < before[0] + n and share_ <= before[1][4]:
                         continue
                     if before and start >= before[0] + n:
-                        yield texts[text][0], self.names[k], before[1], n + SHINGLE_WORDS - 1, before[2]
-                    last[text] = (start, start - begin, float(share_))
-                for text, (_, at, share_) in last.items():
-                    yield texts[text][0], self.names[k], at, n + SHINGLE_WORDS - 1, share_
+                        places.append(before[1])
+                    held = low + np.flatnonzero(np.isin(part, self.shingles[k]))
+                    last[text] = start, (text, int(held[0]), int(held[-1]), round(share_ * n), float(share_), k,
+                                         start - begin)
+                places += [place for _, place in last.values()]
+        for text, _, _, _, share_, k, at in _best(places):
+            yield texts[text][0], self.names[k], at, len(self.shingles[k]) + SHINGLE_WORDS - 1, share_
 
 
-def find_licenses(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES) -> DataFrame:
+def find_licenses(docs: DataFrame, templates: Mapping[str, str | Sequence[str]] = TEMPLATES) -> DataFrame:
     """Licence statements in the texts of ``docs`` (``doc_id``, ``text``; other columns are ignored).
 
     Returns ``doc_id, license, first_word, n_words, containment`` for each
-    place. Overlapping places of one template count once, where the most of it
-    is found. NULL and empty texts hold none. Templates need five words.
+    place. Where places overlap, the template that covers most of the text is
+    returned. NULL and empty texts hold none. A name may have several templates;
+    each needs five words.
     """
     shared = share(docs.sparkSession, dict(templates))
 
