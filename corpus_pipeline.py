@@ -25,12 +25,27 @@ SHINGLE_WORDS, LEAST_SIMILARITY_PERCENT = 5, 80
 END_OF_TEXT = 49407
 
 
-def _leave_out(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` without those whose ``doc_id`` is in ``ids``; texts are shuffled only if the ids are too many."""
-    path = work_path(docs.sparkSession, "left-out")
+def _stored_ids(ids: DataFrame) -> DataFrame:
+    """The distinct ``doc_id`` of ``ids``, computed once; a join with them shuffles texts only if they are too many."""
+    path = work_path(ids.sparkSession, "ids")
     ids.select("doc_id").distinct().write.parquet(path)
-    ids = docs.sparkSession.read.parquet(path)
-    return docs.join(F.broadcast(ids) if ids.count() <= MOST_BROADCAST else ids, "doc_id", "left_anti")
+    ids = ids.sparkSession.read.parquet(path)
+    return F.broadcast(ids) if ids.count() <= MOST_BROADCAST else ids
+
+
+def _leave_out(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` without those whose ``doc_id`` is in ``ids``."""
+    return docs.join(_stored_ids(ids), "doc_id", "left_anti")
+
+
+def _one_row_each(docs: DataFrame) -> DataFrame:
+    """One row of each ``doc_id`` and text: the first in the order of the other columns."""
+    repeated = _stored_ids(docs.groupBy("doc_id").count().where("count > 1"))
+    if repeated.isEmpty():
+        return docs
+    first = (docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id", "text")
+             .agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*"))
+    return docs.join(repeated, "doc_id", "left_anti").unionByName(first)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -46,9 +61,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
+    """Keep the first document of each group of near copies, and one row of it if rows repeat."""
     groups = similar_documents(docs, SHINGLE_WORDS, LEAST_SIMILARITY_PERCENT)
-    return _leave_out(docs, groups.where("doc_id != component_id"))
+    return _one_row_each(_leave_out(docs, groups.where("doc_id != component_id")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
