@@ -4,7 +4,7 @@ Each stage is computed once, written under ``out``, and read back by the
 stages after it, so no stage recomputes another's plan and a rerun can start
 from any stored stage. The stages are those a targeting team runs for one
 campaign: features and populations, the propensity model, scores, the ranked
-and contact lists, tags, the tiered audience with its hand-over shards, the
+and contact lists, tags, the tiered audience with its hand-over packs, the
 delivery list, and the backtest reports.
 """
 
@@ -27,7 +27,7 @@ log = logging.getLogger("audience_engine")
 
 def run_campaign(spark: SparkSession, root: str, out: str, as_of=S.AS_OF, policy: S.SuppressionPolicy = S.ROUND3,
                  model_settings: S.ModelSettings = S.ModelSettings(), holdout_days=S.HOLDOUT_DAYS,
-                 label_end=S.LABEL_END, shards: int = 2) -> dict[str, DataFrame]:
+                 label_end=S.LABEL_END) -> dict[str, DataFrame]:
     """Run every stage for one campaign; returns the stored stage tables by name."""
     t = Tables(spark, root)
     stored: dict[str, DataFrame] = {}
@@ -63,7 +63,7 @@ def run_campaign(spark: SparkSession, root: str, out: str, as_of=S.AS_OF, policy
 
     catalog = keep("tag_catalog", tags.tag_catalog(t.finance_events, t.fin_trades, t.holdings, as_of))
     audience = keep("audience", audiences.tiered_audience(contacts, catalog, seed=model_settings.seed))
-    keep("shards", audiences.packed_shards(audience, k=shards, seed=model_settings.seed))
+    keep("packs", audiences.delivery_packs(audience))
     delivery = keep("delivery", lists.delivery_list(audience, t.bookings, t.profiles, as_of))
     delivery.write.mode("overwrite").text(os.path.join(out, "delivery_txt"))
 

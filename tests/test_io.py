@@ -136,6 +136,9 @@ def test_campaign_run_stores_every_stage(spark, data_dir, scratch):
     assert sorted(r.rn for r in ranked) == list(range(1, len(ranked) + 1))
     assert {r.acct for r in stages["contacts"].collect()} <= {r.acct for r in ranked}
     assert stages["delivery"].count() <= stages["audience"].count()
+    packs = stages["packs"].collect()
+    assert [a for p in sorted(packs) for a in p.packed.split("&,")] == sorted(r.acct for r in stages["audience"].collect())
+    assert all(p.n <= 1_000 for p in packs)
     for name in ("model", "contacts_tsv", "delivery_txt", "training_table_tsv"):
         assert os.path.isdir(os.path.join(out, name))
 
