@@ -33,7 +33,7 @@ WINDOW_BYTES, ANCHOR_BYTES = 200, 64
 # Windows hashed at once, so that long texts take no more memory.
 PIECE = 1 << 17
 # Bytes of stretches in a shard, and different stretches of one name that may go to the same shard.
-SHARD_BYTES, MOST_OF_NAME = 1 << 23, 20_000
+SHARD_BYTES, MOST_OF_NAME = 1 << 21, 4_000
 MOST_BROADCAST = 2_000_000
 STRETCH = "name bigint, content bigint, doc_id bigint, twin bigint, start bigint, windows bigint"
 
