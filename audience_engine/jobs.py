@@ -20,7 +20,7 @@ from audience_engine import settings as S
 from audience_engine.functions.draws import draw_sql as _draw
 from audience_engine.operators import ranking, sampling
 from audience_engine.operators.lineage import freeze
-from audience_engine.plans import analysis, audiences, checks, measurement
+from audience_engine.plans import activity, analysis, audiences, calibration, checks, effects, measurement, tag_sets
 from audience_engine.plans import features as feat
 from audience_engine.plans import lists, pressure
 from audience_engine.plans import population as pop
@@ -34,6 +34,8 @@ from audience_engine.sources.tables import Tables
 from audience_engine.sources.text import export_tsv as _export_tsv
 from audience_engine.sources.text import save_table as _save_table
 from audience_engine.streaming.funnel import run_streaming_funnel as _run_streaming_funnel
+from audience_engine.streaming.inputs import state_folder as _state_folder
+from audience_engine.streaming.tag_catalog import run_streaming_catalog as _run_streaming_catalog
 
 AS_OF = S.AS_OF
 TRUTH_END = S.HOLDOUT_DAYS[-1] + _dt.timedelta(days=1)
@@ -118,8 +120,9 @@ def scoring_population(spark, root, eligible: DataFrame | None = None) -> DataFr
                        _work_path(spark, "scoring-population"))
 
 
-def _labels(spark, root) -> DataFrame:
-    return _save_table(pop.training_set(eligible_population(spark, root), _t(spark, root).bookings),
+def _labels(spark, root, eligible: DataFrame | None = None) -> DataFrame:
+    eligible = eligible if eligible is not None else eligible_population(spark, root)
+    return _save_table(pop.training_set(eligible, _t(spark, root).bookings),
                        _work_path(spark, "training-set"))
 
 
@@ -225,6 +228,26 @@ def tag_ip_region(spark, root) -> DataFrame:
     return tags.tag_ip_region(t.finance_events, t.ip_ranges, AS_OF)
 
 
+def tag_top_holding_band(spark, root) -> DataFrame:
+    t = _t(spark, root)
+    return tags.tag_top_holding_band(t.finance_events, t.holdings, AS_OF)
+
+
+# --------------------------------------------------------------------------- activity
+
+def activity_history(spark, root) -> DataFrame:
+    """A year of active days up to the anchor date: stored as of the day before, then moved on by one day."""
+    events, folder = _t(spark, root).finance_events, _work_path(spark, "activity-history")
+    activity.stored_history(events, folder, AS_OF - _dt.timedelta(days=1))
+    return activity.stored_history(events, folder, AS_OF)
+
+
+def tag_widening(spark, root) -> DataFrame:
+    """Whether behavioural tags deserve longer windows on the third contact list."""
+    return activity.tag_widening(activity.build_history(_t(spark, root).finance_events, AS_OF),
+                                 _contact_list(spark, root, S.ROUND3), holdout_truth(spark, root))
+
+
 # --------------------------------------------------------------------------- ranks and lists
 
 def global_rank(spark, root) -> DataFrame:
@@ -362,6 +385,23 @@ def packed_shards(spark, root) -> DataFrame:
     return audiences.packed_shards(tiered_audience(spark, root), k=2)
 
 
+def matched_control_arm(spark, root) -> DataFrame:
+    """An untreated account of like score and spend for each one treated in the second campaign."""
+    t, contacts = _t(spark, root), freeze(_contact_list(spark, root, S.ROUND2))
+    catalog = freeze(tag_catalog(spark, root))
+    arms = [f(contacts, catalog, t.sms_sends) for f in (audiences.treatment_any_tag, audiences.treatment_all_tags)]
+    treated = freeze(arms[0].select("acct").unionByName(arms[1].select("acct")).distinct())
+    spend = order_totals(spark, root).select("acct", analysis.band_of("order_amt", analysis.SPEND_EDGES).alias("spend_band"))
+    banded = freeze(lists.stand_in_scores(contacts.select("acct")).join(spend, "acct", "left").select(
+        "acct", F.floor(F.col("prob1") * 20).cast("int").alias("score_band"), "spend_band"))
+    sent = audiences.campaign_recipients(t.sms_sends, S.FIRST_CAMPAIGN_TASK)
+    pool = banded.join(treated, "acct", "left_anti").join(sent, "acct", "left_anti")
+    matched = _save_table(audiences.matched_controls(banded.join(treated, "acct", "left_semi"), pool,
+                                                     ["score_band", "spend_band"]), _work_path(spark, "matched-controls"))
+    matched.where("control is not null").select("control").write.text(_work_path(spark, "matched-controls-delivery"))
+    return matched
+
+
 def arm_balance_report(spark, root) -> DataFrame:
     """Whether treatments and control arms are alike in score, spend and member level, before they are sent."""
     eligible = eligible_population(spark, root)
@@ -455,6 +495,12 @@ def window_conversions(spark, root) -> DataFrame:
     return measurement.window_conversions(t.sms_sends, t.bookings)
 
 
+def delivery_effect(spark, root) -> DataFrame:
+    """How much more often reached recipients booked than alike ones whose messages failed, with an interval."""
+    t = _t(spark, root)
+    return effects.delivery_effect(t.sms_sends, t.bookings, t.finance_events)
+
+
 def contact_fatigue(spark, root) -> DataFrame:
     t = _t(spark, root)
     return pressure.contact_fatigue(t.sms_sends, t.bookings)
@@ -502,6 +548,10 @@ def tag_combinations(spark, root) -> DataFrame:
     return analysis.tag_combinations(tag_catalog(spark, root), holdout_truth(spark, root), tags.TAG_NAMES)
 
 
+def frequent_tag_sets(spark, root) -> DataFrame:
+    return tag_sets.frequent_tag_sets(freeze(tag_catalog(spark, root)), holdout_truth(spark, root))
+
+
 def feature_response(spark, root) -> DataFrame:
     t = _t(spark, root)
     values = {"peak_holding": tags.peak_daily_total(t.holdings, AS_OF).select("acct", "peak"),
@@ -565,8 +615,8 @@ def _labelled(spark, labels: DataFrame, matrix: DataFrame) -> DataFrame:
     return stored
 
 
-def labelled_table(spark, root, matrix: DataFrame | None = None) -> DataFrame:
-    return _labelled(spark, _labels(spark, root), matrix if matrix is not None else feature_matrix(spark, root))
+def labelled_table(spark, root, matrix: DataFrame | None = None, eligible: DataFrame | None = None) -> DataFrame:
+    return _labelled(spark, _labels(spark, root, eligible), matrix if matrix is not None else feature_matrix(spark, root))
 
 
 def _model_path(spark, root) -> str:
@@ -604,12 +654,18 @@ def train_propensity_model(spark, root) -> DataFrame:
 def score_population(spark, root) -> DataFrame:
     model = _saved_model(spark, root)
     matrix = stored_feature_matrix(spark, root)
-    labelled = labelled_table(spark, root, matrix)
+    eligible = eligible_population(spark, root)
+    labelled = labelled_table(spark, root, matrix, eligible)
     _save_table(_model.check_model(model, labelled), _work_path(spark, "in-sample-check"))
-    population = matrix.join(scoring_population(spark, root), "acct", "left_semi")
+    population = matrix.join(scoring_population(spark, root, eligible), "acct", "left_semi")
     return _save_table(_model.score_accounts(model, population), _work_path(spark, "scores"))
 
 
+def calibrated_scores(spark, root) -> DataFrame:
+    """The model's scores with the booking rate to expect at each, learned from holdout bookers."""
+    return calibration.calibrated_scores(score_population(spark, root), holdout_truth(spark, root))
+
+
 def model_gains(spark, root) -> DataFrame:
     """How many of the holdout bookers each tenth of the scored population captures."""
     ranked = ranking.rank_buckets(ranking.global_rank(score_population(spark, root)), k=10)
@@ -661,7 +717,14 @@ def sent_history_merge(spark, root) -> DataFrame:
 def streaming_campaign_funnel(spark, root) -> DataFrame:
     """Resumes where the last call over the same folder ended, also one of an earlier application."""
     path = _work_path(spark, f"streaming-funnel-{_source_key(root)}", unique=False)
-    return _run_streaming_funnel(spark, root, path)
+    return _run_streaming_funnel(spark, root,
+                                 _state_folder(spark, root, ["sms_sends", "sms_clicks", "bookings"], path))
+
+
+def streaming_tag_catalog(spark, root) -> DataFrame:
+    """Runs of days on which accounts have a tag; resumes like the funnel."""
+    path = _work_path(spark, f"streaming-tags-{_source_key(root)}", unique=False)
+    return _run_streaming_catalog(spark, root, _state_folder(spark, root, ["finance_events"], path))
 
 
 # --------------------------------------------------------------------------- oracle SQL
@@ -769,6 +832,8 @@ SELECT combination, CAST(count(*) AS BIGINT) accounts,
 FROM k GROUP BY combination
 """
 
+TAG_WIDENING_SQL = activity.tag_widening_sql(CONTACT_LIST_ROUND3_SQL, pop.HOLDOUT_TRUTH_SQL)
+
 SPEND_DISTRIBUTION_SQL = f"""
 WITH o AS ({feat.ORDER_TOTALS_SQL}),
 b AS (SELECT CASE WHEN order_amt >= 200000 THEN 200000.0 WHEN order_amt >= 50000 THEN 50000.0

@@ -11,11 +11,14 @@ driver.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from audience_engine.functions.draws import uniform_draw
-from audience_engine.operators.lineage import freeze
+from audience_engine.operators.lineage import checked_broadcast, freeze
 
 _POSITION_BITS = (1 << 33) - 1
 
@@ -49,6 +52,26 @@ def global_rank(scores: DataFrame, score: str = "prob1", key: str = "acct", out:
     return rank_rows(scores, [F.col(score).desc(), F.col(key).asc()], out, num_partitions)
 
 
+def rank_within(df: DataFrame, groups: list[str], order: list[Column], out: str = "rn") -> DataFrame:
+    """Number the rows of each group 1..n by ``order``, without a task that holds a whole group.
+
+    NULLs form a group of their own. The groups should be few, as the first rank
+    of each is sent to all tasks.
+    """
+    ranked = rank_rows(df, [*[F.col(g).asc() for g in groups], *order], "_rank")
+    first = ranked.groupBy(*[F.col(g).alias(f"_{g}") for g in groups]).agg(F.min("_rank").alias("_first"))
+    same = [F.col(g).eqNullSafe(F.col(f"_{g}")) for g in groups]
+    return ranked.join(checked_broadcast(first), reduce(and_, same)).withColumn(
+        out, F.col("_rank") - F.col("_first") + 1).select(*df.columns, out)
+
+
+def values_at_ranks(df: DataFrame, value: str, ranks: list[int], key: str = "acct") -> list:
+    """The values at the given ranks, largest first: exact quantiles. Ranks beyond the rows give None."""
+    found = {r["_rank"]: r[value] for r in rank_rows(df.select(value, key), [F.col(value).desc(), F.col(key)], "_rank")
+             .where(F.col("_rank").isin(ranks)).collect()}
+    return [found.get(r) for r in ranks]
+
+
 def rerank(survivors: DataFrame, by: str = "rn", key: str = "acct", out: str = "idx") -> DataFrame:
     """Gap-free numbering of the rows left after suppression, in ``by`` order."""
     return rank_rows(survivors, [F.col(by).asc(), F.col(key).asc()], out)

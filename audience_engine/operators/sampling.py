@@ -13,16 +13,24 @@ from audience_engine.functions.draws import uniform_draw
 from audience_engine.operators.ranking import rank_rows
 
 
-def order_by_rank(audience: DataFrame, ranked: DataFrame, rank: str = "idx", key: str = "acct") -> DataFrame:
-    """Attach the model rank to an audience; sort only at the sink."""
-    return audience.join(ranked.select(key, rank), key, "inner")
-
-
 def top_k(df: DataFrame, k: int, by: str = "idx", key: str = "acct") -> DataFrame:
     """The ``k`` rows with the smallest ``by``, ranked in parallel so that no task merges them."""
     return rank_rows(df, [F.col(by).asc(), F.col(key).asc()], "_k").where(F.col("_k") <= k).drop("_k")
 
 
+def first_drawn(df: DataFrame, k: int, draw: str, key: str = "acct") -> DataFrame:
+    """The ``k`` rows with the smallest ``draw``, a uniform number in [0, 1), or all if there are fewer.
+
+    Only rows that can be among them are sorted: those below a bound that, by
+    chance, leaves enough of them. Should it leave too few, all rows are sorted.
+    """
+    total = df.count()
+    if total <= k:
+        return df
+    likely = df.where(F.col(draw) < (k + 6 * k ** 0.5 + 10) / total)
+    return top_k(likely if likely.count() >= k else df, k, by=draw, key=key)
+
+
 def sample_fraction(df: DataFrame, p: float, seed: int | str = 0, key: str = "acct") -> DataFrame:
     """Bernoulli sample at rate ``p``."""
     return df.where(uniform_draw(f"sample:{seed}", key) < F.lit(float(p)))
@@ -39,7 +47,7 @@ def sample_about(df: DataFrame, n: int, seed: int | str = 0, key: str = "acct")
 def sample_exact(df: DataFrame, n: int, seed: int | str = 0, key: str = "acct") -> DataFrame:
     """Exactly ``min(n, N)`` rows, every subset of that size equally likely."""
     drawn = df.withColumn("_u", uniform_draw(f"exact:{seed}", key))
-    return top_k(drawn, n, by="_u", key=key).drop("_u")
+    return first_drawn(drawn, n, "_u", key).drop("_u")
 
 
 def random_shards(df: DataFrame, k: int, seed: int | str = 0, key: str = "acct", out: str = "shard") -> DataFrame:

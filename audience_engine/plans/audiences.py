@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from audience_engine.functions.draws import uniform_draw
 from audience_engine.functions.keys import with_account
 from audience_engine.operators.lineage import freeze
-from audience_engine.operators.ranking import rank_rows
-from audience_engine.operators.sampling import random_shards, sample_about, top_k
+from audience_engine.operators.ranking import rank_rows, rank_within
+from audience_engine.operators.sampling import first_drawn, random_shards, sample_about, top_k
 from audience_engine.operators.shaping import rank_cutoff
 from audience_engine.plans.tags import tags_of
 from audience_engine.settings import FIRST_CAMPAIGN_TASK
@@ -77,12 +77,30 @@ def control_arms(catalog: DataFrame, spender_pool: DataFrame, *treatments: DataF
         cand = pool
         for ex in excluded:
             cand = cand.join(ex, "acct", "left_anti")
-        chosen = freeze(top_k(cand, size, by="_o").select("acct", F.lit(arm).alias("arm")))
+        cand = freeze(cand)
+        drawn = first_drawn(cand, size, "_o") if arm < 4 else top_k(cand, size, by="_o")
+        chosen = freeze(drawn.select("acct", F.lit(arm).alias("arm")))
         arms.append(chosen)
         excluded.append(chosen.select("acct"))
     return reduce(lambda a, b: a.unionByName(b), arms)
 
 
+def matched_controls(treated: DataFrame, pool: DataFrame, bands: list[str], seed: int | str = 0) -> DataFrame:
+    """For each treated account another one of the pool that lies in the same bands, or NULL once these are used up.
+
+    Both sides have ``acct`` and the columns ``bands``, where NULL is a band of
+    its own. They are numbered within their bands, the pool in random order, and
+    paired by number, so no control is used twice and none is left over while a
+    treated account of its bands goes without.
+    """
+    wanted = rank_within(treated.select("acct", *bands), bands, [F.col("acct")], "_n")
+    offered = rank_within(pool.select("acct", *bands).withColumn("_u", uniform_draw(f"matched:{seed}")), bands,
+                          [F.col("_u"), F.col("acct")], "_m")
+    offered = offered.select(F.col("acct").alias("control"), "_m", *[F.col(b).alias(f"_{b}") for b in bands])
+    same = reduce(lambda a, b: a & b, [F.col(b).eqNullSafe(F.col(f"_{b}")) for b in bands], F.col("_n") == F.col("_m"))
+    return wanted.join(offered, same, "left").select("acct", *bands, "control")
+
+
 def campaign_audience(treatment_any: DataFrame, treatment_all: DataFrame, controls: DataFrame) -> DataFrame:
     """Distinct union of both treatments and all control arms, with each account's role."""
     treated = treatment_any.select("acct").unionByName(treatment_all.select("acct")).distinct()

@@ -16,7 +16,8 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from audience_engine.functions.keys import with_account
+from audience_engine.functions.dates import booking_day
+from audience_engine.functions.keys import normalize_account, with_account
 from audience_engine.settings import CAMPAIGN_CHANNELS, CAMPAIGNS, Campaign
 from audience_engine.sources.bookings import readable_bookings
 
@@ -166,7 +167,7 @@ def audience_overlap(a: DataFrame, b: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- campaigns
 
-def _send_day(campaigns) -> Column:
+def send_day_of(campaigns) -> Column:
     expr = None
     for c in campaigns:
         expr = (F.when(F.col("task_id") == c.task_id, F.lit(c.send_day)) if expr is None
@@ -177,7 +178,7 @@ def _send_day(campaigns) -> Column:
 def recipients(sends: DataFrame, campaigns=CAMPAIGNS) -> DataFrame:
     """``(task_id, send_day, acct, delivered)`` for each campaign's send-day rows, one per account."""
     rows = with_account(sends.where(F.col("task_id").isin([c.task_id for c in campaigns])))
-    rows = rows.withColumn("send_day", _send_day(campaigns)).where(F.col("dt") == F.col("send_day"))
+    rows = rows.withColumn("send_day", send_day_of(campaigns)).where(F.col("dt") == F.col("send_day"))
     return rows.groupBy("task_id", "send_day", "acct").agg(
         F.max(F.when(F.col("status") == 1, 1).otherwise(0)).alias("delivered"))
 
@@ -258,18 +259,41 @@ def window_conversions(sends: DataFrame, bookings: DataFrame, campaigns=CAMPAIGN
     return counts.select("task_id", F.col("recipients").alias("delivered"), "converters", "bookings")
 
 
+def _window_tasks(day_col, campaigns) -> Column:
+    """Array of campaign ids whose attribution window contains the day."""
+    items = [F.when(day_col.between(F.lit(c.send_day), F.lit(c.send_day + _dt.timedelta(days=ATTRIBUTION_DAYS - 1))),
+                    F.lit(c.task_id)) for c in campaigns]
+    return F.filter(F.array(*items), lambda x: x.isNotNull())
+
+
+def funnel_events(sends: DataFrame, clicks: DataFrame, bookings: DataFrame, campaigns=CAMPAIGNS) -> DataFrame:
+    """One flag row per event, for streams or tables alike."""
+    key = normalize_account("raw_acct")
+    s = (sends.where(F.col("task_id").isin([c.task_id for c in campaigns]))
+         .where(F.col("dt") == send_day_of(campaigns))
+         .select("task_id", key.alias("acct"), F.lit(1).alias("targeted"),
+                 F.when(F.col("status") == 1, 1).otherwise(0).alias("delivered"),
+                 F.lit(0).alias("clicked"), F.lit(0).alias("booked")))
+    ck_day = F.to_date("click_ts")
+    c = (clicks.select("task_id", key.alias("acct"), ck_day.alias("day"))
+         .where(F.array_contains(_window_tasks(F.col("day"), campaigns), F.col("task_id")))
+         .select("task_id", "acct", F.lit(0).alias("targeted"), F.lit(0).alias("delivered"),
+                 F.lit(1).alias("clicked"), F.lit(0).alias("booked")))
+    b = (bookings.select(key.alias("acct"), booking_day("booked_ts").alias("day"))
+         .select("acct", F.explode(_window_tasks(F.col("day"), campaigns)).alias("task_id"))
+         .select(F.col("task_id").cast("bigint"), "acct", F.lit(0).alias("targeted"), F.lit(0).alias("delivered"),
+                 F.lit(0).alias("clicked"), F.lit(1).alias("booked")))
+    return s.unionByName(c).unionByName(b).where(F.length("acct") > 0)
+
+
+def merge_flags(events: DataFrame) -> DataFrame:
+    return events.groupBy("task_id", "acct").agg(*[F.max(x).alias(x) for x in
+                                                    ("targeted", "delivered", "clicked", "booked")])
+
+
 def campaign_funnel(sends: DataFrame, clicks: DataFrame, bookings: DataFrame, campaigns=CAMPAIGNS) -> DataFrame:
-    """Targeted, delivered, clicked and booked within three days, with rates."""
-    recips = recipients(sends, campaigns)
-    clicked = (with_account(clicks.where(F.col("task_id").isin([c.task_id for c in campaigns])))
-               .select(F.col("acct").alias("c_acct"), F.col("task_id").alias("c_task"),
-                       F.to_date("click_ts").alias("click_day")).distinct())
-    flags = recips.join(clicked, (F.col("acct") == F.col("c_acct")) & (F.col("task_id") == F.col("c_task"))
-                        & _within("click_day"), "left_semi").select("task_id", "acct").withColumn("clicked", F.lit(1))
-    booked = (_bookings_of(recips, bookings, CAMPAIGN_CHANNELS).select("task_id", "acct")
-              .withColumn("booked", F.lit(1)))
-    per = recips.join(flags, ["task_id", "acct"], "left").join(booked, ["task_id", "acct"], "left")
-    return funnel_counts(per, campaigns)
+    """Targeted, delivered, clicked and booked within three days, with rates; each table is read once."""
+    return funnel_counts(merge_flags(funnel_events(sends, clicks, bookings, campaigns)).where("targeted = 1"), campaigns)
 
 
 def funnel_counts(per: DataFrame, campaigns=CAMPAIGNS) -> DataFrame:

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from audience_engine.functions.dates import days_before, in_last_days, in_range
 from audience_engine.functions.keys import with_account
-from audience_engine.operators.lineage import checked_broadcast
+from audience_engine.operators.lineage import checked_broadcast, freeze
+from audience_engine.operators.ranking import values_at_ranks
 from audience_engine.operators.shaping import total_above
 from audience_engine.settings import BARRED_REGION, PRODUCT_SITE_PATTERN
 from audience_engine.sources.snapshots import read_lookback, read_snapshot
@@ -39,8 +40,9 @@ class EventTag:
     status: int | None = None
     min_amount: float | None = None
 
-    def condition(self, as_of) -> Column:
-        cond = (F.col("kind") == self.kind) & in_last_days("dt", as_of, self.days, self.end_offset)
+    def matches(self) -> Column:
+        """Whether an event counts for the tag, whenever it was."""
+        cond = F.col("kind") == self.kind
         if self.url_pattern is not None:
             cond = cond & F.coalesce(F.col("url").rlike(self.url_pattern), F.lit(False))
         if self.status is not None:
@@ -49,6 +51,9 @@ class EventTag:
             cond = cond & (F.col("amount") > F.lit(self.min_amount))
         return F.coalesce(cond, F.lit(False))
 
+    def condition(self, as_of) -> Column:
+        return self.matches() & in_last_days("dt", as_of, self.days, self.end_offset)
+
 
 APP_ACTIVE = EventTag("tag_app_active", "app_open", 7)
 HIGH_ASSETS = EventTag("tag_high_assets", "asset_estimate", 7, end_offset=14, min_amount=500_000)
@@ -245,6 +250,30 @@ def tag_cash_contributor(trades: DataFrame, events: DataFrame, as_of, days: int
     return contributors.join(logins, "acct", "left_semi")
 
 
+# Holding bands: the percentage of holders above which each one ends.
+TOP_BANDS = (1, 5, 10, 20)
+
+
+def holding_bands(holdings: DataFrame, as_of, percents=TOP_BANDS, days: int = 365) -> DataFrame:
+    """``acct, holding, band``: the accounts among the largest holders by their latest daily total.
+
+    An account is in band i if fewer than the i-th of ``percents`` percent of all
+    holders have more. That is so from the holding at one rank upwards, so the
+    bands are exact and need just these few edges.
+    """
+    daily = (with_account(read_lookback(holdings, as_of, days)).groupBy("acct", "dt").agg(F.sum("amount").alias("holding")))
+    holders = freeze(daily.groupBy("acct").agg(F.max_by("holding", "dt").alias("holding")).where("holding > 0"))
+    total = holders.count()
+    edges = values_at_ranks(holders, "holding", [-(-p * total // 100) for p in percents]) if total else []
+    band = F.coalesce(*[F.when(F.col("holding") >= F.lit(e), i) for i, e in enumerate(edges, 1)], F.lit(None).cast("int"))
+    return holders.select("acct", F.col("holding").cast("double").alias("holding"), band.alias("band")).where("band is not null")
+
+
+def tag_top_holding_band(events: DataFrame, holdings: DataFrame, as_of) -> DataFrame:
+    """Accounts in one of the top holding bands that logged in within 15 days."""
+    return holding_bands(holdings, as_of).join(tag_login_recent(events, as_of), "acct", "left_semi")
+
+
 # --------------------------------------------------------------------------- IP ranges
 
 IPV4 = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\z"
@@ -289,11 +318,12 @@ CATALOG_EVENT_TAGS = (APP_ACTIVE, HIGH_ASSETS, FUND_PLAN, STOCK_CLICK, PAGE_VIEW
 def event_tag_flags(events: DataFrame, as_of, specs=CATALOG_EVENT_TAGS) -> DataFrame:
     """Evaluate many :class:`EventTag` specs in one scan and one aggregation.
 
-    One row per account seen in the longest window, with a 0/1 column per
+    One row per account with such events in the longest window, with a 0/1 column per
     spec and the protection-premium sum of the last seven days.
     """
     longest = max(s.days + s.end_offset for s in specs)
-    rows = with_account(read_lookback(events, as_of, longest))
+    kinds = {s.kind for s in specs} | {"protection_order"}
+    rows = with_account(read_lookback(events, as_of, longest).where(F.col("kind").isin(*sorted(kinds))))
     protection = (F.col("kind") == "protection_order") & in_last_days("dt", as_of, PROTECTION_DAYS)
     return rows.groupBy("acct").agg(
         *[F.max(F.when(s.condition(as_of), 1).otherwise(0)).alias(s.name) for s in specs],
@@ -329,23 +359,12 @@ def tag_catalog(events: DataFrame, trades: DataFrame, holdings: DataFrame, as_of
         (F.col("tag_app_active") * F.col("wealth_click_30d")).alias("tag_active_wealth_click"),
         F.when(F.col("protection_sum") > PROTECTION_TOTAL, 1).otherwise(0).alias("tag_protection_spend"),
         *[F.col(n) for n in EXTRA_TAG_NAMES[:5]])
-    tr = _trade_flags(trades, as_of)
-    active_ins = (ev.where(F.col("tag_app_active") == 1).select("acct")
-                  .join(tr.where(F.col("insurance_900") == 1).select("acct"), "acct", "left_semi")
-                  .withColumn("tag", F.lit("tag_active_insurance_buyer")))
-    peaks = peak_daily_total(holdings, as_of)
-    parts = [
-        _long(ev, [n for n in ev.columns if n != "acct" and (include_extra or n.startswith("tag_"))]),
-        _long(tr, ["tag_fund_buyer", "tag_brokerage_buyer"]),
-        active_ins,
-        peaks.where(F.col("peak") > PEAK_HOLDING_TOTAL).select("acct", F.lit("tag_peak_holding").alias("tag")),
-    ]
-    if include_extra:
-        parts.append(peaks.where(F.col("peak") >= HOLDING_400K).select("acct", F.lit("holding_400k").alias("tag")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    peaks = peak_daily_total(holdings, as_of).select(
+        "acct", (F.col("peak") > PEAK_HOLDING_TOTAL).cast("int").alias("tag_peak_holding"),
+        (F.col("peak") >= HOLDING_400K).cast("int").alias("holding_400k"))
+    flags = (ev.join(_trade_flags(trades, as_of), "acct", "full").join(peaks, "acct", "full")
+             .withColumn("tag_active_insurance_buyer", F.col("tag_app_active") * F.col("insurance_900")))
+    return _long(flags, TAG_NAMES + (EXTRA_TAG_NAMES if include_extra else ()))
 
 
 def tags_of(catalog: DataFrame, *names: str) -> DataFrame:
@@ -441,3 +460,14 @@ WITH l AS (
 ), v AS (SELECT acct, a * 16777216 + b * 65536 + c * 256 + d AS addr FROM n WHERE a <= 255 AND b <= 255 AND c <= 255 AND d <= 255)
 SELECT DISTINCT v.acct FROM v JOIN ip_ranges r ON v.addr BETWEEN r.lo AND r.hi WHERE r.region = 'Calder'
 """
+
+TAG_TOP_HOLDING_BAND_SQL = f"""
+WITH h AS (SELECT {_EV} AS acct, dt, amount FROM holdings
+  WHERE dt BETWEEN DATE '2026-07-01' - 365 AND DATE '2026-06-30' AND length({_EV}) > 0),
+l AS (SELECT acct, max(dt) AS dt FROM h GROUP BY acct),
+t AS (SELECT acct, sum(amount) AS holding FROM h JOIN l USING (acct, dt) GROUP BY acct HAVING sum(amount) > 0),
+s AS (SELECT acct, holding, (rank() OVER (ORDER BY holding DESC) - 1) / count(*) OVER () AS above FROM t)
+SELECT acct, CAST(holding AS DOUBLE) AS holding, CASE WHEN above < 0.01 THEN 1 WHEN above < 0.05 THEN 2
+  WHEN above < 0.1 THEN 3 ELSE 4 END AS band
+FROM s WHERE above < 0.2 AND acct IN ({_event_sql('login', 15, 1)})
+"""

@@ -18,53 +18,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audience_engine.functions.dates import booking_day
-from audience_engine.functions.keys import normalize_account
-from audience_engine.plans.measurement import funnel_counts
+from audience_engine.plans.measurement import ATTRIBUTION_DAYS, funnel_counts, funnel_events, merge_flags
 from audience_engine.settings import CAMPAIGNS
-
-ATTRIBUTION_DAYS = 3
-
-
-def _window_tasks(day_col, campaigns) -> F.Column:
-    """Array of campaign ids whose attribution window contains the day."""
-    import datetime as _dt
-    items = [F.when(day_col.between(F.lit(c.send_day), F.lit(c.send_day + _dt.timedelta(days=ATTRIBUTION_DAYS - 1))),
-                    F.lit(c.task_id)) for c in campaigns]
-    return F.filter(F.array(*items), lambda x: x.isNotNull())
-
-
-def _send_day(campaigns) -> F.Column:
-    expr = None
-    for c in campaigns:
-        cond = F.col("task_id") == c.task_id
-        expr = F.when(cond, F.lit(c.send_day)) if expr is None else expr.when(cond, F.lit(c.send_day))
-    return expr
-
-
-def funnel_events(sends: DataFrame, clicks: DataFrame, bookings: DataFrame, campaigns=CAMPAIGNS) -> DataFrame:
-    """One flag row per event, for streams or tables alike."""
-    key = normalize_account("raw_acct")
-    s = (sends.where(F.col("task_id").isin([c.task_id for c in campaigns]))
-         .where(F.col("dt") == _send_day(campaigns))
-         .select("task_id", key.alias("acct"), F.lit(1).alias("targeted"),
-                 F.when(F.col("status") == 1, 1).otherwise(0).alias("delivered"),
-                 F.lit(0).alias("clicked"), F.lit(0).alias("booked")))
-    ck_day = F.to_date("click_ts")
-    c = (clicks.select("task_id", key.alias("acct"), ck_day.alias("day"))
-         .where(F.array_contains(_window_tasks(F.col("day"), campaigns), F.col("task_id")))
-         .select("task_id", "acct", F.lit(0).alias("targeted"), F.lit(0).alias("delivered"),
-                 F.lit(1).alias("clicked"), F.lit(0).alias("booked")))
-    b = (bookings.select(key.alias("acct"), booking_day("booked_ts").alias("day"))
-         .select("acct", F.explode(_window_tasks(F.col("day"), campaigns)).alias("task_id"))
-         .select(F.col("task_id").cast("bigint"), "acct", F.lit(0).alias("targeted"), F.lit(0).alias("delivered"),
-                 F.lit(0).alias("clicked"), F.lit(1).alias("booked")))
-    return s.unionByName(c).unionByName(b).where(F.length("acct") > 0)
-
-
-def merge_flags(events: DataFrame) -> DataFrame:
-    return events.groupBy("task_id", "acct").agg(*[F.max(x).alias(x) for x in
-                                                    ("targeted", "delivered", "clicked", "booked")])
+from audience_engine.streaming.inputs import stream_table
 
 
 def _close_ts(campaigns, lateness_days: int) -> F.Column:
@@ -96,16 +52,6 @@ def funnel_from_flags(flags: DataFrame) -> DataFrame:
     return funnel_counts(merge_flags(flags).where(F.col("targeted") == 1))
 
 
-def _stream(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Stream a table from ``root``: ``<name>.parquet``, a file or a folder of part files, and any
-    ``<name>.part*.parquet`` that arrive later."""
-    schema = spark.read.parquet(os.path.join(root, f"{name}.parquet")).schema
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH)
-            .parquet(os.path.join(root, f"{{{name}.parquet,{name}.part*.parquet}}")))
-
-
-# Files of one table that a batch takes at most.
-FILES_PER_BATCH = 1000
 COMPACT_EVERY = 20
 
 
@@ -147,8 +93,8 @@ def run_streaming_funnel(spark: SparkSession, root: str, base: str, campaigns=CA
     flags_path = os.path.join(base, "flags")
     compact_path = os.path.join(base, "compacted")
     funnel_path = os.path.join(base, "funnel")
-    events = funnel_events(_stream(spark, root, "sms_sends"), _stream(spark, root, "sms_clicks"),
-                           _stream(spark, root, "bookings"), campaigns)
+    events = funnel_events(stream_table(spark, root, "sms_sends"), stream_table(spark, root, "sms_clicks"),
+                           stream_table(spark, root, "bookings"), campaigns)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession

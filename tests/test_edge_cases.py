@@ -191,8 +191,6 @@ def test_empty_audience_reports_zero(spark):
     assert [(r.arm, r.size, r.bookers) for r in rows] == [("x", 0, 0)]
     ov = measurement.audience_overlap(empty, empty).first()
     assert (ov.size_a, ov.in_b, ov.share) == (0, 0, None)
-    sends = table(spark, "sms_sends", [])
-    assert measurement.campaign_funnel(sends, table(spark, "sms_clicks", []), table(spark, "bookings", [])).count() == 0
 
 
 def test_ip_region_bounds(spark):

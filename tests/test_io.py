@@ -113,7 +113,9 @@ def test_stored_features_follow_new_rows_in_a_folder_table(spark, data_dir, scra
     from audience_engine import jobs
 
     root = os.path.join(scratch, "tables")
-    shutil.copytree(os.path.join(data_dir, "odd"), root, ignore=shutil.ignore_patterns("traffic.parquet"))
+    os.makedirs(root)
+    for name in ("profiles", "order_lines", "luxury_skus", "payments"):
+        shutil.copyfile(os.path.join(data_dir, "odd", f"{name}.parquet"), os.path.join(root, f"{name}.parquet"))
     traffic = Tables(spark, os.path.join(data_dir, "odd")).traffic
     path = os.path.join(root, "traffic.parquet")
     traffic.write.parquet(path)

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from audience_engine import jobs
-from audience_engine.plans import analysis, features, lists, measurement, population, pressure, tags
+from audience_engine.plans import activity, analysis, features, lists, measurement, population, pressure, tags
 from oracle import compare
 
 CASES = {
@@ -23,6 +23,9 @@ CASES = {
     "tag_catalog": (jobs.tag_catalog, tags.TAG_CATALOG_SQL),
     "peak_daily_total": (jobs.peak_daily_total, tags.PEAK_DAILY_TOTAL_SQL),
     "tag_insurance_count_total": (jobs.tag_insurance_count_total, tags.TAG_INSURANCE_COUNT_TOTAL_SQL),
+    "tag_top_holding_band": (jobs.tag_top_holding_band, tags.TAG_TOP_HOLDING_BAND_SQL),
+    "activity_history": (jobs.activity_history, activity.ACTIVITY_HISTORY_SQL),
+    "tag_widening": (jobs.tag_widening, jobs.TAG_WIDENING_SQL),
     "tag_ip_region": (jobs.tag_ip_region, tags.TAG_IP_REGION_SQL),
     "tag_login_high_assets": (jobs.tag_login_high_assets, tags.TAG_LOGIN_HIGH_ASSETS_SQL),
     "tag_cash_contributor": (jobs.tag_cash_contributor, tags.TAG_CASH_CONTRIBUTOR_SQL),
