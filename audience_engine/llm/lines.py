@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from audience_engine.llm.tables import read
+from audience_engine.llm.tables import free_name, read
 from audience_engine.session import work_path
 
 UNIT_WORDS = 25
@@ -80,8 +80,11 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     first occurrence of a passage stays: that of the smallest ``doc_id``, then
     the first in the text. A document made of nothing but repeated passages
     keeps its row with an empty text. NULL and empty texts stay as they are.
-    Rows that repeat a ``doc_id`` count as one document and are cut alike.
+    Rows that repeat a ``doc_id`` count as one document and are cut alike. If
+    ``docs`` has a column ``lines_removed``, the new last column's name ends with
+    an underscore.
     """
+    doc_name, gone_name, removed_name = (free_name(docs, n) for n in ("_doc", "_gone", "lines_removed"))
     spark, folder = docs.sparkSession, work_path(docs.sparkSession, "lines")
     _hashed_lines(docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))).write.parquet(folder)
     lines = spark.read.parquet(folder)
@@ -101,14 +104,14 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     gone = (lines.join(later.select("doc_id").distinct(), "doc_id", "left_semi")
             .select("doc_id", "pos", F.lit(None).cast("int").alias("last")).unionByName(later)
             .select("doc_id", "pos", F.col("last").isNull().alias("line"), (reach >= F.col("pos")).alias("gone"))
-            .where("line").groupBy(F.col("doc_id").alias("_doc"))
+            .where("line").groupBy(F.col("doc_id").alias(doc_name))
             .agg(F.sort_array(F.collect_list(F.struct("pos", F.coalesce("gone", F.lit(False)).alias("gone"))))
-                 .alias("_gone")))
-    kept = F.expr("array_join(zip_with(split(text, '\\n'), _gone, (l, g) -> if(g.gone, null, l)), '\\n')")
-    return (docs.join(gone, docs["doc_id"] == gone["_doc"], "left")
-            .select(*[F.coalesce(F.when(F.col("_gone").isNotNull(), kept), F.col("text")).alias(c) if c == "text"
+                 .alias(gone_name)))
+    kept = F.expr(f"array_join(zip_with(split(text, '\\n'), {gone_name}, (l, g) -> if(g.gone, null, l)), '\\n')")
+    return (docs.join(gone, docs["doc_id"] == gone[doc_name], "left")
+            .select(*[F.coalesce(F.when(F.col(gone_name).isNotNull(), kept), F.col("text")).alias(c) if c == "text"
                       else docs[c] for c in docs.columns],
-                    F.coalesce(F.size(F.filter("_gone", lambda g: g["gone"])), F.lit(0)).alias("lines_removed")))
+                    F.coalesce(F.size(F.filter(gone_name, lambda g: g["gone"])), F.lit(0)).alias(removed_name)))
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:

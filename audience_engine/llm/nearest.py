@@ -133,7 +133,9 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int, folder: s
                              "score": np.concatenate([s for s, _ in best]).astype(np.int64)})
 
     blocks = math.ceil(queries.count() / QUERIES_IN_BLOCK)
+    # The rows are few bytes and much work, so their number, not their size, decides how many tasks share them.
     found = (sized[1].withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(max(1, blocks)))).join(runs, "size")
+             .repartition(max(1, blocks) * math.ceil(max(1, shards) / SHARDS_IN_RUN), "size", "run", "block")
              .groupBy("size", "run", "block").applyInPandas(search, "query_id bigint, vec_id bigint, score bigint"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -26,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from audience_engine.llm.shingles import WordHashes, mix, shingle_hashes
@@ -219,21 +219,50 @@ def set_keys(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _links(groups: DataFrame, percent: int) -> DataFrame:
-    """``a, b``: enough links between the sets (``component``, ``set_id``, ``tokens``) of each group."""
+    """``a, b``: enough links between the sets (``component``, ``set_id``, ``tokens``) of each group.
+
+    A large group is cut into parts, and each part meets the first one. As a
+    rule that links nearly all of its sets; only the rest then meets every part.
+    """
+    spark = groups.sparkSession
 
     def join(rows: pd.DataFrame) -> pd.DataFrame:
         ids = rows["set_id"].to_numpy()
         first = linked_groups([_unpack(t) for t in rows["tokens"]], percent)
         return pd.DataFrame({"a": ids, "b": ids[first]})[ids != ids[first]]
 
-    sizes = groups.groupBy("component").agg(F.count("*").alias("n"))
-    parts = F.ceil(F.col("n") / SETS_IN_PART)
-    cut = (groups.join(sizes.select("component", parts.alias("parts")), "component")
-           .withColumn("own", F.pmod(F.xxhash64("set_id"), "parts"))
-           .withColumn("other", F.explode(F.expr("sequence(0L, parts - 1)"))).where("parts = 1 or own != other")
-           .select("component", "set_id", "tokens", F.least("own", "other").alias("low"),
-                   F.greatest("own", "other").alias("high")))
-    return cut.groupBy("component", "low", "high").applyInPandas(join, "a bigint, b bigint")
+    def within(rows: DataFrame, *keys: str) -> DataFrame:
+        path = work_path(spark, "links")
+        rows.groupBy("component", *keys).applyInPandas(join, "a bigint, b bigint").write.parquet(path)
+        return spark.read.parquet(path)
+
+    def parts_of(sets: DataFrame, name: str) -> DataFrame:
+        return sets.groupBy("component").agg(F.ceil(F.count("*") / SETS_IN_PART).alias(name))
+
+    def own(parts: str) -> Column:
+        return F.pmod(F.xxhash64("set_id"), F.col(parts))
+
+    sets = groups.select("component", "set_id", "tokens").join(parts_of(groups, "parts"), "component").withColumn(
+        "part", own("parts"))
+    links = within(sets.withColumn("part", F.explode(F.expr(
+        "if(part = 0, sequence(least(1L, parts - 1), parts - 1), array(part))"))), "part")
+    large = sets.where("parts > 1")
+    if large.isEmpty():
+        return links
+    classes = components(links).select(F.col("node").alias("set_id"), F.col("component").alias("class"))
+    named = large.join(classes, "set_id", "left").withColumn("class", F.coalesce("class", "set_id"))
+    most = (named.groupBy("component", "class").count().groupBy("component")
+            .agg(F.max_by("class", F.struct("count", "class")).alias("most")))
+    path = work_path(spark, "unlinked")
+    (named.join(most, "component").where("class != most").select("component", "set_id", "tokens", "parts")
+     .write.parquet(path))
+    rest = spark.read.parquet(path)
+    rests = parts_of(rest, "rests")
+    each = large.join(rests, "component").select("component", "set_id", "tokens", "part",
+                                                 F.explode(F.expr("sequence(0L, rests - 1)")).alias("rest"))
+    meets = rest.join(rests, "component").select("component", "set_id", "tokens", F.explode(
+        F.expr("sequence(0L, parts - 1)")).alias("part"), own("rests").alias("rest"))
+    return links.unionByName(within(each.unionByName(meets), "part", "rest"))
 
 
 def similar_documents(docs: DataFrame, shingle_words: int = 3, percent: int = 90) -> DataFrame:
