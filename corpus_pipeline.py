@@ -23,6 +23,8 @@ from audience_engine.session import work_path
 MOST_BROADCAST = 2_000_000
 SHINGLE_WORDS, LEAST_SIMILARITY_PERCENT = 5, 80
 END_OF_TEXT = 49407
+# Least probability of a document's likeliest language. Documents of one language score far above it.
+LEAST_SCORE = 0.5
 
 
 def _stored_ids(ids: DataFrame) -> DataFrame:
@@ -49,15 +51,21 @@ def _one_row_each(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Leave out documents that have no text in any language."""
-    found = predict(docs, train(docs))
-    return _leave_out(docs, found.where(found["lang_pred"] == UNDETERMINED))
+    """Leave out documents without a letter, and those that no known language is likelier than not to have written.
+
+    If no document is labelled, no language is known and only the letters count.
+    """
+    model = train(docs)
+    if not model.languages:
+        return _leave_out(docs, docs.where("text is null or not text rlike '\\\\p{L}'"))
+    found = predict(docs, model)
+    return _leave_out(docs, found.where((found["lang_pred"] == UNDETERMINED) | (found["score"] < LEAST_SCORE)))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut passages that an earlier document holds, and documents of which nothing is left."""
     cut = remove_repeated_lines(docs)
-    return cut.where("lines_removed = 0 or trim(text) != ''").select(*docs.columns)
+    return cut.where((F.col(cut.columns[-1]) == 0) | (F.trim("text") != "")).select(*docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
