@@ -6,7 +6,8 @@ run with it, so those runs show where to look: at the window that has as many
 words as the item and begins where the item would. Each window and each item
 gets a 64-bit SimHash of its runs. A fingerprint is cut into one block more
 than the number of bits that may differ, so that similar ones agree in at least
-one block, where they meet. For these pairs the similarity of the runs, each
+one block, where they meet. Items are dealt to shelves, and a window only visits
+those of the items that it shares a run with. For these pairs the similarity of the runs, each
 weighted by how often it occurs, is then computed exactly.
 
 Everything runs as Spark SQL.
@@ -24,6 +25,8 @@ LEAST_SIMILARITY = 0.8
 # Two texts of this similarity differ in about 10 bits, and in over 20 once in several thousand cases.
 RADIUS = 20
 BITS = 64
+# Parts of the items that windows are compared with one by one.
+SHELVES = 1 << 16
 # Shingles of all items that may be sent to every executor, at 16 bytes each.
 MOST_BROADCAST = 2_000_000
 
@@ -69,31 +72,33 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     known = (items.select(F.col("item_id").cast("bigint"), F.col("text").cast("string")).distinct()
              .select("item_id", F.xxhash64("text").alias("item_key"), _shingles("text").alias("s"))
              .where("size(s) > 0")
-             .select("item_id", "item_key", F.size("s").alias("size"), F.posexplode("s").alias("at", "shingle")))
-    wanted = known.select("shingle", "at", "size").distinct()
+             .select("item_id", "item_key", F.pmod("item_key", F.lit(SHELVES)).cast("int").alias("shelf"),
+                     F.size("s").alias("size"), F.posexplode("s").alias("at", "shingle")))
+    wanted = known.select("shingle", "at", "size", "shelf").distinct()
     if wanted.count() <= MOST_BROADCAST:
         wanted = F.broadcast(wanted)
     texts = (docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).where("text is not null")
              .withColumn("key", F.xxhash64("text")))
     found = texts.select("doc_id", "key", F.posexplode(_shingles("text")).alias("pos", "shingle")).join(wanted, "shingle")
-    starts = found.select("doc_id", "key", "size",
-                          F.greatest(F.col("pos") - F.col("at"), F.lit(0)).alias("start")).distinct()
+    starts = (found.groupBy("doc_id", "key", "size", F.greatest(F.col("pos") - F.col("at"), F.lit(0)).alias("start"))
+              .agg(F.sort_array(F.collect_set("shelf")).alias("shelves")))
 
-    places = starts.groupBy("doc_id", "key").agg(F.collect_list(F.struct("start", "size")).alias("places"))
+    places = starts.groupBy("doc_id", "key").agg(F.collect_list(F.struct("start", "size", "shelves")).alias("places"))
     # Repeated rows give the same windows, of which one is kept; that moves less than distinct texts would.
     windows = (texts.join(places, ["doc_id", "key"]).select("doc_id", "key", "places", _shingles("text").alias("s"))
-               .select("doc_id", "key", F.expr("inline(transform(places, p -> struct(p.start, p.size, "
+               .select("doc_id", "key", F.expr("inline(transform(places, p -> struct(p.start, p.size, p.shelves, "
                                                "slice(s, p.start + 1, p.size) as part)))"))
                .dropDuplicates(["doc_id", "key", "start", "size"])
-               .select("doc_id", "key", "start", "size", F.explode("part").alias("shingle")))
-    ours = _blocks(_fingerprints(windows, "doc_id", "key", "start", "size"))
-    theirs = _blocks(_fingerprints(known.select("item_id", "item_key", "size", "shingle"), "item_id", "item_key", "size")
+               .select("doc_id", "key", "start", "size", "shelves", F.explode("part").alias("shingle")))
+    ours = (_blocks(_fingerprints(windows, "doc_id", "key", "start", "size", "shelves"))
+            .select("*", F.explode("shelves").alias("shelf")))
+    theirs = _blocks(_fingerprints(known.drop("at"), "item_id", "item_key", "shelf", "size")
                      .withColumnsRenamed({"members": "item_members"})).withColumnRenamed("simhash", "item_simhash")
     # Similar pairs agree in several blocks; the first of them speaks for the pair.
     edges = [BITS * k // (RADIUS + 1) for k in range(RADIUS + 2)]
     first = "case " + " ".join(f"when shiftrightunsigned(x, {a}) & {(1 << (b - a)) - 1}L = 0 then {k}"
                                for k, (a, b) in enumerate(zip(edges, edges[1:]))) + " end"
-    pairs = (ours.join(theirs, ["size", "block", "bits"]).withColumn("x", F.expr("simhash ^ item_simhash"))
+    pairs = (ours.join(theirs, ["shelf", "size", "block", "bits"]).withColumn("x", F.expr("simhash ^ item_simhash"))
              .where(F.bit_count("x") <= RADIUS).where(F.expr(first) == F.col("block")))
     shared = F.size(F.array_intersect("members", "item_members"))
     similar = pairs.withColumn("similarity", shared / (F.size("members") + F.size("item_members") - shared))

@@ -31,7 +31,11 @@ PATTERNS = {
 RANDOM = "random"
 KINDS = (*PATTERNS, RANDOM)
 # Strings that the character models judge.
-STRING = r"[A-Za-z0-9+/_=-]{20,}"
+STRING = r"[A-Za-z0-9+/_=\x01-]{20,}"
+# What a pattern has found already: U+0001 stands for assigned values, the others consist of characters of such strings.
+FOUND = "|".join([r"\x01", *(p for k, (p, _) in PATTERNS.items() if k != "assign")])
+# Matches whose places are summed at once.
+BLOCK = 256
 # Mean log-likelihood ratio of a character, from which a string counts as random.
 LEAST_RATIO = 0.5
 # Weight of a character's own frequency beside the pairs seen.
@@ -40,18 +44,37 @@ PRIOR_PAIRS = 5
 SAMPLE_DOCUMENTS = 20_000
 
 
+def _quoted(pattern: str) -> str:
+    return "'" + pattern.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _spans(text: str, kind: str, pattern: str, wanted: str) -> str:
-    """SQL for the ``(start, kind, stop, value)`` of all matches of ``pattern`` that also match ``wanted``."""
-    pattern, wanted = (p.replace("\\", "\\\\").replace("'", "\\'") for p in (pattern, wanted))
-    k = KINDS.index(kind)
-    return f"""if({text} rlike '{pattern}', filter(aggregate(
-        zip_with(split({text}, '{pattern}'), regexp_extract_all({text}, '{pattern}', 0), (gap, m) -> (gap, m)),
-        (0 as stop, cast(array() as array<struct<start: int, kind: int, stop: int, value: string>>) as found),
-        (a, x) -> if(x.m is null, a, struct(a.stop + length(x.gap) + length(x.m) as stop, concat(a.found, array(
-            struct(a.stop + length(x.gap) as start, {k} as kind, a.stop + length(x.gap) + length(x.m) as stop,
-                   x.m as value))) as found)),
-        a -> a.found), f -> f.value rlike '{wanted}'),
-        cast(array() as array<struct<start: int, kind: int, stop: int, value: string>>))"""
+    """SQL for the ``(start, kind, stop, value)`` of all matches of ``pattern`` that also match ``wanted``.
+
+    Places are summed within blocks of matches first and then over the blocks,
+    as each step of a sum copies the places that it has found.
+    """
+    k, pattern, wanted = KINDS.index(kind), _quoted(pattern), _quoted(wanted)
+    spans = "array<struct<start: int, kind: int, stop: int, value: string>>"
+    in_block = f"""aggregate(slice(pieces, b * {BLOCK} + 1, {BLOCK}), (0 as stop, cast(array() as {spans}) as found),
+        (a, x) -> if(x.m is null, a, struct(a.stop + x.gap + length(x.m) as stop, concat(a.found, array(struct(
+            a.stop + x.gap as start, {k} as kind, a.stop + x.gap + length(x.m) as stop, x.m as value))) as found)))"""
+    begins = """aggregate(blocks, array(0), (sums, x) -> concat(sums, array(element_at(sums, -1) + x.stop)))"""
+    moved = f"""zip_with(blocks, slice({begins}, 1, size(blocks)), (x, begin) -> transform(x.found, f -> struct(
+        f.start + begin as start, f.kind as kind, f.stop + begin as stop, f.value as value)))"""
+    return f"""if({text} rlike {pattern}, filter(flatten(flatten(transform(array(transform(array(
+        zip_with(split({text}, {pattern}), regexp_extract_all({text}, {pattern}, 0), (gap, m) -> (length(gap) as gap, m))),
+        pieces -> transform(sequence(0, (size(pieces) - 1) div {BLOCK}), b -> {in_block}))[0]),
+        blocks -> {moved}))), f -> f.value rlike {wanted}), cast(array() as {spans}))"""
+
+
+def _without_assigned(text: str) -> str:
+    """SQL for ``text`` with U+0001 for each character of an assigned value and its name, and nowhere else."""
+    pattern, wanted = map(_quoted, PATTERNS["assign"])
+    plain = f"translate({text}, char(1), char(2))"
+    return f"""if({text} rlike {pattern}, array_join(zip_with(split({plain}, {pattern}), regexp_extract_all({plain}, {pattern}, 0),
+        (gap, m) -> concat(gap, case when m is null then '' when m rlike {wanted} then repeat(char(1), length(m)) else m end)),
+        ''), {plain})"""
 
 
 def pattern_spans(text: str = "text") -> Column:
@@ -101,16 +124,17 @@ def find_secrets(docs: DataFrame, ratios: list[float]) -> DataFrame:
     has found something already. NULL and empty texts have none.
     """
     table = ",".join(f"{r:.4f}" for r in ratios)
-    strings = _spans("text", RANDOM, STRING, "[A-Za-z]")
-    score = """aggregate(sequence(1, length(f.value) - 1), 0D, (sum, i) -> sum + ratios[
-        ascii(substr(f.value, i, 1)) * 128 + ascii(substr(f.value, i + 1, 1))]) / (length(f.value) - 1)"""
+    strings = _spans("rest", RANDOM, STRING, "[A-Za-z]")
+    score = """aggregate(split(f.value, ''), (-1 as last, 0D as sum), (a, c) -> struct(ascii(c) as last,
+        if(a.last < 0, 0D, a.sum + ratios[a.last * 128 + ascii(c)]) as sum), a -> a.sum / (length(f.value) - 1))"""
     known = F.lit(table).alias("t")
     return (docs.select(F.col("doc_id").cast("bigint"), F.coalesce(F.col("text").cast("string"), F.lit(""))
                         .alias("text"))
+            .select("doc_id", "text", F.expr(_without_assigned("text")).alias("rest"))
             .select("doc_id", pattern_spans().alias("found"), F.expr(strings).alias("strings"),
                     F.split(known, ",").cast("array<double>").alias("ratios"))
-            .select("doc_id", F.expr(f"""array_sort(concat(found, filter(strings, f -> {score} >= {LEAST_RATIO}
-                and not exists(found, b -> b.start < f.stop and f.start < b.stop))))""").alias("spans")))
+            .select("doc_id", F.expr(f"""array_sort(concat(found, filter(strings, f ->
+                not f.value rlike {_quoted(FOUND)} and {score} >= {LEAST_RATIO})))""").alias("spans")))
 
 
 def _joined(spans: str) -> str:
