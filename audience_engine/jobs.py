@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 from audience_engine import settings as S
 from audience_engine.functions.draws import draw_sql as _draw
 from audience_engine.operators import ranking, sampling
+from audience_engine.operators.buckets import store_in_buckets
 from audience_engine.operators.lineage import freeze
 from audience_engine.plans import activity, analysis, audiences, calibration, checks, effects, measurement, tag_sets
 from audience_engine.plans import features as feat
 from audience_engine.plans import lists, pressure
 from audience_engine.plans import population as pop
-from audience_engine.plans import tags
+from audience_engine.plans import tags, traffic_sums
 from audience_engine.plans.population import BOOKINGS_CTE as _BK
 from audience_engine.plans import history as _history
 from audience_engine.plans import model as _model
@@ -84,6 +85,26 @@ def feature_matrix(spark, root) -> DataFrame:
     return feat.feature_matrix(t.profiles, t.order_lines, t.luxury_skus, t.payments, t.traffic, AS_OF)
 
 
+def traffic_rolling_sums(spark, root) -> DataFrame:
+    """Traffic features of the anchor date: stored as of the day before, then moved on by one day."""
+    traffic, folder = _t(spark, root).traffic, _work_path(spark, "traffic-sums")
+    traffic_sums.stored_traffic_sums(traffic, folder, AS_OF - _dt.timedelta(days=1))
+    return traffic_sums.stored_traffic_sums(traffic, folder, AS_OF)
+
+
+def feature_blocks(spark, root) -> DataFrame:
+    """The feature matrix, put together from blocks that are stored in buckets by account.
+
+    A block can be renewed alone, and the others need not be moved to join it.
+    """
+    t, folder = _t(spark, root), _work_path(spark, "feature-blocks")
+    blocks = feat.feature_blocks(t.profiles, t.order_lines, t.luxury_skus, t.payments, t.traffic, AS_OF)
+    name = _os.path.basename(folder).replace("-", "_")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return feat.join_blocks({part: store_in_buckets(block, f"{name}_{part}", buckets, path=_os.path.join(folder, part))
+                             for part, block in blocks.items()})
+
+
 def feature_drift(spark, root) -> DataFrame:
     """How far order, instalment and traffic features have shifted in the month before the anchor date."""
     t = _t(spark, root)

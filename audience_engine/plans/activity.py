@@ -7,15 +7,12 @@ reading events again. A new day goes in front and the oldest one drops out.
 
 from __future__ import annotations
 
-import datetime as _dt
-import os
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from audience_engine.functions.dates import day, days_before
+from audience_engine.functions.dates import day
 from audience_engine.functions.keys import with_account
+from audience_engine.sources.daily import stored_daily
 from audience_engine.sources.snapshots import read_lookback
 
 DAYS = 365
@@ -68,19 +65,8 @@ def stored_history(events: DataFrame, folder: str, as_of, days: int = DAYS) -> D
     take in rows that reached an older day's partition late, delete the tables
     since then or use another folder.
     """
-    spark = events.sparkSession
-
-    def path(of: _dt.date) -> str:
-        return os.path.join(folder, f"as_of={of}")
-
-    try:
-        history = next_day(spark.read.parquet(path(days_before(as_of, 1))), events, as_of, days)
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        history = build_history(events, as_of, days)
-    history.write.mode("overwrite").parquet(path(day(as_of)))
-    return spark.read.schema(history.schema).parquet(path(day(as_of)))
+    return stored_daily(events.sparkSession, folder, as_of, lambda: build_history(events, as_of, days),
+                        lambda before: next_day(before, events, as_of, days))
 
 
 def active_within(days: int) -> Column:

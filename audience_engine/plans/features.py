@@ -442,27 +442,43 @@ def horizon_block(orders: DataFrame, installments: DataFrame, h: int) -> list[st
     return own + [c for c in installments.columns if f"_{h}_" in c]
 
 
-def feature_matrix(profiles: DataFrame, lines: DataFrame, luxury: DataFrame, payments: DataFrame,
-                   traffic: DataFrame, as_of, goods_levels: DataFrame | None = None) -> DataFrame:
-    """One row per profiled account with an order line in the last year; no NULLs.
+def feature_blocks(profiles: DataFrame, lines: DataFrame, luxury: DataFrame, payments: DataFrame,
+                   traffic: DataFrame, as_of) -> dict[str, DataFrame]:
+    """The parts of the feature matrix, each with one row per account.
 
-    Profile, order, instalment, goods-level and traffic measures are each
-    aggregated to one row per account before the joins, so the joins reuse the
-    aggregates' partitioning. Order lines and payments are scanned once for both
-    horizons. A line in the last year counts whether valid or not.
+    Order lines and payments are scanned once for both horizons.
     """
-    profile = profile_features(profiles, as_of)
     prepared = prepare_order_lines(lines, luxury, as_of, LONG_HORIZON,
                                    extra=("dt", "item_name", "unit_price", "discount"))
-    orders = order_features(prepared, as_of, HORIZONS, SEGMENTS)
-    inst = installment_features(payments, as_of)
+    return {"profile": profile_features(profiles, as_of),
+            "orders": order_features(prepared, as_of, HORIZONS, SEGMENTS),
+            "installments": installment_features(payments, as_of),
+            "traffic": traffic_features(traffic, as_of)}
+
+
+def join_blocks(blocks: dict[str, DataFrame], goods_levels: DataFrame | None = None) -> DataFrame:
+    """One row per profiled account with an order line in the last year; no NULLs.
+
+    A line in the last year counts whether valid or not.
+    """
+    profile, orders, inst = blocks["profile"], blocks["orders"], blocks["installments"]
     recent = orders.where(F.col(f"lines_{SHORT_HORIZON}") > 0)
     matrix = (profile.join(recent, "acct").join(inst, "acct", "left")
               .select(*profile.columns, *horizon_block(orders, inst, SHORT_HORIZON),
                       *horizon_block(orders, inst, LONG_HORIZON)))
     if goods_levels is not None:
         matrix = matrix.join(goods_levels, "acct", "left")
-    matrix = matrix.join(traffic_features(traffic, as_of), "acct", "left")
+    matrix = matrix.join(blocks["traffic"], "acct", "left")
     defaults = {c: 0 for c in feature_columns(matrix)}
     defaults["last_visit_days"] = 365
     return fill_defaults(matrix, defaults)
+
+
+def feature_matrix(profiles: DataFrame, lines: DataFrame, luxury: DataFrame, payments: DataFrame,
+                   traffic: DataFrame, as_of, goods_levels: DataFrame | None = None) -> DataFrame:
+    """All features of the accounts that ``join_blocks`` keeps.
+
+    Each block is aggregated to one row per account before the joins, so the
+    joins reuse the aggregates' partitioning.
+    """
+    return join_blocks(feature_blocks(profiles, lines, luxury, payments, traffic, as_of), goods_levels)

@@ -25,6 +25,7 @@ CASES = {
     "tag_insurance_count_total": (jobs.tag_insurance_count_total, tags.TAG_INSURANCE_COUNT_TOTAL_SQL),
     "tag_top_holding_band": (jobs.tag_top_holding_band, tags.TAG_TOP_HOLDING_BAND_SQL),
     "activity_history": (jobs.activity_history, activity.ACTIVITY_HISTORY_SQL),
+    "traffic_rolling_sums": (jobs.traffic_rolling_sums, features.TRAFFIC_FEATURES_SQL),
     "tag_widening": (jobs.tag_widening, jobs.TAG_WIDENING_SQL),
     "tag_ip_region": (jobs.tag_ip_region, tags.TAG_IP_REGION_SQL),
     "tag_login_high_assets": (jobs.tag_login_high_assets, tags.TAG_LOGIN_HIGH_ASSETS_SQL),
