@@ -20,8 +20,9 @@ from audience_engine import settings as S
 from audience_engine.functions.draws import draw_sql as _draw
 from audience_engine.operators import ranking, sampling
 from audience_engine.operators.buckets import store_in_buckets
+from audience_engine.operators.joins import keep_members
 from audience_engine.operators.lineage import freeze
-from audience_engine.plans import activity, analysis, audiences, calibration, checks, effects, measurement, tag_sets
+from audience_engine.plans import activity, analysis, audiences, calibration, checks, effects, intervals, measurement, tag_sets
 from audience_engine.plans import features as feat
 from audience_engine.plans import lists, pressure
 from audience_engine.plans import population as pop
@@ -491,6 +492,25 @@ def audience_backtest(spark, root) -> DataFrame:
     return measurement.audience_backtest(arms, holdout_truth(spark, root))
 
 
+def tag_backtest_intervals(spark, root) -> DataFrame:
+    """Which tags' listed accounts book more often than the whole list, and whether that could be chance."""
+    contacts = freeze(_contact_list(spark, root, S.ROUND3).select("acct"))
+    tagged = keep_members(tag_catalog(spark, root), contacts).select("acct", F.col("tag").alias("part"))
+    return intervals.backtest_intervals(tagged.unionByName(contacts.withColumn("part", F.lit("listed"))),
+                                        holdout_truth(spark, root), ["listed", *tags.TAG_NAMES], against="listed")
+
+
+def audience_backtest_intervals(spark, root) -> DataFrame:
+    """Whether treated accounts book more often than the control arms, all together and one by one."""
+    any_tag, all_tags, controls = _round2_arms(spark, root)
+    members = (controls.select("acct", F.explode(F.array(F.lit("controls"), F.concat(F.lit("control_"), F.col("arm")))).alias("part"))
+               .unionByName(any_tag.select("acct", F.lit("treatment_any").alias("part")))
+               .unionByName(all_tags.select("acct", F.lit("treatment_all").alias("part"))))
+    return intervals.backtest_intervals(
+        members, holdout_truth(spark, root),
+        ["controls", "treatment_any", "treatment_all", *[f"control_{i}" for i in range(1, 5)]], against="controls")
+
+
 def audience_overlap(spark, root) -> DataFrame:
     _, _, any_tag, all_tags = _treatments(spark, root)
     return measurement.audience_overlap(any_tag, all_tags)

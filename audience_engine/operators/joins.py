@@ -13,17 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def join_on_account(a: DataFrame, b: DataFrame, key: str = "acct") -> DataFrame:
-    """Inner join."""
-    return a.join(b, key, "inner")
-
-
-def enrich(base: DataFrame, *blocks: DataFrame, key: str = "acct", defaults: dict | None = None) -> DataFrame:
-    """Chain of left joins adding optional feature blocks, then NULL defaults."""
-    out = reduce(lambda acc, b: acc.join(b, key, "left"), blocks, base)
-    return out.fillna(defaults) if defaults else out
-
-
 def lookup_flag(facts: DataFrame, dim: DataFrame, key: str, attr: str, out: str) -> DataFrame:
     """0/1 flag: does a dimension row with this key carry a non-NULL ``attr``.
 

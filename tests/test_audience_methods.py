@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from audience_engine.operators.ranking import rank_within, values_at_ranks
 from audience_engine.operators.sampling import first_drawn, sample_exact
-from audience_engine.plans import activity, audiences, calibration, effects, tag_sets, tags
+from audience_engine.plans import activity, audiences, calibration, effects, intervals, tag_sets, tags
 from audience_engine.settings import Campaign
 from audience_engine.sources.tables import Tables
 from tables import AS_OF, d, money, table
@@ -140,3 +140,33 @@ def test_holding_bands_end_where_the_share_does(spark):
               dict(raw_acct="gone", amount=money(900), dt=d(3)), dict(raw_acct="gone", amount=money(0), dt=d(2))]
     got = {r.acct: r.band for r in tags.holding_bands(table(spark, "holdings", rows_), AS_OF).collect()}
     assert got == {f"h{i}": 1 if i < 2 else 2 if i < 10 else 3 if i < 20 else 4 for i in range(40)}
+
+
+def test_backtest_intervals_agree_with_redrawn_accounts(spark):
+    accounts = [f"a{i}" for i in range(600)]
+    held = {"all": accounts, "few": accounts[:150], "half": accounts[100:400], "none": []}
+    booked = {a for i, a in enumerate(accounts) if i % (3 if i < 150 else 10) == 0}
+    members = spark.createDataFrame([(a, part) for part, own in held.items() for a in own] + [("a1", "all"), ("a1", "other")],
+                                    "acct string, part string")
+    truth = spark.createDataFrame([(a,) for a in [*booked, "a0", "elsewhere"]], "acct string")
+    found = intervals.backtest_intervals(members, truth, list(held), against="all")
+    got = {r["part"]: r for r in found.collect()}
+
+    drawn = np.random.default_rng(1).poisson(1, (4_000, len(accounts)))
+    outcome = np.array([a in booked for a in accounts])
+
+    def rates(part):
+        own = np.isin(accounts, held[part])
+        return (drawn * (own & outcome)).sum(axis=1) / (drawn * own).sum(axis=1)
+
+    for part in ("all", "few", "half"):
+        own = set(held[part])
+        assert (got[part]["size"], got[part]["bookers"]) == (len(own), len(own & booked))
+        for name, values in (("rate", rates(part)), ("extra", rates(part) - rates("all"))):
+            want = np.quantile(values, intervals.MIDDLE)
+            assert np.allclose([got[part][f"{name}_lo"], got[part][f"{name}_hi"]], want, atol=0.012)
+    assert got["few"]["extra_lo"] > 0 == got["all"]["extra_hi"]
+    assert tuple(got["none"])[1:] == (0, 0) + (None,) * 6
+    assert rows(intervals.backtest_intervals(members.repartition(7), truth, list(held), against="all")) == rows(found)
+    empty = intervals.backtest_intervals(members.limit(0), truth.limit(0), ["x"], against="x")
+    assert rows(empty) == [("x", 0, 0) + (None,) * 6]
