@@ -25,6 +25,8 @@ from audience_engine.plans import tags
 from audience_engine.streaming.inputs import stream_table
 
 COMPACT_EVERY = 20
+# Daily totals that one task turns into runs. Each becomes several changes of meters, all held in memory.
+TOTALS_PER_TASK = 50_000
 
 
 @dataclass(frozen=True)
@@ -112,15 +114,18 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _days_until(spark: SparkSession, base: str, batch: int) -> DataFrame:
-    """Totals of all batches up to ``batch``: the last merged table of an earlier one and what came after it."""
+def _stored_until(spark: SparkSession, base: str, batch: int) -> DataFrame:
+    """Totals of all batches up to ``batch``: the last merged table of an earlier one and what came after it.
+
+    A day may have one row of each batch.
+    """
     days = spark.read.parquet(os.path.join(base, "days")).where(F.col("batch") <= batch)
     merged = _read(spark, os.path.join(base, "merged"))
     last = merged.where(F.col("upto") < batch).agg(F.max("upto")).first()[0] if merged is not None else None
     if last is None:
-        return _totals(days)
-    return _totals(merged.where(F.col("upto") == last).drop("upto")
-                   .unionByName(days.where(F.col("batch") > last).drop("batch")))
+        return days.drop("batch")
+    return (merged.where(F.col("upto") == last).drop("upto")
+            .unionByName(days.where(F.col("batch") > last).drop("batch")))
 
 
 def current_catalog(spark: SparkSession, base: str) -> DataFrame:
@@ -146,13 +151,15 @@ def run_streaming_catalog(spark: SparkSession, root: str, base: str, available_n
         today = os.path.join(base, "days", f"batch={number}")
         daily_signals(batch).write.mode("overwrite").parquet(today)
         accounts = session.read.parquet(today).select("acct").distinct()
-        days = _days_until(session, base, number)
-        runs = tag_runs(days.join(accounts, "acct", "left_semi"))
+        stored = _stored_until(session, base, number)
+        touched = stored.join(accounts, "acct", "left_semi")
+        tasks = touched.count() // TOTALS_PER_TASK + 1
+        runs = tag_runs(_totals(touched.repartition(tasks, "acct")))
         # A row without a tag marks the account as worked out in this batch.
         marks = accounts.selectExpr("acct", "string(null) as tag", "date(null) as from_day", "date(null) as to_day")
         runs.unionByName(marks).write.mode("overwrite").parquet(os.path.join(base, "runs", f"batch={number}"))
         if number and number % compact_every == 0:
-            days.write.mode("overwrite").parquet(os.path.join(base, "merged", f"upto={number}"))
+            _totals(stored).write.mode("overwrite").parquet(os.path.join(base, "merged", f"upto={number}"))
 
     writer = (stream_table(spark, root, "finance_events").writeStream.foreachBatch(update)
               .option("checkpointLocation", os.path.join(base, "checkpoint")))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from audience_engine import jobs
 from audience_engine.plans import measurement, tags
 from audience_engine.sources.tables import Tables
+from audience_engine.streaming import tag_catalog
 from audience_engine.streaming.tag_catalog import daily_signals, run_streaming_catalog, tag_runs
 from tables import d, money, table, ts
 
@@ -73,6 +74,17 @@ def test_stream_counts_late_rows_once_over_restarts(spark, data_dir, scratch, co
     assert rows(run_streaming_catalog(spark, root, base, compact_every=compact_every)) == want
 
 
+def test_more_accounts_are_dealt_to_more_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(tag_catalog, "TOTALS_PER_TASK", 20, raising=False)
+    root, base = os.path.join(scratch, "tables"), os.path.join(scratch, "state")
+    write(table(spark, "finance_events", [event(f"u{i}", "app_open", 9) for i in range(600)]),
+          os.path.join(root, "finance_events.parquet"))
+    assert run_streaming_catalog(spark, root, base).select("acct").distinct().count() == 600
+    runs = spark.read.parquet(os.path.join(base, "runs")).where("tag is not null")
+    tasks = runs.groupBy(F.input_file_name()).agg(F.countDistinct("acct").alias("accounts"))
+    assert tasks.agg(F.max("accounts")).first()[0] <= 60
+
+
 def test_replaced_files_start_the_stream_afresh(spark, data_dir, scratch):
     source, root = os.path.join(data_dir, "odd"), os.path.join(scratch, "tables")
     os.makedirs(root)
