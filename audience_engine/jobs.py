@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 
 from audience_engine import settings as S
 from audience_engine.functions.draws import draw_sql as _draw
+from audience_engine.functions.keys import normalize_account as _normalize_account
 from audience_engine.operators import ranking, sampling
 from audience_engine.operators.buckets import store_in_buckets
 from audience_engine.operators.joins import keep_members
+from audience_engine.operators.lineage import checked_broadcast as _checked_broadcast
 from audience_engine.operators.lineage import freeze
 from audience_engine.plans import activity, analysis, audiences, calibration, checks, effects, intervals, measurement, tag_sets
 from audience_engine.plans import features as feat
@@ -86,6 +88,16 @@ def feature_matrix(spark, root) -> DataFrame:
     return feat.feature_matrix(t.profiles, t.order_lines, t.luxury_skus, t.payments, t.traffic, AS_OF)
 
 
+def _features_of(spark, root, accounts: DataFrame) -> DataFrame:
+    """Rows of the feature matrix for ``accounts``; what belongs to others is left out before anything is summed."""
+    t = _t(spark, root)
+    own = _checked_broadcast(accounts.select("acct").distinct())
+    profiles, lines, payments, traffic = [
+        table.join(own, _normalize_account("raw_acct") == own["acct"], "left_semi")
+        for table in (t.profiles, t.order_lines, t.payments, t.traffic)]
+    return feat.feature_matrix(profiles, lines, t.luxury_skus, payments, traffic, AS_OF)
+
+
 def traffic_rolling_sums(spark, root) -> DataFrame:
     """Traffic features of the anchor date: stored as of the day before, then moved on by one day."""
     traffic, folder = _t(spark, root).traffic, _work_path(spark, "traffic-sums")
@@ -151,7 +163,7 @@ def _labels(spark, root, eligible: DataFrame | None = None) -> DataFrame:
 def training_set(spark, root) -> DataFrame:
     """Labelled accounts; also writes them with every feature column, as a table and as TSV."""
     labels = _labels(spark, root)
-    _labelled(spark, labels, feature_matrix(spark, root))
+    _labelled(spark, labels, _features_of(spark, root, labels))
     return labels
 
 
@@ -657,7 +669,8 @@ def _labelled(spark, labels: DataFrame, matrix: DataFrame) -> DataFrame:
 
 
 def labelled_table(spark, root, matrix: DataFrame | None = None, eligible: DataFrame | None = None) -> DataFrame:
-    return _labelled(spark, _labels(spark, root, eligible), matrix if matrix is not None else feature_matrix(spark, root))
+    labels = _labels(spark, root, eligible)
+    return _labelled(spark, labels, matrix if matrix is not None else _features_of(spark, root, labels))
 
 
 def _model_path(spark, root) -> str:
