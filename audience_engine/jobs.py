@@ -678,8 +678,7 @@ def _model_path(spark, root) -> str:
     return _work_path(spark, f"propensity-{key}", unique=False)
 
 
-def _fit_and_save(spark, root):
-    labelled = labelled_table(spark, root)
+def _fit_and_save(spark, root, labelled: DataFrame):
     names = _model.feature_names(labelled)
     split = _model.split_train_test(labelled, MODEL.test_fraction, MODEL.seed).persist()
     model = _model.train_propensity(split.where(F.col("split") == "train"), names, MODEL)
@@ -692,24 +691,25 @@ def _fit_and_save(spark, root):
                           "rows bigint, auc double, precision double, recall double") \
         .write.mode("overwrite").parquet(_model_path(spark, root) + "-test-metrics")
     split.unpersist()
-    return model, names, labelled
+    return model, names
 
 
-def _saved_model(spark, root):
+def _saved_model(spark, root, labelled: DataFrame):
+    """The stored model; without one, a model is fitted to ``labelled`` and stored."""
     path = _model_path(spark, root)
-    return _model.load_model(path) if _model.model_exists(spark, path) else _fit_and_save(spark, root)[0]
+    return _model.load_model(path) if _model.model_exists(spark, path) else _fit_and_save(spark, root, labelled)[0]
 
 
 def train_propensity_model(spark, root) -> DataFrame:
-    model, names, _ = _fit_and_save(spark, root)
+    model, names = _fit_and_save(spark, root, labelled_table(spark, root))
     return _model.feature_importance(model, names)
 
 
 def score_population(spark, root) -> DataFrame:
-    model = _saved_model(spark, root)
     matrix = stored_feature_matrix(spark, root)
     eligible = eligible_population(spark, root)
     labelled = labelled_table(spark, root, matrix, eligible)
+    model = _saved_model(spark, root, labelled)
     _save_table(_model.check_model(model, labelled), _work_path(spark, "in-sample-check"))
     population = matrix.join(scoring_population(spark, root, eligible), "acct", "left_semi")
     return _save_table(_model.score_accounts(model, population), _work_path(spark, "scores"))
@@ -727,7 +727,8 @@ def model_gains(spark, root) -> DataFrame:
 
 
 def model_self_check(spark, root) -> DataFrame:
-    return _model.check_model(_saved_model(spark, root), labelled_table(spark, root))
+    labelled = labelled_table(spark, root)
+    return _model.check_model(_saved_model(spark, root, labelled), labelled)
 
 
 def cross_validated_auc(spark, root) -> DataFrame:
