@@ -25,6 +25,9 @@ from audience_engine.functions.draws import uniform_draw
 from audience_engine.settings import ModelSettings
 
 EXCLUDED = ("acct", "label", "split", "fold")
+# Training rows of one task. A stored table of so many rows is small and would be read by few tasks,
+# but each tree passes over all rows several times.
+TRAINING_ROWS_PER_TASK = 10_000
 
 
 def feature_names(df: DataFrame) -> list[str]:
@@ -62,6 +65,9 @@ def train_propensity(labelled: DataFrame, names: list[str], settings: ModelSetti
     if not classes["p"] or not classes["q"]:
         raise ValueError(f"training rows need both labels; found {classes['p']} positive "
                          f"and {classes['q']} negative")
+    tasks = -(-(classes["p"] + classes["q"]) // TRAINING_ROWS_PER_TASK)
+    if tasks > 1:
+        data = data.repartition(tasks)
     return propensity_pipeline(names, settings).fit(data)
 
 

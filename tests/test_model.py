@@ -1,9 +1,15 @@
 """Model tests on a planted signal (made-up features built by the test)."""
 
+import os
+from types import SimpleNamespace
+
+import pytest
 from pyspark.sql import functions as F
 
-from audience_engine.plans import model
+from audience_engine import jobs
+from audience_engine.plans import features, model
 from audience_engine.settings import ModelSettings
+from tables import d, line, money, table, ts
 
 FAST = ModelSettings(trees=10, depth=3)
 
@@ -63,7 +69,48 @@ def test_minmax_scale_range(spark):
 
 
 def test_single_class_training_is_rejected(spark):
-    import pytest
     data = _planted(spark, 20).where("label = 1")
     with pytest.raises(ValueError, match="both labels"):
         model.train_propensity(data, model.feature_names(data), FAST)
+
+
+def test_training_rows_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(model, "TRAINING_ROWS_PER_TASK", 100, raising=False)
+    monkeypatch.setattr(model, "propensity_pipeline", lambda *_: SimpleNamespace(fit=lambda rows: rows))
+    data = _planted(spark).coalesce(1)
+    rows = model.train_propensity(data, model.feature_names(data), FAST)
+    sizes = rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert rows.count() == 400 and sizes <= 110
+
+
+@pytest.fixture()
+def shop(spark, scratch):
+    """Made-up tables of 2,000 buyers, of whom every fortieth has booked."""
+    n = range(2000)
+    for name, rows in {
+        "profiles": [dict(raw_acct=f"U{i} ", gender=i % 2, last_order_ts=ts(9), dt=d(1)) for i in n],
+        "order_lines": [line(f"u{i}", i, 10 + i % 90) for i in n], "luxury_skus": [],
+        "payments": [dict(raw_acct=f"u{i}", installments=3, amount=money(i), pay_ts=ts(5), state="ACTIVE", dt=d(5)) for i in n],
+        "traffic": [dict(raw_acct=f"u{i}", dt=d(3), pv=i % 7) for i in n],
+        "bookings": [dict(raw_acct=f"u{i}", booked_ts="2026-06-01 10:00:00") for i in n if i % 40 == 0],
+    }.items():
+        table(spark, name, rows).coalesce(1).write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    return scratch
+
+
+@pytest.mark.parametrize("job, seed", [("model_self_check", 101), ("score_population", 102)])
+def test_fitting_and_scoring_share_one_feature_matrix(spark, shop, monkeypatch, job, seed):
+    built, build = [], features.feature_matrix
+    monkeypatch.setattr(jobs, "MODEL", ModelSettings(trees=2, depth=2, seed=seed))
+    monkeypatch.setattr(features, "feature_matrix", lambda *a, **k: built.append(1) or build(*a, **k))
+    assert getattr(jobs, job)(spark, shop).count() and len(built) == 1
+
+
+def test_training_table_sums_only_rows_of_labelled_accounts(spark, shop, monkeypatch):
+    seen, build = [], features.feature_matrix
+    monkeypatch.setattr(features, "feature_matrix", lambda *a, **k: seen.append(a[1]) or build(*a, **k))
+    stored = jobs.labelled_table(spark, shop)
+    lines = seen[0].select(F.lower(F.trim("raw_acct")).alias("acct")).distinct()
+    assert lines.join(jobs.training_set(spark, shop), "acct", "left_anti").isEmpty()
+    whole = jobs.feature_matrix(spark, shop).join(stored.select("acct", "label"), "acct").select(*stored.columns)
+    assert stored.count() and stored.exceptAll(whole).isEmpty() and whole.exceptAll(stored).isEmpty()
